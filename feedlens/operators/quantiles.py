@@ -82,11 +82,12 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
     With no ``by`` the result is always one row (quantiles NULL when n = 0);
     with ``by`` there is one row per group that has at least one value.
 
-    ``buckets`` (a power of two) defaults to 512 for whole-table quantiles,
-    where the edges are read through a scalar subquery evaluated once, and to
-    64 per group, where the edges travel with the rows through a join.
+    ``buckets`` (a power of two) defaults to 256 for whole-table quantiles and
+    64 per group. The edges reach the rows through a broadcast one-row join
+    (whole table) or a join on the group keys; inside whole-stage codegen the
+    edge array is read in place, not copied per row.
     """
-    buckets = buckets or (64 if by else 512)
+    buckets = buckets or (64 if by else 256)
     if buckets < 2 or buckets & (buckets - 1):
         raise ValueError("buckets must be a power of two >= 2")
     names = list(names or [f"q{int(p * 100)}" for p in probs])
@@ -94,52 +95,50 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
     vals = clean_values(df, value, by)
     vtype = vals.schema["_v"].dataType
 
-    edge_probs = [i / buckets for i in range(1, buckets)]
+    # Bucket edges at ranks i / buckets; the literal array is passed as SQL text
+    # so that building the plan costs one call, not one per edge.
+    edge_probs = ", ".join(repr(i / buckets) for i in range(1, buckets))
     sketch = vals.groupBy(*by).agg(
         F.count("_v").alias("_n"),
-        F.percentile_approx("_v", edge_probs, accuracy).alias("_edges"))
-
-    if by:
-        with_bucket = join_on_keys(vals, sketch.select(*by, "_edges"), by)
-        edges = F.col("_edges")
-    else:
-        with_bucket = vals
-        edges = sketch.select("_edges").scalar()
+        F.expr(f"percentile_approx(_v, array({edge_probs}), {int(accuracy)})").alias("_edges"))
+
+    with_bucket = join_on_keys(vals, sketch.select(*by, "_edges"), by)
+    edges = F.col("_edges")
     for name, expr in _bucket_steps(edges, F.col("_v"), buckets):
         with_bucket = with_bucket.withColumn(name, expr)
     last = f"_bs{int(math.log2(buckets)) - 1}"
-    with_bucket = with_bucket.select(*by, "_v", F.col(last).alias("_b"))
+
+    # One pass over the rows: counts per (bucket, distinct value).
+    per_value = (with_bucket.groupBy(*by, F.col(last).alias("_b"), "_v")
+                            .agg(F.count(F.lit(1)).alias("_c")))
 
     # Running counts over the (at most `buckets`) buckets of each group.
-    counts = with_bucket.groupBy(*by, "_b").agg(F.count(F.lit(1)).alias("_c"))
+    per_bucket = per_value.groupBy(*by, "_b").agg(F.sum("_c").alias("_c"))
     running = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
-    counts = counts.withColumn("_through", F.sum("_c").over(running))
-    if by:
-        counts = join_on_keys(counts, sketch.select(*by, "_n"), by)
-    else:
-        counts = counts.withColumn("_n", sketch.select("_n").scalar())
+    whole = Window.partitionBy(*by)
+    per_bucket = (per_bucket.withColumn("_through", F.sum("_c").over(running))
+                            .withColumn("_n", F.sum("_c").over(whole)))
     wanted = F.array(*[F.struct(F.lit(i).alias("_p"), F.lit(float(p)).alias("_prob"))
                        for i, p in enumerate(probs)])
-    targets = (counts.withColumn("_want", F.explode(wanted))
-                     .withColumn("_rank", F.greatest(F.ceil(F.col("_want._prob") * F.col("_n")), F.lit(1)))
-                     .where((F.col("_through") - F.col("_c") < F.col("_rank"))
-                            & (F.col("_rank") <= F.col("_through")))
-                     .select(*by, "_b", F.col("_want._p").alias("_p"),
-                             (F.col("_rank") - (F.col("_through") - F.col("_c"))).alias("_offset")))
-
-    # Inside each target bucket: distinct values, running counts, pick the rank.
+    targets = (per_bucket.withColumn("_want", F.explode(wanted))
+                         .withColumn("_rank", F.greatest(F.ceil(F.col("_want._prob") * F.col("_n")), F.lit(1)))
+                         .where((F.col("_through") - F.col("_c") < F.col("_rank"))
+                                & (F.col("_rank") <= F.col("_through")))
+                         .select(*by, "_b", F.col("_want._p").alias("_p"),
+                                 (F.col("_rank") - (F.col("_through") - F.col("_c"))).alias("_offset")))
+
+    # Inside each target bucket: running counts over its distinct values.
     # `targets` holds at most one row per group and probability.
-    inside = join_on_keys(with_bucket, targets, by + ["_b"])
-    distinct = inside.groupBy(*by, "_p", "_offset", "_v").agg(F.count(F.lit(1)).alias("_c"))
+    inside = join_on_keys(per_value, targets, by + ["_b"])
     w = Window.partitionBy(*by, "_p").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    picked = (distinct.withColumn("_through", F.sum("_c").over(w))
-                      .where((F.col("_through") - F.col("_c") < F.col("_offset"))
-                             & (F.col("_offset") <= F.col("_through"))))
+    picked = (inside.withColumn("_through", F.sum("_c").over(w))
+                    .where((F.col("_through") - F.col("_c") < F.col("_offset"))
+                           & (F.col("_offset") <= F.col("_through"))))
     wide = picked.groupBy(*by).agg(*[F.max(F.when(F.col("_p") == i, F.col("_v"))).cast(vtype).alias(n)
                                      for i, n in enumerate(names)])
     base = sketch.select(*by, F.col("_n").alias("n"))
     if not by:
-        # Both sides are global aggregates: exactly one row each.
+        # Both are global aggregates: exactly one row each, even without values.
         return base.crossJoin(wide)
     return join_on_keys(base, wide, by, "left")
 

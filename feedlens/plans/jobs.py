@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from feedlens.operators import activity
 from feedlens.operators.quantiles import approx_quantiles, exact_quantiles, mean_stddev
-from feedlens.plans import reports
+from feedlens.plans import insights, reports
 from feedlens.sources.tables import read_posts, read_profiles
 
 Z_DECIMALS = 6
@@ -162,3 +162,100 @@ def quartiles_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Quartiles of likes within a 1% rank error."""
     return approx_quantiles(current_posts(spark, folder), "likes", [0.25, 0.75], ["q1", "q3"],
                             relative_error=0.01)
+
+
+# --- group totals, leaders, cohorts, checks -----------------------------------------
+
+def _users_with_gender(spark, folder):
+    return current_users(spark, folder, extra=["gender"])
+
+
+def user_activity_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.user_activity_summary(*_both(spark, folder))
+
+
+def city_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.city_totals(*_both(spark, folder))
+
+
+def city_totals_normalized(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.city_totals_normalized(*_both(spark, folder))
+
+
+def state_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.state_totals(*_both(spark, folder))
+
+
+def city_state_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.city_state_totals(*_both(spark, folder))
+
+
+def city_leaders(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.city_leaders(*_both(spark, folder))
+
+
+def top_3_posts_per_user(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.top_3_posts_per_user(*_both(spark, folder))
+
+
+def cohort_activity(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.cohort_activity(_users_with_gender(spark, folder), current_posts(spark, folder))
+
+
+def posts_per_user_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.posts_per_user_histogram(*_both(spark, folder))
+
+
+def flagged_posts_per_user(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.flagged_posts_per_user(*_both(spark, folder))
+
+
+def inactive_user_list(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.inactive_user_list(*_both(spark, folder))
+
+
+def orphan_posts(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.orphan_posts(*_both(spark, folder))
+
+
+def zero_denominator_posts(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.zero_denominator_posts(current_posts(spark, folder))
+
+
+def null_counter_posts(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.null_counter_posts(current_posts(spark, folder))
+
+
+def iqr_outliers_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.iqr_outliers_by_city(*_both(spark, folder))
+
+
+def z_score_outliers_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    return round_z(insights.z_score_outliers_by_city(*_both(spark, folder)))
+
+
+def anomaly_flags_per_post(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.anomaly_flags_per_post(*_both(spark, folder))
+
+
+def post_versions(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.post_versions(read_posts(spark, folder))
+
+
+def profile_versions(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.profile_versions(read_profiles(spark, folder))
+
+
+def filtered_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Ids of current users in the cohort (gender = 'female', exact)."""
+    from feedlens.operators.versions import latest
+    return insights.cohort_ids(latest(read_profiles(spark, folder)))
+
+
+def cohort_posts(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.cohort_posts(_users_with_gender(spark, folder), current_posts(spark, folder))
+
+
+def user_posts_text(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.user_posts_text(_users_with_gender(spark, folder),
+                                    current_posts(spark, folder, extra=["title", "body"]))

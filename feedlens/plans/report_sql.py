@@ -155,3 +155,172 @@ FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC) AS
 LATEST_PROFILES = """
 SELECT id, firstName, lastName, gender, address, fetched_at
 FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC) AS rn FROM profiles) WHERE rn = 1"""
+
+MEAN_STDDEV_OF_LIKES = MEAN_STDDEV
+
+USER_ACTIVITY_SUMMARY = CURRENT + """
+SELECT userId, city, total_posts, total_likes, total_dislikes, total_views,
+       CASE WHEN total_views <> 0 THEN total_likes::DOUBLE / total_views END AS likes_per_view
+FROM user_totals"""
+
+CITY_TOTALS = CURRENT + """, per_city AS (
+  SELECT city, count(*)::BIGINT AS total_users, sum(total_posts)::BIGINT AS total_posts,
+         sum(total_likes)::BIGINT AS total_likes FROM user_totals GROUP BY city)
+SELECT city, total_users, total_posts, total_likes,
+       dense_rank() OVER (ORDER BY total_likes DESC NULLS LAST)::INTEGER AS city_rank
+FROM per_city"""
+
+CITY_TOTALS_NORMALIZED = CURRENT + """
+SELECT nullif(lower(trim(nfc_normalize(city))), '') AS city_key, count(*)::BIGINT AS total_users,
+       sum(total_posts)::BIGINT AS total_posts, sum(total_likes)::BIGINT AS total_likes
+FROM user_totals GROUP BY 1"""
+
+STATE_TOTALS = CURRENT + """
+SELECT state, count(*)::BIGINT AS total_users, sum(total_posts)::BIGINT AS total_posts,
+       sum(total_likes)::BIGINT AS total_likes FROM user_totals GROUP BY state"""
+
+CITY_STATE_TOTALS = CURRENT + """
+SELECT city, state, count(*)::BIGINT AS total_users, sum(total_posts)::BIGINT AS total_posts,
+       sum(total_likes)::BIGINT AS total_likes FROM user_totals GROUP BY city, state"""
+
+CITY_LEADERS = CURRENT + """, ranked AS (
+  SELECT city, userId, total_likes,
+         dense_rank() OVER (PARTITION BY city ORDER BY total_likes DESC NULLS LAST) AS r
+  FROM user_totals)
+SELECT city, userId, total_likes FROM ranked WHERE r = 1"""
+
+TOP_3_POSTS_PER_USER = CURRENT + """, ranked AS (
+  SELECT userId, postId, likes,
+         row_number() OVER (PARTITION BY userId ORDER BY likes DESC NULLS LAST, postId) AS post_rank
+  FROM known_posts)
+SELECT userId, postId, likes, post_rank::INTEGER AS post_rank FROM ranked WHERE post_rank <= 3"""
+
+COHORT_ACTIVITY = CURRENT + """, sides AS (SELECT * FROM (VALUES (true), (false)) AS t(in_cohort)),
+flagged AS (SELECT coalesce(gender = 'female', false) AS in_cohort, * EXCLUDE (gender) FROM user_totals),
+agg AS (
+  SELECT in_cohort, count(*)::BIGINT AS total_users, count(*) FILTER (WHERE total_posts > 0)::BIGINT AS active_users,
+         sum(total_posts)::BIGINT AS total_posts, sum(total_likes)::BIGINT AS total_likes
+  FROM flagged GROUP BY in_cohort)
+SELECT s.in_cohort, coalesce(total_users, 0)::BIGINT AS total_users,
+       coalesce(active_users, 0)::BIGINT AS active_users, coalesce(total_posts, 0)::BIGINT AS total_posts,
+       total_likes, CASE WHEN total_posts <> 0 THEN total_likes::DOUBLE / total_posts END AS average_likes_per_post
+FROM sides s LEFT JOIN agg a ON a.in_cohort = s.in_cohort"""
+
+POSTS_PER_USER_HISTOGRAM = CURRENT + """
+SELECT total_posts, count(*)::BIGINT AS users FROM user_totals GROUP BY total_posts"""
+
+FLAGGED_POSTS_PER_USER = CURRENT + """, c AS (
+  SELECT userId, count(*) FILTER (WHERE likes > views)::BIGINT AS likes_over_views,
+         count(*) FILTER (WHERE likes::BIGINT + dislikes > views)::BIGINT AS reactions_over_views
+  FROM known_posts GROUP BY userId)
+SELECT * FROM c WHERE likes_over_views > 0 OR reactions_over_views > 0"""
+
+INACTIVE_USER_LIST = CURRENT + """
+SELECT userId, firstName, lastName, city, state FROM users
+WHERE userId NOT IN (SELECT userId FROM posts_flat)"""
+
+ORPHAN_POSTS = CURRENT + """
+SELECT postId, userId, views, likes, dislikes FROM posts_flat
+WHERE userId NOT IN (SELECT userId FROM users)"""
+
+ZERO_DENOMINATOR_POSTS = CURRENT + """
+SELECT postId, coalesce(views = 0, false) AS zero_views,
+       coalesce(likes::BIGINT + dislikes = 0, false) AS zero_reactions
+FROM posts_flat WHERE views = 0 OR likes::BIGINT + dislikes = 0"""
+
+NULL_COUNTER_POSTS = CURRENT + """
+SELECT postId, userId, views IS NULL AS null_views, likes IS NULL AS null_likes,
+       dislikes IS NULL AS null_dislikes
+FROM posts_flat WHERE views IS NULL OR likes IS NULL OR dislikes IS NULL"""
+
+IQR_OUTLIERS_BY_CITY = CURRENT + """, ranked AS (
+  SELECT city, total_likes AS v,
+         row_number() OVER (PARTITION BY city ORDER BY total_likes) AS rk,
+         count(*) OVER (PARTITION BY city) AS n
+  FROM user_totals WHERE total_likes IS NOT NULL
+), q AS (
+  SELECT city, max(CASE WHEN rk = ceil(0.25 * n) THEN v END)::DOUBLE AS q1,
+         max(CASE WHEN rk = ceil(0.75 * n) THEN v END)::DOUBLE AS q3
+  FROM ranked GROUP BY city
+)
+SELECT u.userId, u.city, u.total_likes, q3 + 1.5 * (q3 - q1) AS upper_bound, q1 - 1.5 * (q3 - q1) AS lower_bound
+FROM user_totals u JOIN q ON u.city IS NOT DISTINCT FROM q.city
+WHERE u.total_likes <= q1 - 1.5 * (q3 - q1) OR u.total_likes >= q3 + 1.5 * (q3 - q1)"""
+
+Z_SCORE_OUTLIERS_BY_CITY = CURRENT + """, stats AS (
+  SELECT city, avg(total_likes::DOUBLE) AS mean, stddev_samp(total_likes::DOUBLE) AS stddev
+  FROM user_totals GROUP BY city
+), scored AS (
+  SELECT u.userId, u.city, u.total_likes, mean, stddev,
+         CASE WHEN stddev <> 0 THEN (u.total_likes - mean) / stddev END AS z
+  FROM user_totals u JOIN stats s ON u.city IS NOT DISTINCT FROM s.city
+)
+SELECT userId, city, total_likes, round(mean, 6) AS mean, round(stddev, 6) AS stddev,
+       round(z, 6) AS total_likes_z_score, round(abs(z), 6) AS abs_z_score
+FROM scored WHERE abs(z) >= 3"""
+
+POST_VERSIONS = """
+SELECT id, count(*)::BIGINT AS copies, count(DISTINCT fetched_at)::BIGINT AS versions,
+       min(fetched_at) AS first_fetched, max(fetched_at) AS last_fetched,
+       (arg_min({'v': views, 'r': reactions}, fetched_at)
+          IS DISTINCT FROM arg_max({'v': views, 'r': reactions}, fetched_at)) AS counters_changed
+FROM posts GROUP BY id HAVING count(*) > 1"""
+
+PROFILE_VERSIONS = """
+SELECT id, count(*)::BIGINT AS copies, count(DISTINCT fetched_at)::BIGINT AS versions,
+       (arg_min({'a': address}, fetched_at) IS DISTINCT FROM arg_max({'a': address}, fetched_at)) AS address_changed
+FROM profiles GROUP BY id HAVING count(*) > 1"""
+
+FILTERED_SCAN = CURRENT + "SELECT userId AS id FROM users WHERE gender = 'female'"
+
+COHORT_POSTS = CURRENT + """
+SELECT postId, userId, views, likes, dislikes FROM posts_flat
+WHERE userId IN (SELECT userId FROM users WHERE gender = 'female')"""
+
+USER_POSTS_TEXT = """
+WITH u AS (
+  SELECT id, gender FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC) AS rn
+  FROM profiles) WHERE rn = 1
+), p AS (
+  SELECT id, title, body, userId FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC) AS rn
+  FROM posts) WHERE rn = 1
+)
+SELECT id, title, body, userId FROM p WHERE userId IN (SELECT id FROM u WHERE gender = 'female')"""
+
+
+def _flag_sql() -> str:
+    def iqr(value, src):
+        return f"""(SELECT max(CASE WHEN rk = ceil(0.25 * n) THEN v END)::DOUBLE AS q1,
+                   max(CASE WHEN rk = ceil(0.75 * n) THEN v END)::DOUBLE AS q3
+            FROM (SELECT {value} AS v, row_number() OVER (ORDER BY {value}) AS rk, count(*) OVER () AS n
+                  FROM {src} WHERE {value} IS NOT NULL))"""
+
+    def z(value, src):
+        return f"(SELECT avg({value}::DOUBLE) AS m, stddev_samp({value}::DOUBLE) AS s FROM {src})"
+
+    return CURRENT + f""", base AS (
+  SELECT p.*, p.userId IN (SELECT userId FROM users) AS known,
+         CASE WHEN views <> 0 THEN likes::DOUBLE / views END AS lpv,
+         CASE WHEN likes::BIGINT + dislikes <> 0 THEN likes::DOUBLE / (likes::BIGINT + dislikes) END AS lpr
+  FROM posts_flat p
+), kb AS (SELECT * FROM base WHERE known),
+li AS {iqr('likes', 'kb')}, lz AS {z('likes', 'kb')},
+vi AS {iqr('lpv', 'base')}, vz AS {z('lpv', 'base')},
+ri AS {iqr('lpr', 'base')}, rz AS {z('lpr', 'base')},
+flags AS (
+  SELECT postId,
+    coalesce(known AND likes > views, false) AS likes_over_views,
+    coalesce(likes::BIGINT + dislikes > views, false) AS reactions_over_views,
+    coalesce(known AND (likes <= li.q1 - 1.5 * (li.q3 - li.q1) OR likes >= li.q3 + 1.5 * (li.q3 - li.q1)), false) AS likes_iqr,
+    coalesce(known AND lz.s <> 0 AND abs((likes - lz.m) / lz.s) >= 3, false) AS likes_z,
+    coalesce(lpv <= vi.q1 - 1.5 * (vi.q3 - vi.q1) OR lpv >= vi.q3 + 1.5 * (vi.q3 - vi.q1), false) AS view_ratio_iqr,
+    coalesce(vz.s <> 0 AND abs((lpv - vz.m) / vz.s) >= 3, false) AS view_ratio_z,
+    coalesce(lpr <= ri.q1 - 1.5 * (ri.q3 - ri.q1) OR lpr >= ri.q3 + 1.5 * (ri.q3 - ri.q1), false) AS reaction_ratio_iqr,
+    coalesce(rz.s <> 0 AND abs((lpr - rz.m) / rz.s) >= 3, false) AS reaction_ratio_z
+  FROM base, li, lz, vi, vz, ri, rz)
+SELECT * FROM flags
+WHERE likes_over_views OR reactions_over_views OR likes_iqr OR likes_z
+   OR view_ratio_iqr OR view_ratio_z OR reaction_ratio_iqr OR reaction_ratio_z"""
+
+
+ANOMALY_FLAGS_PER_POST = _flag_sql()

@@ -63,3 +63,33 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     base = ensure_checkpoint_dir(spark)
     path = os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
     return path
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``feedlens`` importable in Python workers (once per SparkContext).
+
+    Operators that run Python on executors (pandas UDFs, Arrow map functions,
+    the paged data source) call this first. It zips the installed package and
+    hands it to ``SparkContext.addPyFile``, which distributes it to every
+    executor; where the package is already installed it does no harm.
+    """
+    sc = spark.sparkContext
+    key = id(sc._jsc)
+    if key in _SHIPPED:
+        return
+    import feedlens
+    import zipfile
+    root = os.path.dirname(os.path.abspath(feedlens.__file__))
+    out_dir = tempfile.mkdtemp(prefix="feedlens-pkg-")
+    archive = os.path.join(out_dir, "feedlens.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _dirs, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(root)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)
