@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from feedlens.operators import activity
 from feedlens.operators.quantiles import approx_quantiles, exact_quantiles, mean_stddev
-from feedlens.plans import insights, reports
-from feedlens.sources.tables import read_posts, read_profiles
+from feedlens.plans import insights, landing, reports
+from feedlens.sources.tables import read_api_pages, read_posts, read_profiles
 
 Z_DECIMALS = 6
 
@@ -259,3 +259,77 @@ def cohort_posts(spark: SparkSession, folder: str) -> DataFrame:
 def user_posts_text(spark: SparkSession, folder: str) -> DataFrame:
     return insights.user_posts_text(_users_with_gender(spark, folder),
                                     current_posts(spark, folder, extra=["title", "body"]))
+
+
+# --- landed API responses -------------------------------------------------------------
+
+def _pages(spark, folder):
+    return read_api_pages(spark, folder)
+
+
+def json_page_decode(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.json_page_decode(_pages(spark, folder))
+
+
+def union_batches(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.union_batches(_pages(spark, folder))
+
+
+def pages_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.pages_quarantine(_pages(spark, folder))
+
+
+def page_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.page_manifest(_pages(spark, folder))
+
+
+def restart_missing_pages(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.restart_missing_pages(_pages(spark, folder))
+
+
+def fetch_attempt_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.fetch_attempt_audit(_pages(spark, folder))
+
+
+def out_of_order_landings(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.out_of_order_landings(_pages(spark, folder))
+
+
+def post_counter_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.post_counter_changes(current_posts(spark, folder), _pages(spark, folder))
+
+
+def cohort_posts_fetch(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.cohort_posts_fetch(_pages(spark, folder))
+
+
+def keyed_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.keyed_lookup(_pages(spark, folder))
+
+
+def lookup_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.lookup_completeness(_pages(spark, folder))
+
+
+def paged_scan(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.paged_scan(_pages(spark, folder))
+
+
+def paged_scan_fields(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.paged_scan_fields(_pages(spark, folder))
+
+
+def posts_ingest_plan(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.posts_ingest(_pages(spark, folder))
+
+
+def users_ingest_plan(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.users_ingest(_pages(spark, folder))
+
+
+def posts_upsert_plan(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.posts_upsert(read_posts(spark, folder), _pages(spark, folder))
+
+
+def users_upsert_plan(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.users_upsert(read_profiles(spark, folder), _pages(spark, folder))
