@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from feedlens.operators import activity
 from feedlens.operators.quantiles import approx_quantiles, exact_quantiles, mean_stddev
-from feedlens.plans import insights, landing, reports
+from feedlens.plans import export, insights, landing, reports
+from feedlens.session import scratch_dir
+from feedlens.sinks import read_delimited, write_delimited
 from feedlens.sources.tables import read_api_pages, read_posts, read_profiles
 
 Z_DECIMALS = 6
@@ -300,7 +302,9 @@ def post_counter_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cohort_posts_fetch(spark: SparkSession, folder: str) -> DataFrame:
-    return landing.cohort_posts_fetch(_pages(spark, folder))
+    """Cohort posts from landed lookups, written as a table and read back."""
+    table = export.fetch_cohort_posts(_pages(spark, folder), scratch_dir(spark, "cohort_posts"))
+    return spark.read.parquet(table)
 
 
 def keyed_lookup(spark: SparkSession, folder: str) -> DataFrame:
@@ -333,3 +337,45 @@ def posts_upsert_plan(spark: SparkSession, folder: str) -> DataFrame:
 
 def users_upsert_plan(spark: SparkSession, folder: str) -> DataFrame:
     return landing.users_upsert(read_profiles(spark, folder), _pages(spark, folder))
+
+
+# --- runs that write ---------------------------------------------------------------------
+
+def posts_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest landed post pages into a fresh flat posts table; return the table."""
+    table = export.ingest_posts(_pages(spark, folder), scratch_dir(spark, "posts_ingest"))
+    return spark.read.parquet(table)
+
+
+def users_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest landed user pages into a fresh flat users table; return the table."""
+    table = export.ingest_users(_pages(spark, folder), scratch_dir(spark, "users_ingest"))
+    return spark.read.parquet(table)
+
+
+def posts_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge landed post records into the stored posts; return the merged table."""
+    table = export.upsert_posts(read_posts(spark, folder), _pages(spark, folder),
+                                scratch_dir(spark, "posts_upsert"))
+    return spark.read.parquet(table)
+
+
+def users_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge landed user records into the stored profiles; return the merged table."""
+    table = export.upsert_users(read_profiles(spark, folder), _pages(spark, folder),
+                                scratch_dir(spark, "users_upsert"))
+    return spark.read.parquet(table)
+
+
+def csv_sink_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the flat users report as pipe-separated text and read it back."""
+    users = current_users(spark, folder)
+    target = scratch_dir(spark, "users_csv")
+    write_delimited(users, target, "|")
+    return read_delimited(spark, target, users.schema, "|")
+
+
+def reports_export(spark: SparkSession, folder: str) -> DataFrame:
+    """The full reporting run; one row per written report with its row count."""
+    users, posts = _both(spark, folder)
+    return export.export_reports(spark, users, posts, scratch_dir(spark, "reports"))

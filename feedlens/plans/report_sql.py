@@ -324,3 +324,21 @@ WHERE likes_over_views OR reactions_over_views OR likes_iqr OR likes_z
 
 
 ANOMALY_FLAGS_PER_POST = _flag_sql()
+
+CSV_SINK_ROUNDTRIP = USERS_FLAT
+
+_EXPORTED = [
+    ("users_flat", USERS_FLAT), ("posts_flat", POSTS_FLAT), ("users_posts_merged", USERS_POSTS_MERGED),
+    ("top_10_posts", TOP_10_POSTS), ("top_liked_users", TOP_LIKED_USERS), ("created_posts", CREATED_POSTS),
+    ("average_likes_per_post_per_user", AVERAGE_LIKES_PER_POST_PER_USER), ("inactive_users", INACTIVE_USERS),
+    ("top_3_cities", TOP_3_CITIES), ("top_3_cities_by_total", TOP_3_CITIES_BY_TOTAL),
+    ("more_likes_than_views", MORE_LIKES_THAN_VIEWS), ("more_reactions_than_views", MORE_REACTIONS_THAN_VIEWS),
+    ("likes_per_user_iqr", LIKES_PER_USER_IQR), ("likes_per_user_z_score", LIKES_PER_USER_Z_SCORE),
+    ("likes_per_post_iqr", LIKES_PER_POST_IQR), ("likes_per_post_z_score", LIKES_PER_POST_Z_SCORE),
+    ("likes_per_view_iqr", LIKES_PER_VIEW_IQR), ("likes_per_view_z_score", LIKES_PER_VIEW_Z_SCORE),
+    ("likes_per_reaction_iqr", LIKES_PER_REACTION_IQR), ("likes_per_reaction_z_score", LIKES_PER_REACTION_Z_SCORE),
+]
+
+# Row count of every report of the reporting run.
+REPORTS_EXPORT = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS report, count(*)::BIGINT AS rows FROM ({sql})" for name, sql in _EXPORTED)
