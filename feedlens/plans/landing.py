@@ -75,11 +75,15 @@ def users_ingest(api_pages: DataFrame) -> DataFrame:
                     F.col("address.city").alias("city"), F.col("address.state").alias("state")))
 
 
-def pages_quarantine(api_pages: DataFrame) -> DataFrame:
-    """Status-200 responses and records that fail decoding or validation, with a reason."""
+def pages_quarantine_rows(rows: DataFrame) -> DataFrame:
+    """Quarantine rows of landed responses that are already distinct: one per
+    status-200 body that does not parse into its resource's envelope
+    (``unparseable_body``) and one per record failing its resource's rule
+    (``invalid_record``). Works on batch and streaming frames alike."""
     frames = []
     for array, resources in (("posts", P.POST_RESOURCES), ("users", P.USER_RESOURCES)):
-        pages = P.with_envelope(P.ok_pages(api_pages, list(resources)), array)
+        ok = rows.where((F.col("status") == 200) & F.col("resource").isin(*resources))
+        pages = P.with_envelope(ok, array)
         bad_bodies = (pages.where(F.col("envelope").isNull())
                       .select("request_id", "resource", F.lit(None).cast("int").alias("record_index"),
                               F.lit("unparseable_body").alias("reason")))
@@ -94,6 +98,11 @@ def pages_quarantine(api_pages: DataFrame) -> DataFrame:
     return out
 
 
+def pages_quarantine(api_pages: DataFrame) -> DataFrame:
+    """Status-200 responses and records that fail decoding or validation, with a reason."""
+    return pages_quarantine_rows(P.landed(api_pages, F.col("status") == 200))
+
+
 # --- pages and attempts -----------------------------------------------------------------
 
 def _totals(api_pages: DataFrame) -> DataFrame:

@@ -215,3 +215,11 @@ PAGED_SCAN_FIELDS = _NEWEST_PAGE.replace("{resource}", "users") + """
 SELECT source, skip, record_index::INTEGER AS record_index, id, firstName, lastName,
        CASE WHEN has_address THEN {'city': city, 'state': state} END AS address
 FROM typed WHERE request_id IN (SELECT request_id FROM newest_page)"""
+
+STREAMING_QUARANTINE = PAGES_QUARANTINE
+STREAMING_FETCH_STATUS = FETCH_ATTEMPT_AUDIT
+STREAMING_PAGE_MANIFEST = PAGE_MANIFEST
+
+PAGES_STREAM_INGEST = _BASE + """
+SELECT id AS postId, userId, views, likes, dislikes, fetched_at FROM valid_posts
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, request_id DESC, record_index DESC) = 1"""

@@ -342,3 +342,9 @@ _EXPORTED = [
 # Row count of every report of the reporting run.
 REPORTS_EXPORT = "\nUNION ALL\n".join(
     f"SELECT '{name}' AS report, count(*)::BIGINT AS rows FROM ({sql})" for name, sql in _EXPORTED)
+
+STREAMING_TOP_LIKED_USERS = TOP_LIKED_USERS
+STREAMING_CREATED_POSTS = CREATED_POSTS
+STREAMING_CITY_TOTALS = CURRENT + """
+SELECT city, count(*)::BIGINT AS total_users, sum(total_posts)::BIGINT AS total_posts,
+       sum(total_likes)::BIGINT AS total_likes FROM user_totals GROUP BY city"""
