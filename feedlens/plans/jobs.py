@@ -9,14 +9,18 @@ last digits of floating-point sums depend on summation order.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feedlens.operators import activity
 from feedlens.operators.quantiles import approx_quantiles, exact_quantiles, mean_stddev
 from feedlens.plans import export, insights, landing, reports
 from feedlens.session import scratch_dir
 from feedlens.sinks import read_delimited, write_delimited
+from feedlens.sources import live
 from feedlens.sources.tables import read_api_pages, read_posts, read_profiles
 
 Z_DECIMALS = 6
@@ -379,3 +383,29 @@ def reports_export(spark: SparkSession, folder: str) -> DataFrame:
     """The full reporting run; one row per written report with its row count."""
     users, posts = _both(spark, folder)
     return export.export_reports(spark, users, posts, scratch_dir(spark, "reports"))
+
+
+# --- the live API, replayed from landed responses -------------------------------------------
+
+def _recorded(folder: str) -> dict[str, str]:
+    # The landed responses of the folder stand in for the API: each request
+    # replays its recorded attempts, so retries follow the recorded statuses.
+    return {"recorded": os.path.join(folder, "api_pages.parquet"), "backoff_base": "0",
+            "failed_pages": "skip"}
+
+
+def live_paged_fetch(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page of ``posts`` fetched on executors into one typed table."""
+    return live.read_pages(spark, "posts", **_recorded(folder))
+
+
+def token_filtered_fetch(spark: SparkSession, folder: str) -> DataFrame:
+    """Users with gender = 'female' from the filter endpoint, with a bearer token."""
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("gender", T.StringType())])
+    users = live.read_pages(spark, "users", schema, token="feedlens-example-token", **_recorded(folder))
+    return users.where(F.col("gender") == "female")
+
+
+def live_child_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """The posts of every current cohort user, one lookup per user on executors."""
+    return live.lookup_children(filtered_scan(spark, folder), "id", **_recorded(folder))
