@@ -80,22 +80,20 @@ def pages_quarantine_rows(rows: DataFrame) -> DataFrame:
     status-200 body that does not parse into its resource's envelope
     (``unparseable_body``) and one per record failing its resource's rule
     (``invalid_record``). Works on batch and streaming frames alike."""
-    frames = []
-    for array, resources in (("posts", P.POST_RESOURCES), ("users", P.USER_RESOURCES)):
-        ok = rows.where((F.col("status") == 200) & F.col("resource").isin(*resources))
-        pages = P.with_envelope(ok, array)
-        bad_bodies = (pages.where(F.col("envelope").isNull())
-                      .select("request_id", "resource", F.lit(None).cast("int").alias("record_index"),
-                              F.lit("unparseable_body").alias("reason")))
-        recs = P.records(pages.where(F.col("envelope").isNotNull()), array, ["request_id", "resource"])
-        bad_records = (recs.where(~P.record_valid(F.col("resource")))
-                       .select("request_id", "resource", "record_index",
-                               F.lit("invalid_record").alias("reason")))
-        frames += [bad_bodies, bad_records]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    known = P.POST_RESOURCES + P.USER_RESOURCES
+    ok = rows.where((F.col("status") == 200) & F.col("resource").isin(*known))
+    parsed = P.with_records(ok.select("request_id", "resource", "body"))
+    # One generator row per record, plus one row (index NULL) for a body that did not parse.
+    exploded = parsed.select("request_id", "resource",
+                             F.posexplode_outer("records").alias("record_index", "rec"),
+                             F.col("records").isNull().alias("_unparseable"))
+    reason = (F.when(F.col("_unparseable"), F.lit("unparseable_body"))
+              .when(F.col("record_index").isNotNull() & ~P.record_valid(F.col("resource")),
+                    F.lit("invalid_record")))
+    return (exploded.select("request_id", "resource",
+                            F.when(~F.col("_unparseable"), F.col("record_index")).cast("int").alias("record_index"),
+                            reason.alias("reason"))
+            .where(F.col("reason").isNotNull()))
 
 
 def pages_quarantine(api_pages: DataFrame) -> DataFrame:
@@ -105,18 +103,17 @@ def pages_quarantine(api_pages: DataFrame) -> DataFrame:
 
 # --- pages and attempts -----------------------------------------------------------------
 
+def page_totals(rows: DataFrame) -> DataFrame:
+    """Parseable status-200 bodies of the paged resources with their advertised
+    total: ``source, resource, skip, fetched_at, request_id, total``."""
+    ok = rows.where((F.col("status") == 200) & F.col("resource").isin(*P.PAGED_RESOURCES))
+    parsed = P.with_records(ok.select("source", "resource", "skip", "fetched_at", "request_id", "body"))
+    return (parsed.where(F.col("records").isNotNull())
+            .select("source", "resource", "skip", "fetched_at", "request_id", "total"))
+
+
 def _totals(api_pages: DataFrame) -> DataFrame:
-    """Per (source, resource) of a paged resource: the newest parseable body's total,
-    plus the distinct landed page offsets."""
-    frames = []
-    for resource in P.PAGED_RESOURCES:
-        pages = P.parsed_pages(api_pages, [resource])
-        frames.append(pages.select("source", "resource", "skip", "fetched_at", "request_id",
-                                   F.col("envelope.total").alias("total")))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    return page_totals(P.landed(api_pages, F.col("status") == 200))
 
 
 def page_manifest(api_pages: DataFrame, page_size: int = P.PAGE_SIZE) -> DataFrame:

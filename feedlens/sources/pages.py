@@ -37,6 +37,22 @@ def envelope_schema(array: str) -> str:
     return f"struct<{array}: array<variant>, total: bigint, skip: bigint, limit: bigint>"
 
 
+# Both record arrays in one declared shape, so rows of every resource are
+# parsed by the same single expression and pick their array afterwards.
+ANY_ENVELOPE = "struct<users: array<variant>, posts: array<variant>, total: bigint, skip: bigint, limit: bigint>"
+
+
+def with_records(pages: DataFrame) -> DataFrame:
+    """Add ``records`` (the resource's record array) and ``total``; both NULL
+    unless the body is a JSON object holding that array. One parse per row."""
+    env = F.try_variant_get(J.parse("body"), "$", ANY_ENVELOPE)
+    array = F.when(F.col("resource").isin(*POST_RESOURCES), env["posts"]).otherwise(env["users"])
+    return (pages.withColumn("_env", env)
+                 .withColumn("records", F.when(F.col("_env").isNotNull(), array))
+                 .withColumn("total", F.when(F.col("records").isNotNull(), F.col("_env.total")))
+                 .drop("_env"))
+
+
 def landed(api_pages: DataFrame, condition: Column | None = None, distinct: bool = True) -> DataFrame:
     """Landed rows matching ``condition``; with ``distinct``, one row per request_id.
 
