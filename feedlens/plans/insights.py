@@ -232,3 +232,14 @@ def user_posts_text(users: DataFrame, posts_text: DataFrame) -> DataFrame:
     cohort = users.where(cohort_flag()).select("userId")
     return (posts_text.join(cohort, "userId", "left_semi")
             .select(F.col("postId").alias("id"), "title", "body", "userId"))
+
+
+def city_name_variants(users: DataFrame) -> DataFrame:
+    """Per canonical city key, each stored spelling and its number of users.
+
+    Shows which raw names ``city_totals_normalized`` merges. Users are counted
+    per stored name first, so the normalizing UDF sees distinct names only.
+    """
+    per_name = users.groupBy("city").agg(F.count(F.lit(1)).alias("users"))
+    return (per_name.withColumn("city_key", name_key("city"))
+            .select("city_key", "city", "users"))

@@ -409,3 +409,13 @@ def token_filtered_fetch(spark: SparkSession, folder: str) -> DataFrame:
 def live_child_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """The posts of every current cohort user, one lookup per user on executors."""
     return live.lookup_children(filtered_scan(spark, folder), "id", **_recorded(folder))
+
+
+# --- added reports -------------------------------------------------------------------------
+
+def city_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.city_name_variants(current_users(spark, folder))
+
+
+def retry_backoff_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.retry_backoff_audit(_pages(spark, folder))

@@ -198,6 +198,26 @@ def out_of_order_landings(api_pages: DataFrame, bucket_seconds: int = 60) -> Dat
                     F.floor((F.col("_l") - F.col("_f")) / 1_000_000).cast("bigint").alias("delay_seconds")))
 
 
+def retry_backoff_audit(api_pages: DataFrame, backoff_base: float = 1.0, backoff_max: float = 10.0) -> DataFrame:
+    """Requests that were retried, with the gaps between their attempts.
+
+    After attempt k the policy waits min(backoff_max, backoff_base * 2^(k-1))
+    seconds. ``too_early`` marks requests where some retry was sent sooner.
+    Groups are single requests (a handful of attempts), so the window is small.
+    """
+    rows = P.landed(api_pages).select("source", "path", "attempt", "fetched_at", "request_id")
+    w = Window.partitionBy("source", "path").orderBy("attempt", "fetched_at", "request_id")
+    gap = (F.unix_micros("fetched_at") - F.lag(F.unix_micros("fetched_at")).over(w)) / 1_000_000
+    wait = F.least(F.lit(backoff_max), F.lit(backoff_base) * F.pow(F.lit(2.0), F.lag("attempt").over(w) - 1))
+    gaps = rows.withColumn("_gap", gap).withColumn("_wait", wait)
+    return (gaps.groupBy("source", "path")
+            .agg(F.count(F.lit(1)).alias("attempts"),
+                 F.min("_gap").alias("min_gap_seconds"),
+                 F.max("_gap").alias("max_gap_seconds"),
+                 F.max(F.col("_gap") < F.col("_wait")).alias("too_early"))
+            .where(F.col("attempts") > 1))
+
+
 # --- merging new records into stored tables ---------------------------------------------
 
 def _newest_page_posts(api_pages: DataFrame) -> DataFrame:

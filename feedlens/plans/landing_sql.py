@@ -223,3 +223,16 @@ STREAMING_PAGE_MANIFEST = PAGE_MANIFEST
 PAGES_STREAM_INGEST = _BASE + """
 SELECT id AS postId, userId, views, likes, dislikes, fetched_at FROM valid_posts
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, request_id DESC, record_index DESC) = 1"""
+
+RETRY_BACKOFF_AUDIT = """
+WITH dedup AS (
+  SELECT * FROM api_pages QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY landed_at) = 1
+), gaps AS (
+  SELECT source, path,
+         (epoch_us(fetched_at) - lag(epoch_us(fetched_at)) OVER w) / 1000000.0 AS gap,
+         least(10.0, pow(2.0, lag(attempt) OVER w - 1)) AS wait
+  FROM dedup WINDOW w AS (PARTITION BY source, path ORDER BY attempt, fetched_at, request_id)
+)
+SELECT source, path, count(*)::BIGINT AS attempts, min(gap) AS min_gap_seconds, max(gap) AS max_gap_seconds,
+       bool_or(gap < wait) AS too_early
+FROM gaps GROUP BY source, path HAVING count(*) > 1"""

@@ -348,3 +348,7 @@ STREAMING_CREATED_POSTS = CREATED_POSTS
 STREAMING_CITY_TOTALS = CURRENT + """
 SELECT city, count(*)::BIGINT AS total_users, sum(total_posts)::BIGINT AS total_posts,
        sum(total_likes)::BIGINT AS total_likes FROM user_totals GROUP BY city"""
+
+CITY_NAME_VARIANTS = CURRENT + """
+SELECT nullif(lower(trim(nfc_normalize(city))), '') AS city_key, city, count(*)::BIGINT AS users
+FROM users GROUP BY city"""

@@ -75,6 +75,8 @@ CASES = {
     "users_upsert_plan": landing_sql.USERS_UPSERT,
     "cohort_posts_fetch": landing_sql.COHORT_POSTS_FETCH,
     "csv_sink_roundtrip": report_sql.CSV_SINK_ROUNDTRIP,
+    "city_name_variants": report_sql.CITY_NAME_VARIANTS,
+    "retry_backoff_audit": landing_sql.RETRY_BACKOFF_AUDIT,
 }
 
 
