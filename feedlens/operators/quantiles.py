@@ -74,18 +74,59 @@ def _bucket_steps(edges: Column, value: Column, buckets: int) -> list[tuple[str,
     return steps
 
 
+def _sketch_edges(vals: DataFrame, keys: list[str], buckets: int, accuracy: int) -> DataFrame:
+    """Per group: ``keys..., _n, _edges`` with ``buckets - 1`` approximate edges.
+
+    The literal array of ranks is passed as SQL text so that building the plan
+    costs one call, not one per edge.
+    """
+    edge_probs = ", ".join(repr(i / buckets) for i in range(1, buckets))
+    return vals.groupBy(*keys).agg(
+        F.count("_v").alias("_n"),
+        F.expr(f"percentile_approx(_v, array({edge_probs}), {int(accuracy)})").alias("_edges"))
+
+
+def _with_bucket(vals: DataFrame, sketch: DataFrame, keys: list[str], buckets: int) -> DataFrame:
+    """``keys..., _v, _b``: each value's bucket among its group's edges.
+
+    The search steps refer to each other by lateral column alias inside one
+    ``select``; the analyzer turns them into a chain of projections.
+    """
+    joined = join_on_keys(vals, sketch.select(*keys, "_edges"), keys)
+    steps = [expr.alias(name) for name, expr in _bucket_steps(F.col("_edges"), F.col("_v"), buckets)]
+    last = f"_bs{int(math.log2(buckets)) - 1}"
+    return joined.select(*keys, "_v", *steps).select(*keys, "_v", F.col(last).alias("_b"))
+
+
+def _target_buckets(counts: DataFrame, keys: list[str], ranks: DataFrame, extra: list[str]) -> DataFrame:
+    """For each wanted rank, its bucket and the rank inside that bucket.
+
+    ``counts``: ``keys..., _b, _c`` (at most ``buckets`` rows per group);
+    ``ranks``: ``keys..., extra..., _rank``. Returns ``keys..., extra..., _b, _rank``.
+    """
+    running = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
+    counts = counts.withColumn("_through", F.sum("_c").over(running))
+    hit = join_on_keys(counts, ranks, keys)
+    return (hit.where((F.col("_through") - F.col("_c") < F.col("_rank")) & (F.col("_rank") <= F.col("_through")))
+            .select(*keys, *extra, "_b", (F.col("_rank") - (F.col("_through") - F.col("_c"))).alias("_rank")))
+
+
 def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
                     names: Sequence[str] | None = None, by: Sequence[str] = (),
-                    buckets: int | None = None, accuracy: int = 8192) -> DataFrame:
+                    buckets: int | None = None, accuracy: int = 2048,
+                    levels: int | None = None) -> DataFrame:
     """Exact discrete quantiles per group: columns ``by..., n, names...``.
 
     With no ``by`` the result is always one row (quantiles NULL when n = 0);
     with ``by`` there is one row per group that has at least one value.
 
     ``buckets`` (a power of two) defaults to 256 for whole-table quantiles and
-    64 per group. The edges reach the rows through a broadcast one-row join
-    (whole table) or a join on the group keys; inside whole-stage codegen the
-    edge array is read in place, not copied per row.
+    64 per group. ``levels`` is how often a bucket is split again before its
+    distinct values are ranked: 1 for integer columns, whose distinct values
+    inside a bucket are bounded by its value range, and 2 for floating-point
+    columns, where nearly every value is distinct (each further level splits
+    the target bucket into 64, so the final ranking sees about
+    n / (buckets * 64) values).
     """
     buckets = buckets or (64 if by else 256)
     if buckets < 2 or buckets & (buckets - 1):
@@ -94,46 +135,45 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
     by = list(by)
     vals = clean_values(df, value, by)
     vtype = vals.schema["_v"].dataType
+    if levels is None:
+        levels = 2 if isinstance(vtype, (T.DoubleType, T.FloatType, T.DecimalType)) else 1
 
-    # Bucket edges at ranks i / buckets; the literal array is passed as SQL text
-    # so that building the plan costs one call, not one per edge.
-    edge_probs = ", ".join(repr(i / buckets) for i in range(1, buckets))
-    sketch = vals.groupBy(*by).agg(
-        F.count("_v").alias("_n"),
-        F.expr(f"percentile_approx(_v, array({edge_probs}), {int(accuracy)})").alias("_edges"))
-
-    with_bucket = join_on_keys(vals, sketch.select(*by, "_edges"), by)
-    edges = F.col("_edges")
-    for name, expr in _bucket_steps(edges, F.col("_v"), buckets):
-        with_bucket = with_bucket.withColumn(name, expr)
-    last = f"_bs{int(math.log2(buckets)) - 1}"
-
-    # One pass over the rows: counts per (bucket, distinct value).
-    per_value = (with_bucket.groupBy(*by, F.col(last).alias("_b"), "_v")
-                            .agg(F.count(F.lit(1)).alias("_c")))
-
-    # Running counts over the (at most `buckets`) buckets of each group.
-    per_bucket = per_value.groupBy(*by, "_b").agg(F.sum("_c").alias("_c"))
-    running = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy(*by)
-    per_bucket = (per_bucket.withColumn("_through", F.sum("_c").over(running))
-                            .withColumn("_n", F.sum("_c").over(whole)))
+    sketch = _sketch_edges(vals, by, buckets, accuracy)
     wanted = F.array(*[F.struct(F.lit(i).alias("_p"), F.lit(float(p)).alias("_prob"))
                        for i, p in enumerate(probs)])
-    targets = (per_bucket.withColumn("_want", F.explode(wanted))
-                         .withColumn("_rank", F.greatest(F.ceil(F.col("_want._prob") * F.col("_n")), F.lit(1)))
-                         .where((F.col("_through") - F.col("_c") < F.col("_rank"))
-                                & (F.col("_rank") <= F.col("_through")))
-                         .select(*by, "_b", F.col("_want._p").alias("_p"),
-                                 (F.col("_rank") - (F.col("_through") - F.col("_c"))).alias("_offset")))
-
-    # Inside each target bucket: running counts over its distinct values.
-    # `targets` holds at most one row per group and probability.
-    inside = join_on_keys(per_value, targets, by + ["_b"])
-    w = Window.partitionBy(*by, "_p").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    ranks = (sketch.select(*by, "_n", F.explode(wanted).alias("_w"))
+                   .select(*by, F.col("_w._p").alias("_p"),
+                           F.greatest(F.ceil(F.col("_w._prob") * F.col("_n")), F.lit(1)).alias("_rank")))
+
+    # Level 1: one pass over the rows gives counts per (bucket, distinct value);
+    # everything after works on distinct values weighted by their counts.
+    per_value = (_with_bucket(vals, sketch, by, buckets)
+                 .groupBy(*by, "_b", "_v").agg(F.count(F.lit(1)).alias("_c")))
+    counts = per_value.groupBy(*by, "_b").agg(F.sum("_c").alias("_c"))
+    targets = _target_buckets(counts, by, ranks, ["_p"])
+    # Distinct values of the target buckets, once per wanted rank landing there.
+    current = join_on_keys(per_value, targets.drop("_rank"), by + ["_b"]).select(*by, "_p", "_v", "_c")
+    keys = by + ["_p"]
+    ranks = targets.select(*keys, "_rank")
+
+    # Further levels: split the target bucket again (edges over its distinct values).
+    sub_buckets = min(buckets, 64)
+    for _ in range(levels - 1):
+        sub_sketch = _sketch_edges(current, keys, sub_buckets, accuracy)
+        sub = join_on_keys(current, sub_sketch.select(*keys, "_edges"), keys)
+        steps = [e.alias(n) for n, e in _bucket_steps(F.col("_edges"), F.col("_v"), sub_buckets)]
+        last = f"_bs{int(math.log2(sub_buckets)) - 1}"
+        sub = sub.select(*keys, "_v", "_c", *steps).select(*keys, "_v", "_c", F.col(last).alias("_b"))
+        sub_targets = _target_buckets(sub.groupBy(*keys, "_b").agg(F.sum("_c").alias("_c")), keys, ranks, [])
+        current = join_on_keys(sub, sub_targets.drop("_rank"), keys + ["_b"]).select(*keys, "_v", "_c")
+        ranks = sub_targets.select(*keys, "_rank")
+
+    # Final: running counts over the distinct values that remain.
+    inside = join_on_keys(current, ranks, keys)
+    w = Window.partitionBy(*keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
     picked = (inside.withColumn("_through", F.sum("_c").over(w))
-                    .where((F.col("_through") - F.col("_c") < F.col("_offset"))
-                           & (F.col("_offset") <= F.col("_through"))))
+                    .where((F.col("_through") - F.col("_c") < F.col("_rank"))
+                           & (F.col("_rank") <= F.col("_through"))))
     wide = picked.groupBy(*by).agg(*[F.max(F.when(F.col("_p") == i, F.col("_v"))).cast(vtype).alias(n)
                                      for i, n in enumerate(names)])
     base = sketch.select(*by, F.col("_n").alias("n"))

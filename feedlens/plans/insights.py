@@ -151,53 +151,53 @@ def z_score_outliers_by_city(users: DataFrame, posts: DataFrame, threshold: floa
         "userId", "city", "total_likes", "mean", "stddev", "total_likes_z_score", "abs_z_score")
 
 
-def _fence_flag(df: DataFrame, value: str, stats_df: DataFrame, prefix: str) -> tuple[DataFrame, object]:
-    fences = iqr_fences(stats_df, value).select(
-        F.col("upper_bound").alias(f"{prefix}_hi"), F.col("lower_bound").alias(f"{prefix}_lo"))
-    out = df.crossJoin(F.broadcast(fences))
-    flag = (F.col(value) <= F.col(f"{prefix}_lo")) | (F.col(value) >= F.col(f"{prefix}_hi"))
-    return out, flag
-
-
-def _z_flag(df: DataFrame, value: str, stats_df: DataFrame, prefix: str, threshold: float):
-    stats = mean_stddev(stats_df, value).select(
-        F.col("mean").alias(f"{prefix}_mean"), F.col("stddev").alias(f"{prefix}_sd"))
-    out = df.crossJoin(F.broadcast(stats))
-    z = F.try_divide(F.col(value) - F.col(f"{prefix}_mean"), F.col(f"{prefix}_sd"))
-    return out, F.abs(z) >= F.lit(threshold)
-
-
 def anomaly_flags_per_post(users: DataFrame, posts: DataFrame, factor: float = 1.5,
                            threshold: float = 3.0) -> DataFrame:
     """One row per post failing any consistency check or per-post outlier test.
 
-    All eight tests run as columns of one pass over the posts; each whole-table
-    statistic is a one-row aggregate broadcast to every post.
+    The three measures (likes of known posts, likes per view, likes per
+    reaction) are stacked as ``(measure, value)`` rows so that one grouped
+    quantile plan and one grouped mean/deviation aggregate serve all of them;
+    the resulting single row of statistics is broadcast to every post.
     """
+    measures = ["likes", "per_view", "per_reaction"]
     known_ids = users.select("userId", F.lit(True).alias("_known"))
     base = (posts.join(known_ids, "userId", "left")
                  .withColumn("_known", F.coalesce("_known", F.lit(False)))
-                 .withColumn("_lpv", safe_ratio("likes", "views"))
-                 .withColumn("_lpr", safe_ratio("likes", total_reactions())))
-    clean = base
-    known = clean.where("_known")
-    base, likes_iqr = _fence_flag(base, "likes", known, "_li")
-    base, likes_z = _z_flag(base, "likes", known, "_lz", threshold)
-    base, view_iqr = _fence_flag(base, "_lpv", clean, "_vi")
-    base, view_z = _z_flag(base, "_lpv", clean, "_vz", threshold)
-    base, reaction_iqr = _fence_flag(base, "_lpr", clean, "_ri")
-    base, reaction_z = _z_flag(base, "_lpr", clean, "_rz", threshold)
+                 .withColumn("per_view", safe_ratio("likes", "views"))
+                 .withColumn("per_reaction", safe_ratio("likes", total_reactions())))
+    values = {"likes": F.when(F.col("_known"), F.col("likes").cast("double")),
+              "per_view": F.col("per_view"), "per_reaction": F.col("per_reaction")}
+    stacked = (base.select(F.explode(F.array(*[F.struct(F.lit(m).alias("measure"), v.alias("value"))
+                                               for m, v in values.items()])).alias("_s"))
+                   .select("_s.measure", "_s.value"))
+    fences = iqr_fences(stacked, "value", factor, by=["measure"])
+    spread = mean_stddev(stacked, "value", by=["measure"])
+    per_measure = fences.join(spread, "measure", "full")
+    stats = per_measure.groupBy().pivot("measure", measures).agg(
+        F.first("upper_bound").alias("hi"), F.first("lower_bound").alias("lo"),
+        F.first("mean").alias("mean"), F.first("stddev").alias("sd"))
+    flagged = base.crossJoin(F.broadcast(stats))
+
+    def outside(m: str):
+        v = values[m]
+        return (v <= F.col(f"{m}_lo")) | (v >= F.col(f"{m}_hi"))
+
+    def far(m: str):
+        z = F.try_divide(values[m] - F.col(f"{m}_mean"), F.col(f"{m}_sd"))
+        return F.abs(z) >= F.lit(threshold)
+
     flags = {
         "likes_over_views": F.col("_known") & exceeds("likes", "views"),
         "reactions_over_views": exceeds(total_reactions(), "views"),
-        "likes_iqr": F.col("_known") & likes_iqr,
-        "likes_z": F.col("_known") & likes_z,
-        "view_ratio_iqr": view_iqr,
-        "view_ratio_z": view_z,
-        "reaction_ratio_iqr": reaction_iqr,
-        "reaction_ratio_z": reaction_z,
+        "likes_iqr": outside("likes"),
+        "likes_z": far("likes"),
+        "view_ratio_iqr": outside("per_view"),
+        "view_ratio_z": far("per_view"),
+        "reaction_ratio_iqr": outside("per_reaction"),
+        "reaction_ratio_z": far("per_reaction"),
     }
-    out = base.select("postId", *[F.coalesce(c, F.lit(False)).alias(n) for n, c in flags.items()])
+    out = flagged.select("postId", *[F.coalesce(c, F.lit(False)).alias(n) for n, c in flags.items()])
     any_flag = F.lit(False)
     for n in flags:
         any_flag = any_flag | F.col(n)
