@@ -133,17 +133,33 @@ def page_manifest(api_pages: DataFrame, page_size: int = P.PAGE_SIZE) -> DataFra
             .withColumn("missing_pages", F.col("expected_pages") - F.col("landed_pages")))
 
 
+def page_grid(totals: DataFrame, total: str, page_size: int, chunk_pages: int = 1024) -> DataFrame:
+    """Every page offset ``0, page_size, ...`` below ``total`` per (source, resource).
+
+    Built in two steps so no task generates a whole resource: each row first
+    expands into chunks of ``chunk_pages`` pages, the chunks are spread over
+    the cluster, and each chunk then expands into its offsets.
+    """
+    span = page_size * chunk_pages
+    chunks = (totals.where(F.col(total) > 0)
+              .select("source", "resource", F.col(total).alias("_t"),
+                      F.explode(F.sequence(F.lit(0).cast("bigint"), F.ceil(F.col(total) / span) - 1,
+                                           F.lit(1).cast("bigint"))).alias("_chunk")))
+    start = F.col("_chunk") * span
+    stop = F.least(F.col("_t") - 1, start + span - 1)
+    return (chunks.repartition("source", "resource", "_chunk")
+            .select("source", "resource",
+                    F.explode(F.sequence(start, stop, F.lit(page_size).cast("bigint"))).alias("_skip"))
+            .select("source", "resource", F.col("_skip").cast("int").alias("skip")))
+
+
 def restart_missing_pages(api_pages: DataFrame, page_size: int = P.PAGE_SIZE) -> DataFrame:
     """The exact pages a resumed fetch must request: on the page grid below the
     advertised total and without a parseable status-200 body."""
     bodies = _totals(api_pages)
     newest = F.struct(F.col("fetched_at"), F.col("request_id"))
     totals = bodies.groupBy("source", "resource").agg(F.max_by("total", newest).alias("_total"))
-    grid = (totals.where(F.col("_total") > 0)
-            .select("source", "resource",
-                    F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_total") - 1,
-                                         F.lit(page_size).cast("bigint"))).alias("_skip"))
-            .select("source", "resource", F.col("_skip").cast("int").alias("skip")))
+    grid = page_grid(totals.where(F.col("_total") > 0), "_total", page_size)
     done = bodies.select("source", "resource", "skip").distinct()
     missing = grid.join(done, ["source", "resource", "skip"], "left_anti")
     tries = (P.landed(api_pages, F.col("resource").isin(*P.PAGED_RESOURCES))

@@ -351,3 +351,43 @@ def lookup_children(keys: DataFrame, key: str, schema: T.StructType = POSTS_SCHE
     if partitions:
         ids = ids.repartition(partitions, "lookup_user")
     return ids.mapInArrow(fetch_batches, out_schema)
+
+
+# --- fetching listed pages (resuming a stopped run) -----------------------------------------
+
+def fetch_pages(pages: DataFrame, resource: str, schema: T.StructType | None = None,
+                **options: str) -> DataFrame:
+    """Fetch exactly the pages listed in ``pages`` (columns ``skip`` and
+    optionally ``source``), on executors: ``skip, record_index`` plus the
+    record schema. Used to resume a run from ``restart_missing_pages``."""
+    import pyarrow as pa
+
+    ship_package(pages.sparkSession)
+    schema = schema or DEFAULT_SCHEMAS[resource]
+    opts = {k: str(v) for k, v in options.items()}
+    page_size = int(opts.get("page_size", PAGE_SIZE))
+    array = ARRAY_OF[resource]
+    out_schema = T.StructType([T.StructField("skip", T.IntegerType()),
+                               T.StructField("record_index", T.IntegerType())] + list(schema.fields))
+
+    def fetch_batches(batches):
+        from pyspark.sql.pandas.types import to_arrow_schema
+        transport = transport_from(opts)
+        arrow_schema = to_arrow_schema(out_schema)
+        headers = {"Accept": "application/json"}
+        if opts.get("token"):
+            headers["Authorization"] = f"Bearer {opts['token']}"
+        names = out_schema.fieldNames()
+        for batch in batches:
+            out = []
+            for skip in batch.column(0).to_pylist():
+                path = page_path(resource, skip, page_size, schema.fieldNames())
+                body = fetch(transport, path, headers, int(opts.get("max_attempts", 5)),
+                             float(opts.get("backoff_base", 1.0)), float(opts.get("backoff_max", 10.0)))
+                _, rows = decode_records(body, array, schema)
+                out.extend((skip, i) + r for i, r in enumerate(rows))
+            if out:
+                yield pa.RecordBatch.from_pylist([dict(zip(names, r)) for r in out], schema=arrow_schema)
+
+    wanted = pages.select(pages["skip"].cast("int").alias("skip")).distinct()
+    return wanted.mapInArrow(fetch_batches, out_schema)

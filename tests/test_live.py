@@ -128,3 +128,46 @@ def test_decode_records_types():
     assert total == 2 and rows == [(None, None), (8, "Zoë")]
     with pytest.raises(ValueError):
         live.decode_records('{"users":[', "users", schema)
+
+
+def _write_recorded(path, rows):
+    from pyspark.sql.pandas.types import to_arrow_schema
+    schema = to_arrow_schema(API_PAGES_SCHEMA)
+    cols = list(zip(*rows))
+    pq.write_table(pa.Table.from_arrays([pa.array(c, type=f.type) for c, f in zip(cols, schema)],
+                                        schema=schema), str(path))
+
+
+def test_resume_fetches_only_missing_pages(spark, tmp_path):
+    from feedlens.plans import landing
+
+    def row(rid, skip, status, body, attempt=1):
+        t = T0 + dt.timedelta(seconds=rid)
+        return (rid, "api.test", "posts", f"/posts?limit=30&skip={skip}&select={FIELDS}", skip, 30, attempt,
+                status, t, t, body)
+
+    pages = {s: _page([_post(i, 1) for i in range(s, min(s + 30, 70))], 70, s) for s in (0, 30, 60)}
+    first_run = [row(1, 0, 200, pages[0])] + [row(1 + a, 30, 503, None, a) for a in range(1, 6)]
+    second_run = [row(20, 30, 429, None), row(21, 30, 200, pages[30], 2), row(22, 60, 200, pages[60]),
+                  row(23, 0, 500, None)]
+    first, second = tmp_path / "first.parquet", tmp_path / "second.parquet"
+    _write_recorded(first, first_run)
+    _write_recorded(second, second_run)
+
+    landed = spark.read.parquet(str(first))
+    missing = landing.restart_missing_pages(landed)
+    assert sorted(r.skip for r in missing.collect()) == [30, 60]
+    refetched = live.fetch_pages(missing, "posts", recorded=str(second), backoff_base="0")
+    scanned = landing.paged_scan(landed).select("skip", "record_index", "id", "userId", "views", "reactions")
+    combined = scanned.unionByName(refetched)
+    assert sorted(r.id for r in combined.collect()) == list(range(70))
+
+
+def test_page_grid_across_chunks(spark):
+    from feedlens.plans.landing import page_grid
+    totals = spark.createDataFrame([("a", "posts", 0), ("a", "users", 1), ("b", "posts", 61), ("c", "posts", 150)],
+                                   "source string, resource string, total bigint")
+    got = sorted((r.source, r.resource, r.skip) for r in page_grid(totals, "total", 30, chunk_pages=2).collect())
+    want = sorted([("a", "users", 0)] + [("b", "posts", s) for s in (0, 30, 60)]
+                  + [("c", "posts", s) for s in range(0, 150, 30)])
+    assert got == want
