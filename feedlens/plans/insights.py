@@ -7,7 +7,7 @@ NULL key is its own group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions.ratios import exceeds, safe_ratio, total_reactions
@@ -243,3 +243,41 @@ def city_name_variants(users: DataFrame) -> DataFrame:
     per_name = users.groupBy("city").agg(F.count(F.lit(1)).alias("users"))
     return (per_name.withColumn("city_key", name_key("city"))
             .select("city_key", "city", "users"))
+
+
+def daily_engagement_by_city(users: DataFrame, posts_table: DataFrame) -> DataFrame:
+    """Per city and fetch day, the posts and likes of the city's users as of the
+    end of that day (the newest version of every post fetched by then).
+
+    Each stored version adds its post to its author's city on its fetch day
+    and, when it replaces an older version, removes the older one from that
+    version's city. Summing these changes per (city, day) and running them
+    over the days gives every day's totals without materializing a snapshot
+    per day. Rows exist for (city, day) pairs where something changed; days
+    are dates in the session time zone. ``users`` are the current flat users.
+    """
+    versions = posts_table.select("id", "userId", F.col("reactions.likes").alias("likes"), "fetched_at").distinct()
+    w = Window.partitionBy("id").orderBy("fetched_at")
+    versions = (versions.withColumn("_prev_user", F.lag("userId").over(w))
+                        .withColumn("_prev_likes", F.lag("likes").over(w))
+                        .withColumn("_first", F.row_number().over(w) == 1)
+                        .withColumn("day", F.to_date("fetched_at")))
+    added = versions.select("day", "userId", F.lit(1).alias("d_posts"),
+                            F.coalesce(F.col("likes").cast("bigint"), F.lit(0)).alias("d_likes"),
+                            F.col("likes").isNotNull().cast("int").alias("d_counted"))
+    removed = versions.where(~F.col("_first")).select(
+        "day", F.col("_prev_user").alias("userId"), F.lit(-1).alias("d_posts"),
+        (-F.coalesce(F.col("_prev_likes").cast("bigint"), F.lit(0))).alias("d_likes"),
+        (-F.col("_prev_likes").isNotNull().cast("int")).alias("d_counted"))
+    changes = (added.unionByName(removed)
+               .groupBy("userId", "day").agg(F.sum("d_posts").alias("d_posts"), F.sum("d_likes").alias("d_likes"),
+                                            F.sum("d_counted").alias("d_counted")))
+    per_city = (changes.join(users.select("userId", "city"), "userId")
+                .groupBy("city", "day").agg(F.sum("d_posts").alias("d_posts"), F.sum("d_likes").alias("d_likes"),
+                                           F.sum("d_counted").alias("d_counted")))
+    running = Window.partitionBy("city").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    out = (per_city.withColumn("total_posts", F.sum("d_posts").over(running))
+                   .withColumn("_counted", F.sum("d_counted").over(running))
+                   .withColumn("_likes", F.sum("d_likes").over(running)))
+    return out.select("city", "day", F.col("total_posts").cast("bigint").alias("total_posts"),
+                      F.when(F.col("_counted") > 0, F.col("_likes")).cast("bigint").alias("total_likes"))

@@ -419,3 +419,7 @@ def city_name_variants(spark: SparkSession, folder: str) -> DataFrame:
 
 def retry_backoff_audit(spark: SparkSession, folder: str) -> DataFrame:
     return landing.retry_backoff_audit(_pages(spark, folder))
+
+
+def daily_engagement_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.daily_engagement_by_city(current_users(spark, folder), read_posts(spark, folder))

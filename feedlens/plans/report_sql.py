@@ -352,3 +352,23 @@ SELECT city, count(*)::BIGINT AS total_users, sum(total_posts)::BIGINT AS total_
 CITY_NAME_VARIANTS = CURRENT + """
 SELECT nullif(lower(trim(nfc_normalize(city))), '') AS city_key, city, count(*)::BIGINT AS users
 FROM users GROUP BY city"""
+
+DAILY_ENGAGEMENT_BY_CITY = CURRENT + """, v AS (
+  SELECT DISTINCT id, userId, reactions.likes AS likes, fetched_at, CAST(fetched_at AS DATE) AS day FROM posts
+), versions AS (
+  SELECT *, lag(userId) OVER (PARTITION BY id ORDER BY fetched_at) AS prev_user FROM v
+), pairs AS (
+  SELECT DISTINCT u.city, e.day FROM (
+    SELECT userId AS uid, day FROM versions UNION ALL
+    SELECT prev_user, day FROM versions WHERE prev_user IS NOT NULL) e
+  JOIN users u ON u.userId = e.uid
+), days AS (SELECT DISTINCT day FROM pairs),
+snap AS (
+  SELECT d.day, v.id, v.userId, v.likes FROM days d JOIN v ON v.day <= d.day
+  QUALIFY row_number() OVER (PARTITION BY d.day, v.id ORDER BY v.fetched_at DESC) = 1
+), agg AS (
+  SELECT s.day, u.city, count(*) AS posts, sum(s.likes) AS likes
+  FROM snap s JOIN users u ON u.userId = s.userId GROUP BY s.day, u.city
+)
+SELECT p.city, p.day, coalesce(a.posts, 0)::BIGINT AS total_posts, a.likes::BIGINT AS total_likes
+FROM pairs p LEFT JOIN agg a ON a.day = p.day AND a.city IS NOT DISTINCT FROM p.city"""

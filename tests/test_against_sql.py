@@ -77,6 +77,7 @@ CASES = {
     "csv_sink_roundtrip": report_sql.CSV_SINK_ROUNDTRIP,
     "city_name_variants": report_sql.CITY_NAME_VARIANTS,
     "retry_backoff_audit": landing_sql.RETRY_BACKOFF_AUDIT,
+    "daily_engagement_by_city": report_sql.DAILY_ENGAGEMENT_BY_CITY,
 }
 
 
