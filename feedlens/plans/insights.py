@@ -254,14 +254,16 @@ def daily_engagement_by_city(users: DataFrame, posts_table: DataFrame) -> DataFr
     version's city. Summing these changes per (city, day) and running them
     over the days gives every day's totals without materializing a snapshot
     per day. Rows exist for (city, day) pairs where something changed; days
-    are dates in the session time zone. ``users`` are the current flat users.
+    are UTC dates, whatever the session time zone. ``users`` are the current
+    flat users.
     """
     versions = posts_table.select("id", "userId", F.col("reactions.likes").alias("likes"), "fetched_at").distinct()
     w = Window.partitionBy("id").orderBy("fetched_at")
     versions = (versions.withColumn("_prev_user", F.lag("userId").over(w))
                         .withColumn("_prev_likes", F.lag("likes").over(w))
                         .withColumn("_first", F.row_number().over(w) == 1)
-                        .withColumn("day", F.to_date("fetched_at")))
+                        .withColumn("day", F.date_from_unix_date(
+                            F.floor(F.unix_micros("fetched_at") / 86_400_000_000).cast("int"))))
     added = versions.select("day", "userId", F.lit(1).alias("d_posts"),
                             F.coalesce(F.col("likes").cast("bigint"), F.lit(0)).alias("d_likes"),
                             F.col("likes").isNotNull().cast("int").alias("d_counted"))

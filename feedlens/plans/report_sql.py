@@ -354,7 +354,8 @@ SELECT nullif(lower(trim(nfc_normalize(city))), '') AS city_key, city, count(*):
 FROM users GROUP BY city"""
 
 DAILY_ENGAGEMENT_BY_CITY = CURRENT + """, v AS (
-  SELECT DISTINCT id, userId, reactions.likes AS likes, fetched_at, CAST(fetched_at AS DATE) AS day FROM posts
+  SELECT DISTINCT id, userId, reactions.likes AS likes, fetched_at,
+         CAST(fetched_at AT TIME ZONE 'UTC' AS DATE) AS day FROM posts
 ), versions AS (
   SELECT *, lag(userId) OVER (PARTITION BY id ORDER BY fetched_at) AS prev_user FROM v
 ), pairs AS (
