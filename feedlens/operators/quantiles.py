@@ -111,6 +111,19 @@ def _target_buckets(counts: DataFrame, keys: list[str], ranks: DataFrame, extra:
             .select(*keys, *extra, "_b", (F.col("_rank") - (F.col("_through") - F.col("_c"))).alias("_rank")))
 
 
+# Above this estimated input size, floating-point values get a second level.
+SECOND_LEVEL_BYTES = 1 << 30
+
+
+def default_levels(vals: DataFrame, vtype: T.DataType) -> int:
+    """1 for integers; for floating-point values 2 once Catalyst's size
+    estimate of the input (file statistics, no job) exceeds 1 GiB."""
+    if not isinstance(vtype, (T.DoubleType, T.FloatType, T.DecimalType)):
+        return 1
+    estimate = int(vals._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return 2 if estimate > SECOND_LEVEL_BYTES else 1
+
+
 def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
                     names: Sequence[str] | None = None, by: Sequence[str] = (),
                     buckets: int | None = None, accuracy: int = 2048,
@@ -122,10 +135,11 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
 
     ``buckets`` (a power of two) defaults to 256 for whole-table quantiles and
     64 per group. ``levels`` is how often a bucket is split again before its
-    distinct values are ranked: 1 for integer columns, whose distinct values
-    inside a bucket are bounded by its value range, and 2 for floating-point
-    columns, where nearly every value is distinct (each further level splits
-    the target bucket into 64, so the final ranking sees about
+    distinct values are ranked. By default it is 1 for integer columns, whose
+    distinct values inside a bucket are bounded by its value range, and for
+    small inputs; floating-point columns, where nearly every value is
+    distinct, get 2 once the input is estimated above 1 GiB (each further
+    level splits the target bucket into 64, so the final ranking sees about
     n / (buckets * 64) values).
     """
     buckets = buckets or (64 if by else 256)
@@ -136,7 +150,7 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
     vals = clean_values(df, value, by)
     vtype = vals.schema["_v"].dataType
     if levels is None:
-        levels = 2 if isinstance(vtype, (T.DoubleType, T.FloatType, T.DecimalType)) else 1
+        levels = default_levels(vals, vtype)
 
     sketch = _sketch_edges(vals, by, buckets, accuracy)
     wanted = F.array(*[F.struct(F.lit(i).alias("_p"), F.lit(float(p)).alias("_prob"))
