@@ -115,13 +115,20 @@ def _target_buckets(counts: DataFrame, keys: list[str], ranks: DataFrame, extra:
 SECOND_LEVEL_BYTES = 1 << 30
 
 
+def input_size_estimate(df: DataFrame) -> int:
+    """Sum of Catalyst's size estimates of the plan's leaves (the scans after
+    column pruning). Uses file statistics only and starts no job; a leaf
+    without statistics counts as very large."""
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
+
+
 def default_levels(vals: DataFrame, vtype: T.DataType) -> int:
-    """1 for integers; for floating-point values 2 once Catalyst's size
-    estimate of the input (file statistics, no job) exceeds 1 GiB."""
+    """1 for integers; for floating-point values 2 once the estimated input
+    (``input_size_estimate``) exceeds 1 GiB."""
     if not isinstance(vtype, (T.DoubleType, T.FloatType, T.DecimalType)):
         return 1
-    estimate = int(vals._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return 2 if estimate > SECOND_LEVEL_BYTES else 1
+    return 2 if input_size_estimate(vals) > SECOND_LEVEL_BYTES else 1
 
 
 def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
