@@ -15,7 +15,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlens.operators.versions import latest
 from feedlens.plans import landing, reports
+from feedlens.sources.pages import newest_first
 from feedlens.sinks import read_delimited, write_delimited, write_table
 
 # The reports of a reporting run, in run order: name -> report(users, posts).
@@ -65,13 +67,25 @@ def export_reports(spark: SparkSession, users: DataFrame, posts: DataFrame, out_
     return spark.createDataFrame(counts, "report string, rows bigint")
 
 
+def _quarantine_rows(checked: DataFrame) -> DataFrame:
+    return checked.where(F.col("reason").isNotNull()).select("request_id", "resource", "record_index", "reason")
+
+
 def ingest_posts(api_pages: DataFrame, out_dir: str) -> str:
     """Write the flat posts table from landed pages, replacing the old one, and
-    set aside the quarantined responses; returns the table's path."""
+    set aside the quarantined responses; returns the table's path.
+
+    Bodies are parsed and checked once; the checked records are kept for the
+    two writes and released afterwards.
+    """
     table = os.path.join(out_dir, "posts")
-    write_table(landing.posts_ingest(api_pages), table)
-    quarantine = landing.pages_quarantine(api_pages).where(F.col("resource") == "posts")
-    write_table(quarantine, os.path.join(out_dir, "posts_quarantine"))
+    checked = landing.checked_post_records(api_pages, ["posts"]).persist()
+    try:
+        valid = checked.where(F.col("reason").isNull())
+        write_table(latest(valid, ["postId"], newest_first()).select(*landing.POST_OUT), table)
+        write_table(_quarantine_rows(checked), os.path.join(out_dir, "posts_quarantine"))
+    finally:
+        checked.unpersist()
     return table
 
 
@@ -86,11 +100,18 @@ def ingest_users(api_pages: DataFrame, out_dir: str) -> str:
 
 
 def upsert_posts(posts_table: DataFrame, api_pages: DataFrame, out_dir: str) -> str:
-    """Write stored posts merged with landed records; quarantine invalid records."""
+    """Write stored posts merged with landed records; quarantine invalid records.
+
+    Landed bodies are parsed and checked once for both writes.
+    """
     table = os.path.join(out_dir, "posts_merged")
-    write_table(landing.posts_upsert(posts_table, api_pages), table)
-    quarantine = landing.pages_quarantine(api_pages).where(F.col("resource").isin("posts", "users/{id}/posts"))
-    write_table(quarantine, os.path.join(out_dir, "posts_quarantine"))
+    checked = landing.checked_post_records(api_pages).persist()
+    try:
+        valid = checked.where(F.col("reason").isNull())
+        write_table(landing.merge_post_versions(posts_table, valid), table)
+        write_table(_quarantine_rows(checked), os.path.join(out_dir, "posts_quarantine"))
+    finally:
+        checked.unpersist()
     return table
 
 

@@ -96,6 +96,28 @@ def pages_quarantine_rows(rows: DataFrame) -> DataFrame:
             .where(F.col("reason").isNotNull()))
 
 
+def checked_post_records(api_pages: DataFrame, resources=P.POST_RESOURCES) -> DataFrame:
+    """Every record of status-200 post responses, decoded and checked once:
+    ``request_id, resource, fetched_at, record_index, postId, userId, views,
+    likes, dislikes, reason``. ``reason`` is NULL for a valid record,
+    ``invalid_record`` otherwise, and ``unparseable_body`` on the one row of a
+    body that does not parse (its record fields are NULL)."""
+    ok = P.landed(api_pages, (F.col("status") == 200) & F.col("resource").isin(*resources))
+    parsed = P.with_records(ok.select("request_id", "resource", "fetched_at", "body"))
+    rows = parsed.select("request_id", "resource", "fetched_at",
+                         F.posexplode_outer("records").alias("record_index", "rec"),
+                         F.col("records").isNull().alias("_unparseable"))
+    f = P.post_fields()
+    reason = (F.when(F.col("_unparseable"), F.lit("unparseable_body"))
+              .when(F.col("record_index").isNotNull() & ~P.post_is_valid(), F.lit("invalid_record")))
+    # posexplode_outer also yields one empty row for a parsed but empty array; drop it.
+    rows = rows.where(F.col("_unparseable") | F.col("record_index").isNotNull())
+    return rows.select("request_id", "resource", "fetched_at",
+                       F.when(~F.col("_unparseable"), F.col("record_index")).cast("int").alias("record_index"),
+                       f["id"].alias("postId"), f["userId"].alias("userId"), f["views"].alias("views"),
+                       f["likes"].alias("likes"), f["dislikes"].alias("dislikes"), reason.alias("reason"))
+
+
 def pages_quarantine(api_pages: DataFrame) -> DataFrame:
     """Status-200 responses and records that fail decoding or validation, with a reason."""
     return pages_quarantine_rows(P.landed(api_pages, F.col("status") == 200))
@@ -262,12 +284,18 @@ def _upsert_order() -> list[Column]:
 
 def posts_upsert(posts_table: DataFrame, api_pages: DataFrame) -> DataFrame:
     """Stored posts merged with landed records: newest version of every post."""
+    return merge_post_versions(posts_table, valid_post_records(api_pages))
+
+
+def merge_post_versions(posts_table: DataFrame, records: DataFrame) -> DataFrame:
+    """Stored posts merged with valid landed post records (``request_id,
+    fetched_at, record_index, postId, userId, views, likes, dislikes``)."""
     stored = posts_table.select(
         F.col("id").alias("postId"), "userId", "views", F.col("reactions.likes").alias("likes"),
         F.col("reactions.dislikes").alias("dislikes"), "fetched_at",
         F.lit(False).alias("_from_page"), F.lit(None).cast("bigint").alias("request_id"),
         F.lit(None).cast("int").alias("record_index"))
-    new = valid_post_records(api_pages).select(
+    new = records.select(
         *POST_OUT, "fetched_at", F.lit(True).alias("_from_page"), "request_id", "record_index")
     both = stored.unionByName(new)
     return (latest(both, ["postId"], _upsert_order())

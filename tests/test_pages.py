@@ -112,3 +112,12 @@ def test_upsert_is_idempotent(spark, root):
     once = landing.posts_upsert(stored, pages_df)
     twice = landing.posts_upsert(merged_posts_as_stored(once), pages_df)
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
+
+
+def test_checked_records_skip_empty_arrays(spark):
+    rows = [page(1, "posts", '{"posts":[],"total":0,"skip":0,"limit":30}'),
+            page(2, "posts", '{"posts":[{"id":1,"userId":2}],"total":1}'),
+            page(3, "posts", '{"posts":[{"id":1,')]
+    checked = landing.checked_post_records(spark.createDataFrame(rows, API_PAGES_SCHEMA)).collect()
+    got = sorted((r.request_id, r.record_index if r.record_index is not None else -1, r.reason) for r in checked)
+    assert got == [(2, 0, None), (3, -1, "unparseable_body")]
