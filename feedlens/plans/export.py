@@ -93,9 +93,14 @@ def ingest_users(api_pages: DataFrame, out_dir: str) -> str:
     """Write the flat users table from landed pages, replacing the old one, and
     set aside the quarantined responses; returns the table's path."""
     table = os.path.join(out_dir, "users")
-    write_table(landing.users_ingest(api_pages), table)
-    quarantine = landing.pages_quarantine(api_pages).where(F.col("resource") == "users")
-    write_table(quarantine, os.path.join(out_dir, "users_quarantine"))
+    checked = landing.checked_user_records(api_pages).persist()
+    try:
+        valid = checked.where(F.col("reason").isNull())
+        write_table(latest(valid, ["userId"], newest_first())
+                    .select("userId", "firstName", "lastName", "city", "state"), table)
+        write_table(_quarantine_rows(checked), os.path.join(out_dir, "users_quarantine"))
+    finally:
+        checked.unpersist()
     return table
 
 
@@ -118,9 +123,13 @@ def upsert_posts(posts_table: DataFrame, api_pages: DataFrame, out_dir: str) ->
 def upsert_users(profiles_table: DataFrame, api_pages: DataFrame, out_dir: str) -> str:
     """Write stored profiles merged with landed user records; quarantine invalid ones."""
     table = os.path.join(out_dir, "users_merged")
-    write_table(landing.users_upsert(profiles_table, api_pages), table)
-    quarantine = landing.pages_quarantine(api_pages).where(F.col("resource") == "users")
-    write_table(quarantine, os.path.join(out_dir, "users_quarantine"))
+    checked = landing.checked_user_records(api_pages).persist()
+    try:
+        valid = checked.where(F.col("reason").isNull())
+        write_table(landing.merge_user_versions(profiles_table, valid), table)
+        write_table(_quarantine_rows(checked), os.path.join(out_dir, "users_quarantine"))
+    finally:
+        checked.unpersist()
     return table
 
 

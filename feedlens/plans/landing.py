@@ -118,6 +118,28 @@ def checked_post_records(api_pages: DataFrame, resources=P.POST_RESOURCES) -> Da
                        f["likes"].alias("likes"), f["dislikes"].alias("dislikes"), reason.alias("reason"))
 
 
+def checked_user_records(api_pages: DataFrame) -> DataFrame:
+    """Every record of status-200 ``users`` responses, decoded and checked once:
+    ``request_id, resource, fetched_at, record_index, userId, firstName,
+    lastName, gender, city, state, reason`` (``reason`` as in
+    ``checked_post_records``)."""
+    ok = P.landed(api_pages, (F.col("status") == 200) & (F.col("resource") == "users"))
+    parsed = P.with_records(ok.select("request_id", "resource", "fetched_at", "body"))
+    rows = (parsed.select("request_id", "resource", "fetched_at",
+                          F.posexplode_outer("records").alias("record_index", "rec"),
+                          F.col("records").isNull().alias("_unparseable"))
+            .where(F.col("_unparseable") | F.col("record_index").isNotNull()))
+    f = P.user_fields()
+    reason = (F.when(F.col("_unparseable"), F.lit("unparseable_body"))
+              .when(~P.user_is_valid(), F.lit("invalid_record")))
+    return rows.select("request_id", "resource", "fetched_at",
+                       F.when(~F.col("_unparseable"), F.col("record_index")).cast("int").alias("record_index"),
+                       f["id"].alias("userId"), f["firstName"].alias("firstName"), f["lastName"].alias("lastName"),
+                       J.as_string(J.field(F.col("rec"), "gender")).alias("gender"),
+                       f["address"]["city"].alias("city"), f["address"]["state"].alias("state"),
+                       reason.alias("reason"))
+
+
 def pages_quarantine(api_pages: DataFrame) -> DataFrame:
     """Status-200 responses and records that fail decoding or validation, with a reason."""
     return pages_quarantine_rows(P.landed(api_pages, F.col("status") == 200))
@@ -305,17 +327,20 @@ def merge_post_versions(posts_table: DataFrame, records: DataFrame) -> DataFrame
 
 def users_upsert(profiles_table: DataFrame, api_pages: DataFrame) -> DataFrame:
     """Stored profiles merged with landed user records: newest version of every user."""
+    new = checked_user_records(api_pages).where(F.col("reason").isNull())
+    return merge_user_versions(profiles_table, new)
+
+
+def merge_user_versions(profiles_table: DataFrame, records: DataFrame) -> DataFrame:
+    """Stored profiles merged with valid landed user records (``request_id,
+    fetched_at, record_index, userId, firstName, lastName, gender, city, state``)."""
     stored = profiles_table.select(
         F.col("id").alias("userId"), "firstName", "lastName", "gender",
         F.col("address.city").alias("city"), F.col("address.state").alias("state"), "fetched_at",
         F.lit(False).alias("_from_page"), F.lit(None).cast("bigint").alias("request_id"),
         F.lit(None).cast("int").alias("record_index"))
-    new = (valid_user_records(api_pages, ["users"])
-           .withColumn("gender", J.as_string(J.field(F.col("rec"), "gender")))
-           .withColumn("address", P.address_struct())
-           .select("userId", "firstName", "lastName", "gender",
-                   F.col("address.city").alias("city"), F.col("address.state").alias("state"),
-                   "fetched_at", F.lit(True).alias("_from_page"), "request_id", "record_index"))
+    new = records.select("userId", "firstName", "lastName", "gender", "city", "state",
+                         "fetched_at", F.lit(True).alias("_from_page"), "request_id", "record_index")
     both = stored.unionByName(new)
     return (latest(both, ["userId"], _upsert_order())
             .select("userId", "firstName", "lastName", "gender", "city", "state", "fetched_at",
