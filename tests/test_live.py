@@ -171,3 +171,21 @@ def test_page_grid_across_chunks(spark):
     want = sorted([("a", "users", 0)] + [("b", "posts", s) for s in (0, 30, 60)]
                   + [("c", "posts", s) for s in range(0, 150, 30)])
     assert got == want
+
+
+def test_equality_filter_is_pushed_to_the_api(spark, tmp_path):
+    def row(rid, skip, body):
+        t = T0 + dt.timedelta(seconds=rid)
+        path = f"/users/filter?key=gender&value=female&limit=30&skip={skip}&select=id"
+        return (rid, "api.test", "users/filter", path, skip, 30, 1, 200, t, t, body)
+
+    first = json.dumps({"users": [{"id": i} for i in range(30)], "total": 32, "skip": 0, "limit": 30})
+    second = json.dumps({"users": [{"id": 30}, {"id": 31}], "total": 32, "skip": 30, "limit": 30})
+    path = tmp_path / "api_pages.parquet"
+    _write_recorded(path, [row(1, 0, first), row(2, 30, second)])
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("gender", T.StringType())])
+    df = live.read_pages(spark, "users", schema, recorded=str(path), backoff_base="0",
+                         token="made-up-token").where(F.col("gender") == "female")
+    rows = df.collect()
+    assert sorted(r.id for r in rows) == list(range(32))
+    assert {r.gender for r in rows} == {"female"}
