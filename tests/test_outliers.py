@@ -112,3 +112,31 @@ def test_second_level_for_large_float_inputs(spark, monkeypatch):
     assert quantiles.default_levels(quantiles.clean_values(ints, "x"), ints.schema["x"].dataType) == 1
     row = exact_quantiles(df, "x", [0.25, 0.75], ["q1", "q3"], buckets=4).collect()[0]
     assert (row.q1, row.q3) == (24.0, 74.0)
+
+
+@pytest.mark.parametrize("name, key, value", [
+    ("likes_per_user_iqr_approx", "userId", "total_likes"),
+    ("likes_per_reaction_iqr_approx", "postId", "likes_per_reaction"),
+])
+def test_approx_iqr_reports_against_brute_force(spark, name, key, value):
+    from conftest import folder
+    from feedlens.plans import jobs
+    where = folder("sf0.01")
+    rows = getattr(jobs, name)(spark, where).collect()
+    assert rows and len({(r.upper_bound, r.lower_bound) for r in rows}) == 1
+    upper, lower = rows[0].upper_bound, rows[0].lower_bound
+    if name.startswith("likes_per_user"):
+        base = jobs.reports._per_user_likes(jobs.current_users(spark, where), jobs.current_posts(spark, where))
+    else:
+        base = jobs.reports._likes_per_reaction(jobs.current_posts(spark, where))
+    values = [(r[key], r[value]) for r in base.collect() if r[value] is not None]
+    vals = sorted(v for _, v in values)
+    n = len(vals)
+    iqr = (upper - lower) / 4
+    for p, q in ((0.25, lower + 1.5 * iqr), (0.75, upper - 1.5 * iqr)):
+        below = sum(v < q - 1e-9 for v in vals)
+        through = sum(v <= q + 1e-9 for v in vals)
+        target = math.ceil(p * n)
+        assert below + 1 - 0.01 * n <= target <= through + 0.01 * n
+    expected = {k for k, v in values if v <= lower or v >= upper}
+    assert {r[key] for r in rows} == expected
