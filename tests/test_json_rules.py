@@ -66,3 +66,37 @@ def test_post_record_rules(spark, batch):
     assert sorted(got) == list(range(len(recs)))
     for i, rec in enumerate(recs):
         assert got[i] == _expected(rec), rec
+
+
+texts = st.one_of(st.text(max_size=6), st.sampled_from([" José", "ODD ", "Zoë", "a|b", ""]), st.integers(0, 9),
+                  st.none(), st.booleans(), st.just(MISSING))
+users = st.fixed_dictionaries({
+    "id": values, "firstName": texts, "lastName": texts, "gender": texts,
+    "address": st.one_of(st.just(MISSING), st.none(), st.sampled_from(["Rome", 5]),
+                         st.fixed_dictionaries({"city": texts, "state": texts})),
+    "age": st.just(MISSING) | st.integers(0, 99)})
+
+
+def _expected_user(rec: dict):
+    def text(v):
+        return v if isinstance(v, str) else None
+    addr = rec.get("address")
+    city = text(addr.get("city")) if isinstance(addr, dict) else None
+    state = text(addr.get("state")) if isinstance(addr, dict) else None
+    uid = rec.get("id") if _is_int(rec.get("id")) else None
+    return (uid is not None, (uid, text(rec.get("firstName")), text(rec.get("lastName")),
+                              text(rec.get("gender")), city, state))
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(batch=st.lists(users, min_size=1, max_size=25))
+def test_user_record_rules(spark, batch):
+    recs = [_clean(r) for r in batch]
+    t = dt.datetime(2026, 3, 3)
+    body = json.dumps({"users": recs, "total": len(recs), "skip": 0, "limit": 30}, ensure_ascii=bool(len(recs) % 2))
+    row = (1, "s", "users", "/users?limit=30&skip=0", 0, 30, 1, 200, t, t, body)
+    checked = landing.checked_user_records(spark.createDataFrame([row], API_PAGES_SCHEMA)).collect()
+    got = {r.record_index: ((r.reason is None), (r.userId, r.firstName, r.lastName, r.gender, r.city, r.state))
+           for r in checked}
+    for i, rec in enumerate(recs):
+        assert got[i] == _expected_user(rec), rec
