@@ -2,8 +2,10 @@
 
 ``PagedApiSource`` is a Python data source (``spark.read.format("feedlens.paged")``).
 On the driver it makes one size request, reads ``total`` and plans the page
-offsets; each input partition is a range of pages, so pages are fetched in
-parallel by executor tasks and records never pass through the driver. The
+offsets; each input partition is a range of pages (``pages_per_partition``,
+8 by default, raised so there are at most ``max_partitions``), so pages are
+fetched in parallel by executor tasks and records never pass through the
+driver. The
 requested fields are the top-level names of the schema given to ``.schema``;
 an equality filter on a column (``.where(col(k) == v)``) is pushed to the
 API's filter endpoint.
@@ -195,9 +197,14 @@ def decode_records(body: str | None, array: str, schema: T.StructType,
 # --- the data source ----------------------------------------------------------------------
 
 class PageRange(InputPartition):
-    def __init__(self, skips: list[int]):
-        super().__init__(skips)
-        self.skips = skips
+    """Pages ``start, start + step, ...`` below ``stop``."""
+
+    def __init__(self, start: int, stop: int, step: int):
+        super().__init__((start, stop, step))
+        self.start, self.stop, self.step = start, stop, step
+
+    def skips(self) -> range:
+        return range(self.start, self.stop, self.step)
 
 
 class PagedApiReader(DataSourceReader):
@@ -236,12 +243,17 @@ class PagedApiReader(DataSourceReader):
         transport = transport_from(self.options)
         first = page_path(self.resource, 0, self.page_size, self._fields(), self.filter_pair)
         total, _ = decode_records(self._fetch(transport, first), ARRAY_OF[self.resource], self.schema)
-        skips = list(range(0, total or 0, self.page_size))
-        per = max(1, int(self.options.get("pages_per_partition", 8)))
-        return [PageRange(skips[i:i + per]) for i in range(0, len(skips), per)]
+        pages = -(-(total or 0) // self.page_size)
+        # Pages per input partition: the requested number, raised so that
+        # there are never more than max_partitions partitions.
+        cap = max(1, int(self.options.get("max_partitions", 10000)))
+        per = max(int(self.options.get("pages_per_partition", 8)), -(-pages // cap), 1)
+        span = per * self.page_size
+        return [PageRange(start, min(start + span, total), self.page_size)
+                for start in range(0, pages * self.page_size, span)]
 
     def read(self, partition) -> Iterator[tuple]:
-        if partition is None or not getattr(partition, "skips", None):
+        if not isinstance(partition, PageRange):
             return
         transport = transport_from(self.options)
         fixed = {}
@@ -249,7 +261,7 @@ class PagedApiReader(DataSourceReader):
             fixed[self.filter_pair[0]] = _convert(self.filter_pair[1],
                                                   self.schema[self.filter_pair[0]].dataType)
         skip_failed = self.options.get("failed_pages", "fail") == "skip"
-        for skip in partition.skips:
+        for skip in partition.skips():
             path = page_path(self.resource, skip, self.page_size, self._fields(), self.filter_pair)
             try:
                 _, rows = decode_records(self._fetch(transport, path), ARRAY_OF[self.resource],
