@@ -140,3 +140,18 @@ def test_approx_iqr_reports_against_brute_force(spark, name, key, value):
         assert below + 1 - 0.01 * n <= target <= through + 0.01 * n
     expected = {k for k, v in values if v <= lower or v >= upper}
     assert {r[key] for r in rows} == expected
+
+
+def test_registered_quartiles_approx_within_bound(spark):
+    from conftest import folder
+    from feedlens.plans import jobs
+    where = folder("sf0.01")
+    row = jobs.quartiles_approx(spark, where).collect()[0]
+    vals = sorted(r.likes for r in jobs.current_posts(spark, where).collect() if r.likes is not None)
+    n = len(vals)
+    assert row.n == n
+    for p, q in ((0.25, row.q1), (0.75, row.q3)):
+        target = math.ceil(p * n)
+        first = vals.index(q) + 1
+        last = n - vals[::-1].index(q)
+        assert first - 0.01 * n <= target <= last + 0.01 * n
