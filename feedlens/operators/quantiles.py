@@ -6,20 +6,25 @@ interpolated.
 
 Spark's ``percentile_disc`` gets there by holding every distinct value in a
 single final task, which does not survive a continuous measure at scale.
-``exact_quantiles`` instead runs a lazy, two-level selection:
+``exact_quantiles`` instead runs a lazy, bucketed selection:
 
 1. a ``percentile_approx`` sketch (partial aggregates, one per task and group)
    yields ``buckets - 1`` edges that split the values into buckets of about
    ``n / buckets`` values each;
 2. every value gets its bucket by binary search over the edges
-   (``log2(buckets)`` ``element_at`` comparisons, all codegen);
-3. exact per-bucket counts (at most ``buckets`` rows per group) and a running
-   sum locate, for each ``p``, the bucket holding rank ``ceil(p * n)`` and the
+   (``log2(buckets)`` ``element_at`` comparisons, all codegen), and one
+   partial aggregate counts each distinct value per bucket; everything after
+   this works on distinct values weighted by their counts;
+3. per-bucket totals (at most ``buckets`` rows per group) and a running sum
+   locate, for each ``p``, the bucket holding rank ``ceil(p * n)`` and the
    rank inside it;
-4. only that bucket's distinct values are counted and ranked.
+4. for large floating-point inputs the target bucket is split the same way
+   once more (``levels``);
+5. only the remaining distinct values are ranked, by a running sum.
 
 Correctness never depends on the sketch: counts are exact, the sketch only
-balances the buckets. No task ever holds more than one bucket of one group.
+balances the buckets. The final ranking task holds the distinct values of
+one bucket of one group.
 """
 
 from __future__ import annotations
