@@ -121,3 +121,23 @@ def test_checked_records_skip_empty_arrays(spark):
     checked = landing.checked_post_records(spark.createDataFrame(rows, API_PAGES_SCHEMA)).collect()
     got = sorted((r.request_id, r.record_index if r.record_index is not None else -1, r.reason) for r in checked)
     assert got == [(2, 0, None), (3, -1, "unparseable_body")]
+
+
+def test_users_upsert_is_idempotent(spark, root):
+    import os
+    from feedlens.plans.export import merged_users_as_stored
+    from feedlens.sources.tables import read_api_pages, read_profiles
+    where = os.path.join(root, "odd")
+    pages_df, stored = read_api_pages(spark, where), read_profiles(spark, where)
+    once = landing.users_upsert(stored, pages_df)
+    twice = landing.users_upsert(merged_users_as_stored(once), pages_df)
+    assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
+
+
+def test_paged_scan_without_landed_pages_keeps_its_schema(spark, pages):
+    nothing = pages.where("resource = 'none'")
+    scan = landing.paged_scan(nothing)
+    assert scan.count() == 0
+    assert scan.schema.simpleString() == ("struct<source:string,skip:int,record_index:int,id:bigint,userId:bigint,"
+                                          "views:int,reactions:struct<likes:int,dislikes:int>>")
+    assert landing.page_manifest(nothing).count() == 0
