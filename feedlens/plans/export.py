@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,24 +47,29 @@ REPORTS: dict[str, Callable[[DataFrame, DataFrame], DataFrame]] = {
 
 
 def export_reports(spark: SparkSession, users: DataFrame, posts: DataFrame, out_dir: str,
-                   sep: str = "|", names: list[str] | None = None) -> DataFrame:
+                   sep: str = "|", names: list[str] | None = None, parallel: int = 4) -> DataFrame:
     """Write every report under ``out_dir/<report>``; return ``report, rows``.
 
     ``users`` and ``posts`` are the flat tables; they are written once to
-    ``out_dir/_sources`` and every report reads those files.
+    ``out_dir/_sources`` and every report reads those files. The reports are
+    independent, so up to ``parallel`` of them are submitted at a time from
+    driver threads and share the cluster.
     """
     sources = os.path.join(out_dir, "_sources")
     write_table(users, os.path.join(sources, "users"))
     write_table(posts, os.path.join(sources, "posts"))
     u = spark.read.parquet(os.path.join(sources, "users"))
     p = spark.read.parquet(os.path.join(sources, "posts"))
-    counts = []
-    for name in names or list(REPORTS):
+
+    def run(name: str) -> tuple[str, int]:
         report = REPORTS[name](u, p)
         target = os.path.join(out_dir, name)
         write_delimited(report, target, sep)
-        rows = read_delimited(spark, target, report.schema, sep).count()
-        counts.append((name, rows))
+        return name, read_delimited(spark, target, report.schema, sep).count()
+
+    wanted = names or list(REPORTS)
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        counts = list(pool.map(run, wanted))
     return spark.createDataFrame(counts, "report string, rows bigint")
 
 
