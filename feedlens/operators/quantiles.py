@@ -79,7 +79,7 @@ def _bucket_steps(edges: Column, value: Column, buckets: int) -> list[tuple[str,
     return steps
 
 
-def _sketch_edges(vals: DataFrame, keys: list[str], buckets: int, accuracy: int) -> DataFrame:
+def sketch_edges(vals: DataFrame, keys: list[str], buckets: int, accuracy: int) -> DataFrame:
     """Per group: ``keys..., _n, _edges`` with ``buckets - 1`` approximate edges.
 
     The literal array of ranks is passed as SQL text so that building the plan
@@ -91,7 +91,7 @@ def _sketch_edges(vals: DataFrame, keys: list[str], buckets: int, accuracy: int)
         F.expr(f"percentile_approx(_v, array({edge_probs}), {int(accuracy)})").alias("_edges"))
 
 
-def _with_bucket(vals: DataFrame, sketch: DataFrame, keys: list[str], buckets: int) -> DataFrame:
+def with_bucket(vals: DataFrame, sketch: DataFrame, keys: list[str], buckets: int) -> DataFrame:
     """``keys..., _v, _b``: each value's bucket among its group's edges.
 
     The search steps refer to each other by lateral column alias inside one
@@ -164,7 +164,7 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
     if levels is None:
         levels = default_levels(vals, vtype)
 
-    sketch = _sketch_edges(vals, by, buckets, accuracy)
+    sketch = sketch_edges(vals, by, buckets, accuracy)
     wanted = F.array(*[F.struct(F.lit(i).alias("_p"), F.lit(float(p)).alias("_prob"))
                        for i, p in enumerate(probs)])
     ranks = (sketch.select(*by, "_n", F.explode(wanted).alias("_w"))
@@ -173,7 +173,7 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
 
     # Level 1: one pass over the rows gives counts per (bucket, distinct value);
     # everything after works on distinct values weighted by their counts.
-    per_value = (_with_bucket(vals, sketch, by, buckets)
+    per_value = (with_bucket(vals, sketch, by, buckets)
                  .groupBy(*by, "_b", "_v").agg(F.count(F.lit(1)).alias("_c")))
     counts = per_value.groupBy(*by, "_b").agg(F.sum("_c").alias("_c"))
     targets = _target_buckets(counts, by, ranks, ["_p"])
@@ -185,7 +185,7 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
     # Further levels: split the target bucket again (edges over its distinct values).
     sub_buckets = min(buckets, 64)
     for _ in range(levels - 1):
-        sub_sketch = _sketch_edges(current, keys, sub_buckets, accuracy)
+        sub_sketch = sketch_edges(current, keys, sub_buckets, accuracy)
         sub = join_on_keys(current, sub_sketch.select(*keys, "_edges"), keys)
         steps = [e.alias(n) for n, e in _bucket_steps(F.col("_edges"), F.col("_v"), sub_buckets)]
         last = f"_bs{int(math.log2(sub_buckets)) - 1}"

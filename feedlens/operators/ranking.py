@@ -49,11 +49,35 @@ def leaders(df: DataFrame, group: Sequence[str], by: str) -> DataFrame:
             .where(F.col("_leader_rank") == 1).drop("_leader_rank"))
 
 
-def dense_rank_all(df: DataFrame, by: str, name: str) -> DataFrame:
-    """Dense rank of ``by`` descending over the whole frame.
+def dense_rank_all(df: DataFrame, by: str, name: str, distributed: bool | None = None) -> DataFrame:
+    """Dense rank of ``by`` descending over the whole frame, NULLs last.
 
-    A rank over all rows needs one ordered pass; it is meant for small,
-    already aggregated frames (one row per city, say), never for raw rows.
+    A window without partitioning orders every row in one task, which is
+    fine for a small frame. ``distributed`` (by default: when the estimated
+    input of the plan exceeds 1 GiB) uses ``bucketed_dense_rank`` instead.
     """
-    w = Window.orderBy(F.col(by).desc_nulls_last())
-    return df.withColumn(name, F.dense_rank().over(w))
+    from feedlens.operators.quantiles import SECOND_LEVEL_BYTES, input_size_estimate
+    if distributed is None:
+        distributed = input_size_estimate(df) > SECOND_LEVEL_BYTES
+    if distributed:
+        return bucketed_dense_rank(df, by, name)
+    return df.withColumn(name, F.dense_rank().over(Window.orderBy(F.col(by).desc_nulls_last())))
+
+
+def bucketed_dense_rank(df: DataFrame, by: str, name: str, buckets: int = 64, accuracy: int = 2048) -> DataFrame:
+    """Dense rank of ``by`` descending, NULLs last, without ordering all values
+    in one task: the distinct values are split into buckets by sketch edges,
+    running counts over the (at most ``buckets``) buckets give each bucket's
+    offset, and values are ranked inside their own bucket."""
+    from feedlens.operators.quantiles import sketch_edges, with_bucket
+    vals = df.select(F.col(by).alias("_v")).where(F.col("_v").isNotNull()).distinct()
+    bucketed = with_bucket(vals, sketch_edges(vals, [], buckets, accuracy), [], buckets)
+    counts = bucketed.groupBy("_b").agg(F.count(F.lit(1)).alias("_c"))
+    earlier = Window.orderBy(F.col("_b").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_b", F.coalesce(F.sum("_c").over(earlier), F.lit(0)).alias("_before"))
+    inside = Window.partitionBy("_b").orderBy(F.col("_v").desc())
+    ranks = (bucketed.withColumn("_r", F.row_number().over(inside)).join(offsets, "_b")
+             .select("_v", (F.col("_before") + F.col("_r")).cast("int").alias(name)))
+    distinct = counts.agg(F.coalesce(F.sum("_c"), F.lit(0)).alias("_d"))
+    out = df.join(ranks, df[by] == ranks["_v"], "left").drop("_v").crossJoin(F.broadcast(distinct))
+    return out.withColumn(name, F.coalesce(F.col(name), (F.col("_d") + 1).cast("int"))).drop("_d")

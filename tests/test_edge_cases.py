@@ -111,3 +111,14 @@ def test_cohort_activity_always_two_rows(spark, frames):
     assert set(got) == {True, False}
     assert got[True].total_users == 0 and got[True].total_likes is None
     assert got[False].total_users == 6
+
+
+@pytest.mark.parametrize("distributed", [False, True])
+def test_dense_rank_all_both_ways(spark, distributed):
+    from feedlens.operators.ranking import dense_rank_all
+    rows = [(i, v) for i, v in enumerate([5, 3, None, 5, 9, 1, 3, None, 7, 2, 2, 8] * 3)]
+    df = spark.createDataFrame(rows, "k int, v bigint")
+    got = {r.k: r.r for r in dense_rank_all(df, "v", "r", distributed=distributed).collect()}
+    order = sorted({v for _, v in rows if v is not None}, reverse=True)
+    want = {k: (order.index(v) + 1 if v is not None else len(order) + 1) for k, v in rows}
+    assert got == want
