@@ -32,7 +32,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -59,26 +59,25 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
     return left.join(renamed, cond, how).drop(*[f"_key{i}" for i in range(len(keys))])
 
 
-def _bucket_steps(edges: Column, value: Column, buckets: int) -> list[tuple[str, Column]]:
-    """Binary search: the number of edges strictly below ``value``.
+def _bucket_steps(buckets: int) -> list[str]:
+    """Binary search over ``_edges`` for ``_v``: SQL for the number of edges
+    strictly below the value, one step per projection.
 
-    Each step is its own projection so the expression stays linear in size.
+    Step ``i`` refers to step ``i - 1`` by lateral column alias, so the
+    expression stays linear in size and all steps are built in one call.
     """
-    steps = []
-    step = buckets // 2
-    current = F.lit(0)
-    i = 0
+    steps, prev, step, i = [], "0", buckets // 2, 0
     while step >= 1:
-        name = f"_bs{i}"
-        cand = current + F.lit(step)
-        expr = F.when(F.element_at(edges, cand) < value, cand).otherwise(current)
-        steps.append((name, expr))
-        current = F.col(name)
-        step //= 2
-        i += 1
+        cand = f"({prev} + {step})"
+        steps.append(f"CASE WHEN element_at(_edges, {cand}) < _v THEN {cand} ELSE {prev} END AS _bs{i}")
+        prev, step, i = f"_bs{i}", step // 2, i + 1
     return steps
 
 
+def _quoted(names: Sequence[str]) -> list[str]:
+    return ["`" + n.replace("`", "``") + "`" for n in names]
+
+
 def sketch_edges(vals: DataFrame, keys: list[str], buckets: int, accuracy: int) -> DataFrame:
     """Per group: ``keys..., _n, _edges`` with ``buckets - 1`` approximate edges.
 
@@ -91,16 +90,17 @@ def sketch_edges(vals: DataFrame, keys: list[str], buckets: int, accuracy: int)
         F.expr(f"percentile_approx(_v, array({edge_probs}), {int(accuracy)})").alias("_edges"))
 
 
-def with_bucket(vals: DataFrame, sketch: DataFrame, keys: list[str], buckets: int) -> DataFrame:
-    """``keys..., _v, _b``: each value's bucket among its group's edges.
+def with_bucket(vals: DataFrame, sketch: DataFrame, keys: list[str], buckets: int,
+                keep: Sequence[str] = ()) -> DataFrame:
+    """``keys..., _v, keep..., _b``: each value's bucket among its group's edges.
 
     The search steps refer to each other by lateral column alias inside one
-    ``select``; the analyzer turns them into a chain of projections.
+    ``selectExpr``; the analyzer turns them into a chain of projections.
     """
     joined = join_on_keys(vals, sketch.select(*keys, "_edges"), keys)
-    steps = [expr.alias(name) for name, expr in _bucket_steps(F.col("_edges"), F.col("_v"), buckets)]
+    passed = _quoted([*keys, "_v", *keep])
     last = f"_bs{int(math.log2(buckets)) - 1}"
-    return joined.select(*keys, "_v", *steps).select(*keys, "_v", F.col(last).alias("_b"))
+    return joined.selectExpr(*passed, *_bucket_steps(buckets)).selectExpr(*passed, f"{last} AS _b")
 
 
 def _target_buckets(counts: DataFrame, keys: list[str], ranks: DataFrame, extra: list[str]) -> DataFrame:
@@ -186,10 +186,7 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
     sub_buckets = min(buckets, 64)
     for _ in range(levels - 1):
         sub_sketch = sketch_edges(current, keys, sub_buckets, accuracy)
-        sub = join_on_keys(current, sub_sketch.select(*keys, "_edges"), keys)
-        steps = [e.alias(n) for n, e in _bucket_steps(F.col("_edges"), F.col("_v"), sub_buckets)]
-        last = f"_bs{int(math.log2(sub_buckets)) - 1}"
-        sub = sub.select(*keys, "_v", "_c", *steps).select(*keys, "_v", "_c", F.col(last).alias("_b"))
+        sub = with_bucket(current, sub_sketch, keys, sub_buckets, keep=["_c"])
         sub_targets = _target_buckets(sub.groupBy(*keys, "_b").agg(F.sum("_c").alias("_c")), keys, ranks, [])
         current = join_on_keys(sub, sub_targets.drop("_rank"), keys + ["_b"]).select(*keys, "_v", "_c")
         ranks = sub_targets.select(*keys, "_rank")
