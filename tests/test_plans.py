@@ -61,3 +61,17 @@ def test_reports_use_no_python(spark, name):
 def test_no_single_partition_window_over_rows(spark):
     plan = _plan(jobs.top_3_posts_per_user(spark, folder("sf0.001")))
     assert "SinglePartition" not in plan
+
+
+@pytest.mark.parametrize("name", ["average_likes_per_post_per_user", "engagement_ratios", "likes_per_reaction_iqr",
+                                  "zero_denominator_posts", "pages_quarantine", "restart_missing_pages"])
+def test_same_answers_with_ansi_off(spark, name):
+    from helpers import rows_of
+    where = folder("odd")
+    strict = rows_of(getattr(jobs, name)(spark, where))
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        lenient = rows_of(getattr(jobs, name)(spark, where))
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
+    assert strict == lenient
