@@ -5,6 +5,13 @@ Each job reads ``profiles``, ``posts`` and/or ``api_pages`` from
 report as a lazy DataFrame. Z-score statistics are rounded to six decimals in
 these outputs only (filters always use the unrounded values), because the
 last digits of floating-point sums depend on summation order.
+
+Jobs whose purpose is to write (``posts_ingest``, ``users_ingest``,
+``posts_upsert``, ``users_upsert``, ``cohort_posts_fetch``,
+``csv_sink_roundtrip``, ``reports_export``) write into a fresh folder below
+``spark.checkpoint.dir`` and return what they wrote. The ``live_*`` and
+``token_filtered_fetch`` jobs read through the live API source, replaying
+the folder's landed responses as the API.
 """
 
 from __future__ import annotations
