@@ -26,3 +26,10 @@ def test_empty_result_writes_header(spark):
     parts = [f for f in os.listdir(target) if f.endswith(".csv")]
     text = "".join(open(os.path.join(target, f)).read() for f in parts)
     assert text.strip() == "userId|total"
+
+
+def test_nested_columns_must_be_flattened_first(spark):
+    import pytest
+    df = spark.createDataFrame([(1, ("Rome", "Lazio"))], "id bigint, address struct<city:string,state:string>")
+    with pytest.raises(ValueError, match="flatten"):
+        write_delimited(df, scratch_dir(spark, "sink-nested"))
