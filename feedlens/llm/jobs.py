@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.llm import contamination, fingerprints, line_chunks, mixing, secrets, toxicity, url_rules
+from feedlens.llm import contamination, fingerprints, line_chunks, mixing, near_duplicates, repeats, secrets, toxicity, url_rules
 
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 TOXIC_FROM = 0.7
@@ -85,3 +85,17 @@ def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the passages that an earlier one has, and how many were removed."""
     return line_chunks.drop_repeated_passages(_table(spark, folder, "documents"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share 85% of their three-word shingles, and the one to keep of each."""
+    found = near_duplicates.group_near_duplicates(_table(spark, folder, "documents"), words=3, similarity=0.85)
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def documents_without_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without strings of 100 bytes that start earlier in the corpus."""
+    found = repeats.remove_repeated_bytes(_table(spark, folder, "documents"), keep=["doc_id"])
+    kept = F.length("kept").cast("long")
+    return found.select("doc_id", "n_bytes", (F.col("n_bytes") - kept).alias("n_removed"),
+                        (F.size("removed") / 2).cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

@@ -24,7 +24,7 @@ SPACED = ~((_BYTES == 0x20) | ((_BYTES >= 0x09) & (_BYTES <= 0x0D)))
 ALPHANUMERIC = np.array([b > 0x7F or chr(b).isalnum() for b in _BYTES])
 
 _LOWER = np.where((_BYTES >= 0x41) & (_BYTES <= 0x5A), _BYTES + 32, _BYTES).astype(np.uint8)
-_VALUES = np.random.default_rng(20).integers(1, 2**64, 256, dtype=np.uint64)[_LOWER]
+_VALUES = np.random.default_rng(20).integers(1, 2**64, 256, dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C13
 _INVERSE = pow(_BASE, -1, 2**64)
 
@@ -81,6 +81,13 @@ def _powers_of(base: int, count: int) -> np.ndarray:
     return known[:count]
 
 
+def hash_runs(data: np.ndarray, start: np.ndarray, end: np.ndarray, values: np.ndarray = _VALUES) -> np.ndarray:
+    """64-bit hash of each run of bytes from ``start`` to before ``end``."""
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(values[data] * _powers_of(_BASE, len(data)), out=sums[1:])
+    return mix((sums[end] - sums[start]) * _powers_of(_INVERSE, len(data))[start])
+
+
 def split_words(part: Slice, inside: np.ndarray = SPACED) -> Words:
     """Words of a slice by the given byte class; words never cross rows."""
     data, offsets = part.data, part.offsets
@@ -93,10 +100,8 @@ def split_words(part: Slice, inside: np.ndarray = SPACED) -> Words:
     first[offsets] = True
     starts = np.flatnonzero(is_word[:-1] & (np.concatenate(([True], ~is_word[:-2])) | first[:-1]))
     ends = np.flatnonzero(is_word[:-1] & (~is_word[1:] | first[1:])) + 1
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_VALUES[data] * _powers_of(_BASE, len(data)), out=sums[1:])
-    codes = (sums[ends] - sums[starts]) * _powers_of(_INVERSE, len(data))[starts]
-    return Words(np.searchsorted(offsets, starts, "right") - 1, starts, ends, mix(codes))
+    codes = hash_runs(data, starts, ends, _VALUES[_LOWER])
+    return Words(np.searchsorted(offsets, starts, "right") - 1, starts, ends, codes)
 
 
 def shingles(codes: np.ndarray, size: int) -> np.ndarray:
