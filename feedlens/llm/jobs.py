@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.llm import contamination, fingerprints, line_chunks, mixing, near_duplicates, repeats, secrets, toxicity, url_rules
+from feedlens.llm import contamination, fingerprints, language_model, line_chunks, mixing, near_duplicates, repeats, secrets, toxicity, url_rules
 
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 TOXIC_FROM = 0.7
@@ -99,3 +99,13 @@ def documents_without_repeated_bytes(spark: SparkSession, folder: str) -> DataFr
     kept = F.length("kept").cast("long")
     return found.select("doc_id", "n_bytes", (F.col("n_bytes") - kept).alias("n_removed"),
                         (F.size("removed") / 2).cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Likelihood of every document under a model of the documents outside fold 2 of 7."""
+    docs = _table(spark, folder, "documents")
+    held_out = _fold("doc_id", 7) == 2
+    model = language_model.train(docs.where(~held_out))
+    return language_model.score_documents(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score", "score")
