@@ -9,8 +9,6 @@ number of such windows, at several calibrated thresholds, gives the score.
 
 from __future__ import annotations
 
-import re
-from collections import Counter
 from typing import NamedTuple
 
 import numpy as np
@@ -35,7 +33,6 @@ ORDINARY_WORDS = 3000
 LEAST_SHARE = 0.01
 LEAST_RATIO = 20
 
-_WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 
 
@@ -69,24 +66,45 @@ def independent(texts: list[str]) -> list[str]:
     return kept
 
 
+def text_counts(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Code of every word, and in how many of the texts it occurs."""
+    codes, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    for part in slices(pa.array(texts, pa.string())):
+        words = split_words(part)
+        bounds = row_bounds(words, part)
+        once = [np.unique(words.code[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
+        more, n = np.unique(np.concatenate(once), return_counts=True)
+        codes, place = np.unique(np.concatenate([codes, more]), return_inverse=True)
+        counts = np.bincount(place, np.concatenate([counts, n]), len(codes)).astype(np.int64)
+    return codes, counts
+
+
+def _spell(texts: list[str], codes: np.ndarray) -> list[bytes]:
+    """The lower-case word behind each code, found in the texts."""
+    known = {}
+    for part in slices(pa.array(texts, pa.string())):
+        words = split_words(part)
+        code, at = np.unique(words.code, return_index=True)
+        wanted = np.isin(code, codes)
+        for c, k in zip(code[wanted].tolist(), at[wanted].tolist()):
+            known.setdefault(c, part.data[words.start[k]:words.end[k]].tobytes().translate(_LOWER))
+    return [known[c] for c in codes.tolist()]
+
+
 def train_dictionaries(toxic: list[str], ordinary: list[str]) -> tuple[bytes, bytes]:
     """Content of the ordinary and of the toxic dictionary."""
     toxic, ordinary = independent(toxic), independent(ordinary)
-    uses = []
-    for texts in (toxic, ordinary):
-        count = Counter()
-        for text in texts:
-            count.update(set(_WORD.findall(text.encode().translate(_LOWER).decode())))
-        uses.append(count)
-    least = max(5, LEAST_SHARE * len(toxic))
+    (marked, uses), (common, common_uses) = text_counts(toxic), text_counts(ordinary)
+    other = np.zeros(len(marked))
+    _, own, theirs = np.intersect1d(marked, common, assume_unique=True, return_indices=True)
+    other[own] = common_uses[theirs]
     ratio = (len(ordinary) + 1) / (len(toxic) + 1)
-    marked = [w for w, n in uses[0].items()
-              if n >= least and n * ratio >= LEAST_RATIO * (uses[1][w] + 0.5)]
+    chosen = (uses >= max(5, LEAST_SHARE * len(toxic))) & (uses * ratio >= LEAST_RATIO * (other + 0.5))
     # Near the end of a dictionary distances are shorter, so frequent words go last.
-    common = sorted(uses[1], key=lambda w: (-uses[1][w], w))[:ORDINARY_WORDS]
-    base = " ".join(reversed(common)).encode()
-    special = " ".join(sorted(marked, key=lambda w: (uses[0][w], w))).encode()
-    return b" " + base + b" ", b" " + special + b" " + base + b" "
+    special = marked[chosen][np.lexsort((marked[chosen], uses[chosen]))]
+    base = common[np.lexsort((common, common_uses))[-ORDINARY_WORDS:]]
+    base = b" " + b" ".join(_spell(ordinary, base)) + b" "
+    return base, b" " + b" ".join(_spell(toxic, special)) + base
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
@@ -140,7 +158,7 @@ def calibrate(ordinary: bytes, toxic: bytes, features: np.ndarray, label: np.nda
     return model
 
 
-def train(labelled: DataFrame, text: str = "text", label: str = "toxic", sample_rows: int = 12_000) -> Model:
+def train(labelled: DataFrame, text: str = "text", label: str = "toxic", sample_rows: int = 8_000) -> Model:
     """Fit the model to a sample of labelled texts, at most about ``sample_rows`` of either label.
 
     Rows without a text or a label of 0 or 1 are left out. Equal texts have
