@@ -143,7 +143,7 @@ def rarest_keys(docs: DataFrame, text: str, windows: Windows) -> list[Keys]:
     runs = {size: shingles(windows.words, size) for size in sizes}
     distinct = {}
     for size, these in sizes.items():
-        inside = [runs[size][windows.start[these] + k][windows.length[these] - size >= k]
+        inside = [runs[size][windows.start[these[windows.length[these] - size >= k]] + k]
                   for k in range(int(windows.length[these].max()) - size + 1)]
         distinct[size] = np.unique(np.concatenate(inside))
     shared = spark.sparkContext.broadcast({s: (k, _present(k)) for s, k in distinct.items()})

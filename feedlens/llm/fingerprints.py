@@ -37,6 +37,11 @@ def _sum(values: Column, term) -> Column:
     return F.aggregate(values, F.lit(0).cast("long"), lambda total, x: (total + term(x)).bitwiseAND(F.lit(_MODULUS)))
 
 
+def _rehashed(hashes: str, seed: int) -> Column:
+    """Another, independent hash of every element."""
+    return F.transform(hashes, lambda h: F.xxhash64(h, F.lit(seed)))
+
+
 def with_fingerprint(df: DataFrame, text: str, fingerprint: str) -> DataFrame:
     """Add the fingerprint of a text as an array of longs; null counts as empty.
 
@@ -48,8 +53,7 @@ def with_fingerprint(df: DataFrame, text: str, fingerprint: str) -> DataFrame:
     parts = df.withColumns({
         "paragraph hashes": F.transform(F.split(content, "\n", -1), lambda p: F.xxhash64(p)),
         "phrase hashes 0": hashed,
-    }).withColumns({f"phrase hashes {k}": F.transform("phrase hashes 0", lambda h, k=k: F.xxhash64(h, F.lit(k)))
-                    for k in range(1, HASHES)})
+    }).withColumns({f"phrase hashes {k}": _rehashed("phrase hashes 0", k) for k in range(1, HASHES)})
     whole = [_sum(F.col("paragraph hashes"), lambda h, k=k: F.xxhash64(h, F.lit(k)).bitwiseAND(F.lit(_MODULUS)))
              for k in range(WHOLE)]
     counters = [_sum(F.col(f"phrase hashes {k}"), lambda h, b=bit: F.shiftrightunsigned(h, b).bitwiseAND(F.lit(_FIRST_BITS)))

@@ -148,13 +148,17 @@ def slopes(net: Network, words: np.ndarray, before: np.ndarray, state: np.ndarra
 
 
 def train(words: np.ndarray, counts: np.ndarray, streams: int = 32, window: int = 20, passes: int = 2,
-          rate: float = 0.01) -> Network:
-    """Truncated backpropagation through time over texts that follow each other, each with its ``END``."""
+          least_steps: int = 500, rate: float = 0.01) -> Network:
+    """Truncated backpropagation through time over texts that follow each other, each with its ``END``.
+
+    Few words are gone through more often, until there are ``least_steps`` updates.
+    """
     net = new_network(counts)
     columns = len(words) // streams
     table = words[:columns * streams].reshape(streams, columns).T
     mean, square = [np.zeros_like(w) for w in net], [np.zeros_like(w) for w in net]
-    done, total = 0, max(1, passes * (columns // window))
+    passes = max(passes, -(-least_steps // (columns // window))) if columns >= window else 0
+    done, total = 0, passes * (columns // window)
     for _ in range(passes):
         state, before = np.zeros((streams, HIDDEN), np.float32), np.full(streams, END)
         for at in range(0, columns - window + 1, window):

@@ -201,7 +201,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 100, key: str = "doc_id
     compared = (borders.repartition("filed").sortWithinPartitions("filed")
                 .mapInArrow(_compare_bytes(length), "key long, start int, size int"))
     spans = (repeated.where("filed is null").drop("filed").union(compared).groupBy(F.col("key").alias("its key"))
-             .agg(F.collect_list("start").alias("starts"), F.collect_list("size").alias("sizes")))
+             .agg(F.collect_list("start").alias("repeat starts"), F.collect_list("size").alias("repeat sizes")))
     joined = docs.join(spans, named(key).cast("long") == F.col("its key"), "left").drop("its key")
 
     def compute(texts: pa.Array, starts: pa.Array, sizes: pa.Array) -> list[pa.Array]:
@@ -222,4 +222,4 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 100, key: str = "doc_id
                 kept.append(data[~gone[1:-1]].tobytes())
         return [pa.array(total, pa.int64()), pa.array(removed, pa.list_(pa.int64())), pa.array(kept, pa.binary())]
 
-    return append_columns(joined, [text, "starts", "sizes"], added, compute, keep)
+    return append_columns(joined, [text, "repeat starts", "repeat sizes"], added, compute, keep)
