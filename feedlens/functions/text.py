@@ -34,3 +34,15 @@ def name_key(c: str | Column, spark: SparkSession | None = None) -> Column:
     """Column of canonical keys (see ``canonical_name``)."""
     ship_package(spark or SparkSession.active())
     return _canonical_name_udf(F.col(c) if isinstance(c, str) else c)
+
+
+@F.pandas_udf(T.ArrayType(T.StringType()))
+def _distinct_words_udf(one: pd.Series, other: pd.Series) -> pd.Series:
+    words = lambda text: unicodedata.normalize("NFC", text).lower().split() if text else ()
+    return pd.Series([list({*words(a), *words(b)}) for a, b in zip(one, other)])
+
+
+def distinct_words(one: str, other: str, spark: SparkSession | None = None) -> Column:
+    """Words of two text columns, once each: composed, lower-cased, cut at Unicode white space."""
+    ship_package(spark or SparkSession.active())
+    return _distinct_words_udf(F.col(one), F.col(other))

@@ -18,8 +18,8 @@ single final task, which does not survive a continuous measure at scale.
 3. per-bucket totals (at most ``buckets`` rows per group) and a running sum
    locate, for each ``p``, the bucket holding rank ``ceil(p * n)`` and the
    rank inside it;
-4. for large floating-point inputs the target bucket is split the same way
-   once more (``levels``);
+4. for fractional values the target bucket is split the same way once more
+   (``levels``);
 5. only the remaining distinct values are ranked, by a running sum.
 
 Correctness never depends on the sketch: counts are exact, the sketch only
@@ -116,24 +116,9 @@ def _target_buckets(counts: DataFrame, keys: list[str], ranks: DataFrame, extra:
             .select(*keys, *extra, "_b", (F.col("_rank") - (F.col("_through") - F.col("_c"))).alias("_rank")))
 
 
-# Above this estimated input size, floating-point values get a second level.
-SECOND_LEVEL_BYTES = 1 << 30
-
-
-def input_size_estimate(df: DataFrame) -> int:
-    """Sum of Catalyst's size estimates of the plan's leaves (the scans after
-    column pruning). Uses file statistics only and starts no job; a leaf
-    without statistics counts as very large."""
-    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
-    return sum(int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
-
-
-def default_levels(vals: DataFrame, vtype: T.DataType) -> int:
-    """1 for integers; for floating-point values 2 once the estimated input
-    (``input_size_estimate``) exceeds 1 GiB."""
-    if not isinstance(vtype, (T.DoubleType, T.FloatType, T.DecimalType)):
-        return 1
-    return 2 if input_size_estimate(vals) > SECOND_LEVEL_BYTES else 1
+def default_levels(vtype: T.DataType) -> int:
+    """2 for fractional values, nearly all of which are distinct; 1 for integers."""
+    return 2 if isinstance(vtype, (T.DoubleType, T.FloatType, T.DecimalType)) else 1
 
 
 def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
@@ -148,11 +133,9 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
     ``buckets`` (a power of two) defaults to 256 for whole-table quantiles and
     64 per group. ``levels`` is how often a bucket is split again before its
     distinct values are ranked. By default it is 1 for integer columns, whose
-    distinct values inside a bucket are bounded by its value range, and for
-    small inputs; floating-point columns, where nearly every value is
-    distinct, get 2 once the input is estimated above 1 GiB (each further
-    level splits the target bucket into 64, so the final ranking sees about
-    n / (buckets * 64) values).
+    distinct values inside a bucket are bounded by its value range, and 2 for
+    fractional ones (the second level splits the target bucket into 64, so the
+    final ranking sees about n / (buckets * 64) values).
     """
     buckets = buckets or (64 if by else 256)
     if buckets < 2 or buckets & (buckets - 1):
@@ -162,7 +145,7 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
     vals = clean_values(df, value, by)
     vtype = vals.schema["_v"].dataType
     if levels is None:
-        levels = default_levels(vals, vtype)
+        levels = default_levels(vtype)
 
     sketch = sketch_edges(vals, by, buckets, accuracy)
     wanted = F.array(*[F.struct(F.lit(i).alias("_p"), F.lit(float(p)).alias("_prob"))

@@ -49,22 +49,7 @@ def leaders(df: DataFrame, group: Sequence[str], by: str) -> DataFrame:
             .where(F.col("_leader_rank") == 1).drop("_leader_rank"))
 
 
-def dense_rank_all(df: DataFrame, by: str, name: str, distributed: bool | None = None) -> DataFrame:
-    """Dense rank of ``by`` descending over the whole frame, NULLs last.
-
-    A window without partitioning orders every row in one task, which is
-    fine for a small frame. ``distributed`` (by default: when the estimated
-    input of the plan exceeds 1 GiB) uses ``bucketed_dense_rank`` instead.
-    """
-    from feedlens.operators.quantiles import SECOND_LEVEL_BYTES, input_size_estimate
-    if distributed is None:
-        distributed = input_size_estimate(df) > SECOND_LEVEL_BYTES
-    if distributed:
-        return bucketed_dense_rank(df, by, name)
-    return df.withColumn(name, F.dense_rank().over(Window.orderBy(F.col(by).desc_nulls_last())))
-
-
-def bucketed_dense_rank(df: DataFrame, by: str, name: str, buckets: int = 64, accuracy: int = 2048) -> DataFrame:
+def dense_rank_all(df: DataFrame, by: str, name: str, buckets: int = 64, accuracy: int = 2048) -> DataFrame:
     """Dense rank of ``by`` descending, NULLs last, without ordering all values
     in one task: the distinct values are split into buckets by sketch edges,
     running counts over the (at most ``buckets``) buckets give each bucket's

@@ -13,13 +13,13 @@ import os
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.operators.versions import latest
 from feedlens.plans import landing, reports
 from feedlens.sources.pages import newest_first
-from feedlens.sinks import read_delimited, write_delimited, write_table
+from feedlens.sinks import write_delimited, write_table
 
 # The reports of a reporting run, in run order: name -> report(users, posts).
 REPORTS: dict[str, Callable[[DataFrame, DataFrame], DataFrame]] = {
@@ -64,8 +64,9 @@ def export_reports(spark: SparkSession, users: DataFrame, posts: DataFrame, out_
     def run(name: str) -> tuple[str, int]:
         report = REPORTS[name](u, p)
         target = os.path.join(out_dir, name)
-        write_delimited(report, target, sep)
-        return name, read_delimited(spark, target, report.schema, sep).count()
+        written = Observation()
+        write_delimited(report.observe(written, F.count(F.lit(1)).alias("rows")), target, sep)
+        return name, written.get["rows"]
 
     wanted = names or list(REPORTS)
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:

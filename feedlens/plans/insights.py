@@ -11,12 +11,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions.ratios import exceeds, safe_ratio, total_reactions
-from feedlens.functions.text import name_key
+from feedlens.functions.text import distinct_words, name_key
 from feedlens.operators import activity
 from feedlens.operators.outliers import iqr_fences, iqr_outliers, z_score_outliers
 from feedlens.operators.quantiles import mean_stddev
 from feedlens.operators.ranking import dense_rank_all, leaders, top_per_group
 from feedlens.operators.versions import version_summary
+from feedlens.session import scratch_dir
+from feedlens.sinks import write_table
 
 FEMALE = "female"
 
@@ -70,8 +72,10 @@ def city_leaders(users: DataFrame, posts: DataFrame) -> DataFrame:
 
 def top_3_posts_per_user(users: DataFrame, posts: DataFrame, k: int = 3) -> DataFrame:
     """Each known user's k most-liked posts, ties on postId."""
-    known = activity.known_posts(users, posts).select("userId", "postId", "likes")
-    return top_per_group(known, ["userId"], "likes", k, "post_rank", "row_number", ["postId"])
+    # Ranked before the semi-join: every task then ships k posts per author at most.
+    best = top_per_group(posts.select("userId", "postId", "likes"), ["userId"], "likes", k, "post_rank",
+                         "row_number", ["postId"])
+    return activity.known_posts(users, best)
 
 
 def cohort_flag(gender_col: str = "gender", value: str = FEMALE):
@@ -106,11 +110,12 @@ def posts_per_user_histogram(users: DataFrame, posts: DataFrame) -> DataFrame:
 
 def flagged_posts_per_user(users: DataFrame, posts: DataFrame) -> DataFrame:
     """Per known user, counts of posts failing each consistency check."""
-    known = activity.known_posts(users, posts)
-    return (known.groupBy("userId")
-                 .agg(F.count_if(exceeds("likes", "views")).alias("likes_over_views"),
-                      F.count_if(exceeds(total_reactions(), "views")).alias("reactions_over_views"))
-                 .where((F.col("likes_over_views") > 0) | (F.col("reactions_over_views") > 0)))
+    # Counted before the semi-join: every task then ships one row per author.
+    counts = (posts.groupBy("userId")
+                   .agg(F.count_if(exceeds("likes", "views")).alias("likes_over_views"),
+                        F.count_if(exceeds(total_reactions(), "views")).alias("reactions_over_views"))
+                   .where((F.col("likes_over_views") > 0) | (F.col("reactions_over_views") > 0)))
+    return activity.known_posts(users, counts)
 
 
 def inactive_user_list(users: DataFrame, posts: DataFrame) -> DataFrame:
@@ -283,3 +288,40 @@ def daily_engagement_by_city(users: DataFrame, posts_table: DataFrame) -> DataFr
                    .withColumn("_likes", F.sum("d_likes").over(running)))
     return out.select("city", "day", F.col("total_posts").cast("bigint").alias("total_posts"),
                       F.when(F.col("_counted") > 0, F.col("_likes")).cast("bigint").alias("total_likes"))
+
+
+def likes_concentration(users: DataFrame, posts: DataFrame) -> DataFrame:
+    """Per tenth of the users with likes known, from most to least liked: users, likes and shares.
+
+    Users are numbered without a global sort in one task: they are dealt out in
+    ranges of the order, written once, and each range starts where the one
+    before it ends.
+    """
+    spark = users.sparkSession
+    totals = (activity.user_totals(users, posts).select("userId", "total_likes")
+              .where(F.col("total_likes").isNotNull()))
+    path = scratch_dir(spark, "ranked-users")
+    write_table(totals.repartitionByRange(F.col("total_likes").desc(), F.col("userId"))
+                .withColumn("part", F.spark_partition_id()), path)
+    ranged = spark.read.parquet(path)
+    sizes = ranged.groupBy("part").agg(F.count(F.lit(1)).alias("size"))
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("part", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("start"),
+                          F.sum("size").over(Window.partitionBy()).alias("n"))
+    inside = Window.partitionBy("part").orderBy(F.col("total_likes").desc(), "userId")
+    place = F.col("start") + F.row_number().over(inside)
+    tenths = (ranged.join(starts, "part").withColumn("place", place)
+              .groupBy(F.expr("cast((10 * place + n - 1) div n as int)").alias("tenth"))
+              .agg(F.count(F.lit(1)).alias("users"), F.sum("total_likes").alias("total_likes")))
+    everyone = F.sum("total_likes").over(Window.partitionBy())
+    so_far = F.sum("total_likes").over(Window.orderBy("tenth"))
+    return tenths.select("tenth", "users", "total_likes",
+                         F.when(everyone != 0, F.col("total_likes") / everyone).alias("likes_share"),
+                         F.when(everyone != 0, so_far / everyone).alias("cumulative_share"))
+
+
+def word_engagement(posts: DataFrame) -> DataFrame:
+    """Per word of post titles and bodies: posts that use it, their likes, and likes per post."""
+    used = posts.select(F.explode(distinct_words("title", "body")).alias("word"), F.col("reactions.likes").alias("likes"))
+    return (used.groupBy("word").agg(F.count(F.lit(1)).alias("total_posts"), F.sum("likes").alias("total_likes"))
+            .withColumn("average_likes_per_post", F.col("total_likes") / F.col("total_posts")))

@@ -2,11 +2,9 @@
 
 Each job reads ``profiles``, ``posts`` and/or ``api_pages`` from
 ``<folder>/<name>.parquet``, builds the current flat tables and returns the
-report as a lazy DataFrame. Z-score statistics are rounded to six decimals in
-these outputs only (filters always use the unrounded values), because the
-last digits of floating-point sums depend on summation order.
+report as a lazy DataFrame.
 
-Jobs whose purpose is to write (``posts_ingest``, ``users_ingest``,
+Jobs whose purpose is to write (the flat and current tables, ``posts_ingest``, ``users_ingest``,
 ``posts_upsert``, ``users_upsert``, ``cohort_posts_fetch``,
 ``csv_sink_roundtrip``, ``reports_export``) write into a fresh folder below
 ``spark.checkpoint.dir`` and return what they wrote. The ``live_*`` and
@@ -24,15 +22,13 @@ from pyspark.sql import types as T
 
 from feedlens.operators import activity
 from feedlens.operators.quantiles import approx_quantiles, exact_quantiles, mean_stddev
+from feedlens.operators.versions import latest
 from feedlens.plans import export, insights, landing, reports
 from feedlens.session import scratch_dir
-from feedlens.sinks import read_delimited, write_delimited
+from feedlens.sinks import read_delimited, write_delimited, write_table
 from feedlens.sources import live
 from feedlens.sources.tables import read_api_pages, read_posts, read_profiles
 
-Z_DECIMALS = 6
-
-
 def current_users(spark: SparkSession, folder: str, extra=()) -> DataFrame:
     """The flat users table: newest profile per id."""
     return activity.flat_users(read_profiles(spark, folder), extra)
@@ -47,34 +43,40 @@ def _both(spark, folder):
     return current_users(spark, folder), current_posts(spark, folder)
 
 
-def round_z(df: DataFrame) -> DataFrame:
-    """Round mean, stddev and z-score columns for stable output."""
-    cols = [c for c in df.columns if c in ("mean", "stddev", "abs_z_score") or c.endswith("_z_score")]
-    return df.select(*[F.round(c, Z_DECIMALS).alias(c) if c in cols else F.col(c) for c in df.columns])
+def _as_text(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as ``|``-separated text with a header, and return what was written."""
+    target = scratch_dir(spark, name)
+    write_delimited(df, target, "|")
+    return read_delimited(spark, target, df.schema, "|")
+
+
+def _as_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet, and return what was written."""
+    target = scratch_dir(spark, name)
+    write_table(df, target)
+    return spark.read.schema(df.schema).parquet(target)
 
 
 # --- tables ------------------------------------------------------------------------
 
 def users_flat(spark: SparkSession, folder: str) -> DataFrame:
-    return current_users(spark, folder)
+    return _as_text(spark, current_users(spark, folder), "users-flat")
 
 
 def posts_flat(spark: SparkSession, folder: str) -> DataFrame:
-    return current_posts(spark, folder)
+    return _as_text(spark, current_posts(spark, folder), "posts-flat")
 
 
 def users_posts_merged(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.users_posts_merged(*_both(spark, folder))
+    return _as_text(spark, reports.users_posts_merged(*_both(spark, folder)), "users-posts-merged")
 
 
 def latest_posts(spark: SparkSession, folder: str) -> DataFrame:
-    from feedlens.operators.versions import latest
-    return latest(read_posts(spark, folder))
+    return _as_table(spark, latest(read_posts(spark, folder)), "latest-posts")
 
 
 def latest_profiles(spark: SparkSession, folder: str) -> DataFrame:
-    from feedlens.operators.versions import latest
-    return latest(read_profiles(spark, folder))
+    return _as_table(spark, latest(read_profiles(spark, folder)), "latest-profiles")
 
 
 # --- reports ------------------------------------------------------------------------
@@ -124,7 +126,7 @@ def likes_per_user_iqr_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def likes_per_user_z_score(spark: SparkSession, folder: str) -> DataFrame:
-    return round_z(reports.likes_per_user_z_score(*_both(spark, folder)))
+    return reports.likes_per_user_z_score(*_both(spark, folder))
 
 
 def likes_per_post_iqr(spark: SparkSession, folder: str) -> DataFrame:
@@ -132,7 +134,7 @@ def likes_per_post_iqr(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def likes_per_post_z_score(spark: SparkSession, folder: str) -> DataFrame:
-    return round_z(reports.likes_per_post_z_score(*_both(spark, folder)))
+    return reports.likes_per_post_z_score(*_both(spark, folder))
 
 
 def likes_per_view_iqr(spark: SparkSession, folder: str) -> DataFrame:
@@ -140,7 +142,7 @@ def likes_per_view_iqr(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def likes_per_view_z_score(spark: SparkSession, folder: str) -> DataFrame:
-    return round_z(reports.likes_per_view_z_score(current_posts(spark, folder)))
+    return reports.likes_per_view_z_score(current_posts(spark, folder))
 
 
 def likes_per_reaction_iqr(spark: SparkSession, folder: str) -> DataFrame:
@@ -152,7 +154,7 @@ def likes_per_reaction_iqr_approx(spark: SparkSession, folder: str) -> DataFrame
 
 
 def likes_per_reaction_z_score(spark: SparkSession, folder: str) -> DataFrame:
-    return round_z(reports.likes_per_reaction_z_score(current_posts(spark, folder)))
+    return reports.likes_per_reaction_z_score(current_posts(spark, folder))
 
 
 def engagement_ratios(spark: SparkSession, folder: str) -> DataFrame:
@@ -163,7 +165,7 @@ def engagement_ratios(spark: SparkSession, folder: str) -> DataFrame:
 
 def mean_stddev_of_likes(spark: SparkSession, folder: str) -> DataFrame:
     """n, mean and sample deviation of the likes of all current posts."""
-    return round_z(mean_stddev(current_posts(spark, folder), "likes"))
+    return mean_stddev(current_posts(spark, folder), "likes")
 
 
 def quartiles_exact(spark: SparkSession, folder: str) -> DataFrame:
@@ -244,7 +246,7 @@ def iqr_outliers_by_city(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def z_score_outliers_by_city(spark: SparkSession, folder: str) -> DataFrame:
-    return round_z(insights.z_score_outliers_by_city(*_both(spark, folder)))
+    return insights.z_score_outliers_by_city(*_both(spark, folder))
 
 
 def anomaly_flags_per_post(spark: SparkSession, folder: str) -> DataFrame:
@@ -261,7 +263,6 @@ def profile_versions(spark: SparkSession, folder: str) -> DataFrame:
 
 def filtered_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Ids of current users in the cohort (gender = 'female', exact)."""
-    from feedlens.operators.versions import latest
     return insights.cohort_ids(latest(read_profiles(spark, folder)))
 
 
@@ -327,7 +328,11 @@ def lookup_completeness(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def paged_scan(spark: SparkSession, folder: str) -> DataFrame:
-    return landing.paged_scan(_pages(spark, folder))
+    """All landed posts; the pages that are still missing are written to ``missing-pages-*`` beside."""
+    pages = _pages(spark, folder)
+    missing = landing.restart_missing_pages(pages).where(F.col("resource") == "posts")
+    write_delimited(missing, scratch_dir(spark, "missing-pages"), "|")
+    return landing.paged_scan(pages)
 
 
 def paged_scan_fields(spark: SparkSession, folder: str) -> DataFrame:
@@ -430,3 +435,18 @@ def retry_backoff_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_engagement_by_city(spark: SparkSession, folder: str) -> DataFrame:
     return insights.daily_engagement_by_city(current_users(spark, folder), read_posts(spark, folder))
+
+
+def profiles_as_of(spark: SparkSession, folder: str, as_of: str = "2026-03-15 00:00:00 UTC") -> DataFrame:
+    """Every user as last fetched at or before ``as_of``, to reproduce a past report."""
+    return latest(read_profiles(spark, folder).where(F.col("fetched_at") <= F.lit(as_of).cast("timestamp")))
+
+
+def likes_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of all likes that goes to each tenth of the users, from most to least liked."""
+    return insights.likes_concentration(*_both(spark, folder))
+
+
+def word_engagement(spark: SparkSession, folder: str) -> DataFrame:
+    """Which words of post titles and bodies go with likes."""
+    return insights.word_engagement(latest(read_posts(spark, folder)))

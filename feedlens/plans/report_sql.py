@@ -60,8 +60,8 @@ stats AS (
          CASE WHEN stddev <> 0 THEN ({value} - mean) / stddev END AS z
   FROM vals, stats
 )
-SELECT {select}, round(mean, 6) AS mean, round(stddev, 6) AS stddev,
-       round(z, 6) AS {z_name}, round(abs(z), 6) AS abs_z_score
+SELECT {select}, mean AS mean, stddev AS stddev,
+       z AS {z_name}, abs(z) AS abs_z_score
 FROM scored WHERE abs(z) >= 3
 """
 
@@ -138,8 +138,8 @@ SELECT postId, userId, likes::BIGINT + dislikes AS total_reactions,
 FROM posts_flat"""
 
 MEAN_STDDEV = CURRENT + """
-SELECT count(likes)::BIGINT AS n, round(avg(likes::DOUBLE), 6) AS mean,
-       round(stddev_samp(likes::DOUBLE), 6) AS stddev FROM posts_flat"""
+SELECT count(likes)::BIGINT AS n, avg(likes::DOUBLE) AS mean,
+       stddev_samp(likes::DOUBLE) AS stddev FROM posts_flat"""
 
 QUARTILES_EXACT = CURRENT + """, ranked AS (
   SELECT likes AS v, row_number() OVER (ORDER BY likes) AS rk, count(*) OVER () AS n
@@ -255,8 +255,8 @@ Z_SCORE_OUTLIERS_BY_CITY = CURRENT + """, stats AS (
          CASE WHEN stddev <> 0 THEN (u.total_likes - mean) / stddev END AS z
   FROM user_totals u JOIN stats s ON u.city IS NOT DISTINCT FROM s.city
 )
-SELECT userId, city, total_likes, round(mean, 6) AS mean, round(stddev, 6) AS stddev,
-       round(z, 6) AS total_likes_z_score, round(abs(z), 6) AS abs_z_score
+SELECT userId, city, total_likes, mean AS mean, stddev AS stddev,
+       z AS total_likes_z_score, abs(z) AS abs_z_score
 FROM scored WHERE abs(z) >= 3"""
 
 POST_VERSIONS = """
@@ -373,3 +373,19 @@ snap AS (
 )
 SELECT p.city, p.day, coalesce(a.posts, 0)::BIGINT AS total_posts, a.likes::BIGINT AS total_likes
 FROM pairs p LEFT JOIN agg a ON a.day = p.day AND a.city IS NOT DISTINCT FROM p.city"""
+
+PROFILES_AS_OF = """
+SELECT id, firstName, lastName, gender, address, fetched_at FROM profiles
+WHERE fetched_at <= TIMESTAMP '2026-03-15 00:00:00'
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC) = 1"""
+
+LIKES_CONCENTRATION = """
+WITH known AS (SELECT DISTINCT id AS userId FROM profiles),
+newest AS (SELECT userId, reactions.likes AS likes FROM posts
+           QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC) = 1),
+totals AS (SELECT userId, sum(likes) AS likes FROM newest JOIN known USING (userId) GROUP BY userId HAVING count(likes) > 0),
+placed AS (SELECT likes, row_number() OVER (ORDER BY likes DESC, userId) AS p, count(*) OVER () AS n FROM totals),
+tenths AS (SELECT CAST(ceil(10.0 * p / n) AS INTEGER) AS tenth, count(*) AS users, CAST(sum(likes) AS BIGINT) AS likes
+           FROM placed GROUP BY 1)
+SELECT tenth, users, likes AS total_likes, likes / nullif(sum(likes) OVER (), 0) AS likes_share,
+       sum(likes) OVER (ORDER BY tenth) / nullif(sum(likes) OVER (), 0) AS cumulative_share FROM tenths"""

@@ -45,13 +45,17 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None,
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return ``spark.checkpoint.dir``; set a private temporary one only if unset.
+    """Return ``spark.checkpoint.dir``, the folder that driver and executors share.
 
-    On a cluster the setting names a shared folder and is always respected.
-    The fallback exists for local runs and tests, where no folder is named.
+    Only a local session, where driver and executors are one process, gets a
+    temporary folder if it names none. On a cluster that is an error, since
+    every executor would write to its own disk.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
+        master = spark.sparkContext.master
+        if not (master == "local" or master.startswith("local[")):
+            raise RuntimeError(f"set spark.checkpoint.dir to a folder shared by all executors of {master}")
         current = tempfile.mkdtemp(prefix="feedlens-ckpt-")
         spark.conf.set("spark.checkpoint.dir", current)
     spark.sparkContext.setCheckpointDir(current)

@@ -216,13 +216,15 @@ class PagedApiReader(DataSourceReader):
         self.filter_pair: tuple[str, str] | None = None
         if self.options.get("filter_key"):
             self.filter_pair = (self.options["filter_key"], self.options.get("filter_value", ""))
+        self.filter_value = None
 
     def pushFilters(self, filters):
         for f in filters:
             if (self.filter_pair is None and isinstance(f, EqualTo) and len(f.attribute) == 1
                     and isinstance(f.value, (str, int))):
                 self.filter_pair = (f.attribute[0], str(f.value))
-                continue
+                self.filter_value = f.value
+            # Spark applies every filter again, whatever the API makes of it.
             yield f
 
     def _fields(self) -> list[str]:
@@ -258,8 +260,8 @@ class PagedApiReader(DataSourceReader):
         transport = transport_from(self.options)
         fixed = {}
         if self.filter_pair and self.filter_pair[0] in self.schema.fieldNames():
-            fixed[self.filter_pair[0]] = _convert(self.filter_pair[1],
-                                                  self.schema[self.filter_pair[0]].dataType)
+            value = self.filter_pair[1] if self.filter_value is None else self.filter_value
+            fixed[self.filter_pair[0]] = _convert(value, self.schema[self.filter_pair[0]].dataType)
         skip_failed = self.options.get("failed_pages", "fail") == "skip"
         for skip in partition.skips():
             path = page_path(self.resource, skip, self.page_size, self._fields(), self.filter_pair)
@@ -336,14 +338,15 @@ def lookup_children(keys: DataFrame, key: str, schema: T.StructType = POSTS_SCHE
             for user in batch.column(0).to_pylist():
                 if user is None:
                     continue
-                path, got, skip = f"/users/{user}/posts", 0, 0
+                path, got = f"/users/{user}/posts", 0
                 while path:
                     try:
                         body = fetch(transport, path, headers, int(opts.get("max_attempts", 5)),
                                      float(opts.get("backoff_base", 1.0)), float(opts.get("backoff_max", 10.0)))
                         total, rows = decode_records(body, "posts", schema)
                     except FetchError as err:
-                        if err.status == 404 or skip_failed:
+                        # Only the first page can say that the user is unknown.
+                        if (err.status == 404 and not got) or skip_failed:
                             break
                         raise
                     except ValueError:
@@ -352,16 +355,15 @@ def lookup_children(keys: DataFrame, key: str, schema: T.StructType = POSTS_SCHE
                         raise
                     out.extend((user,) + r for r in rows)
                     got += len(rows)
-                    skip += page_size
                     more = total is not None and got < total and rows
-                    path = f"/users/{user}/posts?limit={page_size}&skip={skip}" if more else None
+                    path = f"/users/{user}/posts?limit={page_size}&skip={got}" if more else None
             if out:
                 names = out_schema.fieldNames()
                 yield pa.RecordBatch.from_pylist([dict(zip(names, r)) for r in out], schema=arrow_schema)
 
-    ids = keys.select(keys[key].cast("bigint").alias("lookup_user")).distinct()
-    if partitions:
-        ids = ids.repartition(partitions, "lookup_user")
+    # Requests take time, not memory: an explicit number of partitions keeps them from being merged.
+    spread = partitions or int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ids = keys.select(keys[key].cast("bigint").alias("lookup_user")).distinct().repartition(spread, "lookup_user")
     return ids.mapInArrow(fetch_batches, out_schema)
 
 

@@ -7,7 +7,7 @@ import duckdb
 
 def norm(v):
     if isinstance(v, float):
-        return round(v, 9)
+        return float(f"{v:.9g}")
     if hasattr(v, "asDict"):
         return tuple(norm(x) for x in v)
     if isinstance(v, dict):

@@ -57,6 +57,8 @@ CASES = {
     "filtered_scan": report_sql.FILTERED_SCAN,
     "cohort_posts": report_sql.COHORT_POSTS,
     "user_posts_text": report_sql.USER_POSTS_TEXT,
+    "profiles_as_of": report_sql.PROFILES_AS_OF,
+    "likes_concentration": report_sql.LIKES_CONCENTRATION,
     "json_page_decode": landing_sql.JSON_PAGE_DECODE,
     "union_batches": landing_sql.UNION_BATCHES,
     "pages_quarantine": landing_sql.PAGES_QUARANTINE,

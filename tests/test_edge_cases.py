@@ -113,12 +113,19 @@ def test_cohort_activity_always_two_rows(spark, frames):
     assert got[False].total_users == 6
 
 
-@pytest.mark.parametrize("distributed", [False, True])
-def test_dense_rank_all_both_ways(spark, distributed):
+def test_dense_rank_all(spark):
     from feedlens.operators.ranking import dense_rank_all
     rows = [(i, v) for i, v in enumerate([5, 3, None, 5, 9, 1, 3, None, 7, 2, 2, 8] * 3)]
     df = spark.createDataFrame(rows, "k int, v bigint")
-    got = {r.k: r.r for r in dense_rank_all(df, "v", "r", distributed=distributed).collect()}
+    got = {r.k: r.r for r in dense_rank_all(df, "v", "r").collect()}
     order = sorted({v for _, v in rows if v is not None}, reverse=True)
     want = {k: (order.index(v) + 1 if v is not None else len(order) + 1) for k, v in rows}
     assert got == want
+
+
+def test_word_engagement_counts_each_post_once(spark):
+    # Made-up posts: composed and decomposed accents, a no-break space, nulls.
+    rows = [(1, "Caf\u00e9 caf\u00e9", "one\u00a0two", (5, 0)), (2, "cafe\u0301", None, (None, 0)), (3, None, "", (9, 1))]
+    posts = spark.createDataFrame(rows, "id long, title string, body string, reactions struct<likes:int,dislikes:int>")
+    got = {r.word: tuple(r)[1:] for r in insights.word_engagement(posts).collect()}
+    assert got == {"caf\u00e9": (2, 5, 2.5), "one": (1, 5, 5.0), "two": (1, 5, 5.0)}

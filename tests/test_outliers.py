@@ -96,20 +96,8 @@ def test_approx_quantiles_within_rank_error(spark):
         assert lo - 0.01 * n <= target <= hi + 0.01 * n
 
 
-def test_second_level_for_large_float_inputs(spark, monkeypatch):
-    from conftest import folder
-    from feedlens.operators import quantiles
-    from feedlens.plans import jobs
-    from feedlens.plans.reports import engagement_ratios
-    small = engagement_ratios(jobs.current_posts(spark, folder("sf0.001")))
-    assert quantiles.default_levels(quantiles.clean_values(small, "likes_per_view"), T.DoubleType()) == 1
+def test_fractional_values_are_split_twice(spark):
     df = frame(spark, [float(v) for v in range(100)], "double")
-    ints = frame(spark, list(range(100)))
-    # A frame without size statistics counts as large.
-    assert quantiles.default_levels(quantiles.clean_values(df, "x"), df.schema["x"].dataType) == 2
-    monkeypatch.setattr(quantiles, "SECOND_LEVEL_BYTES", 0)
-    assert quantiles.default_levels(quantiles.clean_values(df, "x"), df.schema["x"].dataType) == 2
-    assert quantiles.default_levels(quantiles.clean_values(ints, "x"), ints.schema["x"].dataType) == 1
     row = exact_quantiles(df, "x", [0.25, 0.75], ["q1", "q3"], buckets=4).collect()[0]
     assert (row.q1, row.q3) == (24.0, 74.0)
 

@@ -25,7 +25,7 @@ def _job_count(spark, build):
     return after - before
 
 
-@pytest.mark.parametrize("name", ["top_liked_users", "likes_per_user_iqr", "users_posts_merged",
+@pytest.mark.parametrize("name", ["top_liked_users", "likes_per_user_iqr", "engagement_ratios",
                                   "likes_per_reaction_z_score", "city_totals", "posts_upsert_plan",
                                   "pages_quarantine", "anomaly_flags_per_post"])
 def test_building_a_report_starts_no_job(spark, name):
