@@ -46,14 +46,14 @@ class Model(NamedTuple):
     spread: np.ndarray
 
 
-def independent(texts: list[str]) -> list[str]:
+def independent(texts: pa.Array) -> pa.Array:
     """Texts without near copies of earlier ones, whose words would count again and again.
 
     A near copy shares one of eight minimum hashes of three-word shingles.
     """
     factors = np.random.default_rng(8).integers(0, 2**63, 8, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
     seen, kept = set(), []
-    for part in slices(pa.array(texts, pa.string())):
+    for part in slices(texts):
         words = split_words(part)
         bounds = row_bounds(words, part)
         for row, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])):
@@ -61,15 +61,15 @@ def independent(texts: list[str]) -> list[str]:
                 codes = shingles(words.code[a:b], 3)
                 sketch = {(k, int((codes * f).min())) for k, f in enumerate(factors)}
                 if not sketch & seen:
-                    kept.append(texts[part.first + row])
+                    kept.append(part.first + row)
                 seen |= sketch
-    return kept
+    return texts.take(pa.array(kept, pa.int64()))
 
 
-def text_counts(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+def text_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Code of every word, and in how many of the texts it occurs."""
     codes, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    for part in slices(pa.array(texts, pa.string())):
+    for part in slices(texts):
         words = split_words(part)
         bounds = row_bounds(words, part)
         once = [np.unique(words.code[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
@@ -79,10 +79,10 @@ def text_counts(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return codes, counts
 
 
-def _spell(texts: list[str], codes: np.ndarray) -> list[bytes]:
+def _spell(texts: pa.Array, codes: np.ndarray) -> list[bytes]:
     """The lower-case word behind each code, found in the texts."""
     known = {}
-    for part in slices(pa.array(texts, pa.string())):
+    for part in slices(texts):
         words = split_words(part)
         code, at = np.unique(words.code, return_index=True)
         wanted = np.isin(code, codes)
@@ -91,7 +91,7 @@ def _spell(texts: list[str], codes: np.ndarray) -> list[bytes]:
     return [known[c] for c in codes.tolist()]
 
 
-def train_dictionaries(toxic: list[str], ordinary: list[str]) -> tuple[bytes, bytes]:
+def train_dictionaries(toxic: pa.Array, ordinary: pa.Array) -> tuple[bytes, bytes]:
     """Content of the ordinary and of the toxic dictionary."""
     toxic, ordinary = independent(toxic), independent(ordinary)
     (marked, uses), (common, common_uses) = text_counts(toxic), text_counts(ordinary)
@@ -175,13 +175,15 @@ def train(labelled: DataFrame, text: str = "text", label: str = "toxic", sample_
     drawn = F.pmod(hashed, F.lit(1_000_000)) < F.when(
         F.col("label") == 1, int(1e6 * share.get(1, 1))).otherwise(int(1e6 * share.get(0, 1)))
     table = rows.where(drawn).withColumn("part", F.pmod(F.shiftright(hashed, 32), F.lit(3))).toArrow()
-    texts, y = table["text"].to_pylist(), table["label"].to_numpy()
-    order = sorted(range(len(texts)), key=texts.__getitem__)
-    texts, y, part = [texts[i] for i in order], y[order], table["part"].to_numpy()[order]
-    pick = lambda value: [t for t, v, p in zip(texts, y, part) if v == value and p]
-    ordinary, toxic = train_dictionaries(pick(1), pick(0))
+    # Texts stay in Arrow's memory, which is smaller than Python strings and is given back.
+    table = table.sort_by("text").combine_chunks()
+    texts, y, part = table["text"].combine_chunks(), table["label"].to_numpy(), table["part"].to_numpy()
     held = part == 0
-    features = measure(pa.array([t for t, h in zip(texts, held) if h], pa.string()), ordinary, toxic)
+    pick = lambda chosen: texts.filter(pa.array(chosen))
+    ordinary, toxic = train_dictionaries(pick((y == 1) & ~held), pick((y == 0) & ~held))
+    features = measure(pick(held), ordinary, toxic)
+    del table, texts
+    pa.default_memory_pool().release_unused()
     if len(set(y[held].tolist())) < 2:
         prior = (counts.get(1, 0) + 0.5) / (sum(counts.values()) + 1)
         weights = np.append(np.zeros(2 * len(GAINS)), np.log(prior / (1 - prior)))
