@@ -174,7 +174,11 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0
     banded = members.where("bands is not null").select("key", F.explode("bands").alias("band"))
     hubs = (banded.groupBy("band").agg(F.min("key").alias("hub"), F.max("key").alias("last"))
             .where("hub != last").select("band", "hub"))
-    near = connected_components(banded.join(hubs, "band"), "key", "hub")
+    # The hubs of a document belong together: it is linked with the smallest alone, and that one with the
+    # others, which is the same link for all documents that have these hubs.
+    met = banded.join(hubs, "band").groupBy("key").agg(F.collect_set("hub").alias("hubs"))
+    links = met.select(F.array_min("hubs").alias("hub"), F.explode(F.array_append("hubs", F.col("key"))).alias("other"))
+    near = connected_components(links, "hub", "other")
     candidates = (members.where("bands is not null").select("key", "n_shingles")
                   .join(near, F.col("key") == F.col("node")).drop("node").join(docs, "key"))
     links = _confirmed(candidates, words, similarity)
