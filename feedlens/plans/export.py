@@ -155,6 +155,14 @@ def merged_users_as_stored(merged: DataFrame) -> DataFrame:
                          address.alias("address"), "fetched_at")
 
 
+def complete_run(stopped: DataFrame, resumed: DataFrame, out_dir: str) -> str:
+    """Write a resumed fetch run's records, and as text the advertised pages still without an answer."""
+    table = os.path.join(out_dir, "records")
+    write_table(landing.complete_run(stopped, resumed), table)
+    write_delimited(landing.restart_missing_pages(stopped.unionByName(resumed)), os.path.join(out_dir, "missing_pages"))
+    return table
+
+
 def fetch_cohort_posts(api_pages: DataFrame, out_dir: str) -> str:
     """Write the cohort's posts gathered from landed filter and lookup responses."""
     table = os.path.join(out_dir, "cohort_posts")

@@ -397,6 +397,36 @@ def reports_export(spark: SparkSession, folder: str) -> DataFrame:
     return export.export_reports(spark, users, posts, scratch_dir(spark, "reports"))
 
 
+def full_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Bring users and posts up to date from the landed responses, then write every report.
+
+    Invalid records and unparseable bodies are set aside beside the updated
+    tables. Returns the merged table as it was written.
+    """
+    out = scratch_dir(spark, "full-run")
+    pages = _pages(spark, folder)
+    users = spark.read.parquet(export.upsert_users(read_profiles(spark, folder), pages, out))
+    posts = spark.read.parquet(export.upsert_posts(read_posts(spark, folder), pages, out))
+    users, posts = users.select(*activity.USER_COLUMNS), posts.select(*activity.POST_COLUMNS)
+    delivered = os.path.join(out, "reports")
+    export.export_reports(spark, users, posts, delivered)
+    return read_delimited(spark, os.path.join(delivered, "users_posts_merged"),
+                          reports.users_posts_merged(users, posts).schema, "|")
+
+
+def cohort_fetch_flow(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the posts found for the users that the cohort filter returned; account for every user's lookup."""
+    pages = _pages(spark, folder)
+    export.fetch_cohort_posts(pages, scratch_dir(spark, "cohort_posts"))
+    return landing.cohort_lookups(pages)
+
+
+def profile_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every user's names and addresses with their periods, written as a table."""
+    return _as_table(spark, landing.profile_history(read_profiles(spark, folder), _pages(spark, folder)),
+                     "profile-history")
+
+
 # --- the live API, replayed from landed responses -------------------------------------------
 
 def _recorded(folder: str) -> dict[str, str]:

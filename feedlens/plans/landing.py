@@ -331,9 +331,9 @@ def users_upsert(profiles_table: DataFrame, api_pages: DataFrame) -> DataFrame:
     return merge_user_versions(profiles_table, new)
 
 
-def merge_user_versions(profiles_table: DataFrame, records: DataFrame) -> DataFrame:
-    """Stored profiles merged with valid landed user records (``request_id,
-    fetched_at, record_index, userId, firstName, lastName, gender, city, state``)."""
+def _user_versions(profiles_table: DataFrame, records: DataFrame) -> DataFrame:
+    """Stored profiles and valid landed user records (``request_id, fetched_at,
+    record_index, userId, firstName, lastName, gender, city, state``) in one shape."""
     stored = profiles_table.select(
         F.col("id").alias("userId"), "firstName", "lastName", "gender",
         F.col("address.city").alias("city"), F.col("address.state").alias("state"), "fetched_at",
@@ -341,12 +341,33 @@ def merge_user_versions(profiles_table: DataFrame, records: DataFrame) -> DataFr
         F.lit(None).cast("int").alias("record_index"))
     new = records.select("userId", "firstName", "lastName", "gender", "city", "state",
                          "fetched_at", F.lit(True).alias("_from_page"), "request_id", "record_index")
-    both = stored.unionByName(new)
-    return (latest(both, ["userId"], _upsert_order())
+    return stored.unionByName(new)
+
+
+def merge_user_versions(profiles_table: DataFrame, records: DataFrame) -> DataFrame:
+    """Stored profiles merged with valid landed user records: newest version of every user."""
+    return (latest(_user_versions(profiles_table, records), ["userId"], _upsert_order())
             .select("userId", "firstName", "lastName", "gender", "city", "state", "fetched_at",
                     F.when(F.col("_from_page"), "page").otherwise("stored").alias("origin")))
 
 
+def profile_history(profiles_table: DataFrame, api_pages: DataFrame) -> DataFrame:
+    """Every name and address a user has had, and from when to when.
+
+    Successive versions with equal values are one period; the last one is open
+    (``valid_to`` is NULL). Neither repeated nor late rows change a period.
+    """
+    records = checked_user_records(api_pages).where(F.col("reason").isNull())
+    versions = latest(_user_versions(profiles_table, records), ["userId", "fetched_at"], _upsert_order())
+    by_time = Window.partitionBy("userId").orderBy("fetched_at")
+    values = ["firstName", "lastName", "city", "state"]
+    state = F.struct(*values)
+    changes = (versions.withColumn("_before", F.lag(state).over(by_time))
+               .where(F.col("_before").isNull() | ~state.eqNullSafe(F.col("_before"))))
+    return changes.select("userId", *values, F.col("fetched_at").alias("valid_from"),
+                          F.lead("fetched_at").over(by_time).alias("valid_to"))
+
+
 # --- cohort lookups -----------------------------------------------------------------------
 
 def cohort_ids_landed(api_pages: DataFrame) -> DataFrame:
@@ -364,6 +385,58 @@ def cohort_posts_fetch(api_pages: DataFrame) -> DataFrame:
     return latest(mine, ["postId"], P.newest_first()).select(*POST_OUT)
 
 
+def _answers(rows: DataFrame) -> DataFrame:
+    """Add ``records``, ``total`` and ``answered``: when and by which request a
+    row answered with JSON, NULL if it did not. Bodies are dropped."""
+    ok = (F.col("status") == 200) & J.parse("body").isNotNull()
+    return (P.with_records(rows.withColumn("answered", F.when(ok, F.struct("fetched_at", "request_id"))))
+            .withColumn("records", F.when(F.col("answered").isNotNull(), F.col("records"))).drop("body"))
+
+
+def _record_ids() -> Column:
+    return F.transform("records", lambda r: J.as_integer(J.field(r, "id")))
+
+
+def cohort_lookups(api_pages: DataFrame) -> DataFrame:
+    """What became of the posts lookup of every user that the landed cohort filter returned.
+
+    ``outcome`` is ``not_requested``, ``failed`` (no attempt was answered),
+    ``partial`` or ``complete`` (all advertised posts are there, over all pages).
+    """
+    filtered = _answers(api_pages.where(F.col("resource") == "users/filter"))
+    cohort = (filtered.select("source", F.explode(_record_ids()).alias("userId"))
+              .where(F.col("userId").isNotNull()).distinct()
+              .withColumn("address", F.concat(F.lit("/users/"), "userId", F.lit("/posts"))))
+    lookups = _answers(api_pages.where(F.col("resource") == "users/{id}/posts"))
+    # Landed copies add nothing to a maximum or a distinct count.
+    found = (lookups.select("source", F.substring_index("path", "?", 1).alias("address"), "answered", "total",
+                            F.explode_outer(_record_ids()).alias("postId"))
+             .groupBy("source", "address")
+             .agg(F.max("answered").alias("newest"), F.max_by("total", "answered").alias("advertised"),
+                  F.count_distinct("postId").alias("posts"), F.lit(True).alias("requested")))
+    outcome = (F.when(F.col("requested").isNull(), "not_requested").when(F.col("newest").isNull(), "failed")
+               .when(F.col("posts") >= F.col("advertised"), "complete").otherwise("partial"))
+    return (cohort.join(found, ["source", "address"], "left")
+            .select("source", "userId", "advertised", F.coalesce("posts", F.lit(0)).cast("bigint").alias("posts"),
+                    outcome.alias("outcome")))
+
+
+def complete_run(stopped: DataFrame, resumed: DataFrame) -> DataFrame:
+    """Records of a stopped fetch run, with the pages it lacked from the resumed one.
+
+    Both are landed responses. A page (source, resource, skip) that the stopped
+    run has an answer for is kept from there, whatever the resumed run got.
+    Columns: ``source, resource, skip, record_index, id, resumed``.
+    """
+    both = (stopped.withColumn("resumed", F.lit(False)).unionByName(resumed.withColumn("resumed", F.lit(True)))
+            .where((F.col("status") == 200) & F.col("resource").isin(*P.PAGED_RESOURCES) & F.col("skip").isNotNull()))
+    page = F.struct("resumed", _record_ids().alias("ids"))
+    rank = F.when(F.col("answered").isNotNull(), F.struct(~F.col("resumed"), "answered"))
+    pages = _answers(both).groupBy("source", "resource", "skip").agg(F.max_by(page, rank).alias("page"))
+    return pages.select("source", "resource", "skip", F.posexplode("page.ids").alias("record_index", "id"),
+                        F.col("page.resumed").alias("resumed"))
+
+
 def _newest_lookups(api_pages: DataFrame) -> DataFrame:
     pages = (P.parsed_pages(api_pages, ["users/{id}/posts"])
              .withColumn("lookup_user", P.lookup_user()))

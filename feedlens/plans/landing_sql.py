@@ -160,20 +160,62 @@ FROM candidates
 QUALIFY row_number() OVER (PARTITION BY postId ORDER BY fetched_at DESC, from_page DESC,
                            request_id DESC NULLS LAST, record_index DESC NULLS LAST) = 1"""
 
-USERS_UPSERT = _BASE + """, candidates AS (
+_USER_VERSIONS = _BASE + """, candidates AS (
   SELECT id AS userId, firstName, lastName, gender, address.city AS city, address.state AS state, fetched_at,
          0 AS from_page, NULL::BIGINT AS request_id, NULL::BIGINT AS record_index FROM profiles
   UNION ALL
   SELECT id, firstName, lastName, gender, CASE WHEN has_address THEN city END,
          CASE WHEN has_address THEN state END, fetched_at, 1, request_id, record_index
   FROM typed WHERE resource = 'users' AND id_ok
-)
+)"""
+
+USERS_UPSERT = _USER_VERSIONS + """
 SELECT userId, firstName, lastName, gender, city, state, fetched_at,
        CASE WHEN from_page = 1 THEN 'page' ELSE 'stored' END AS origin
 FROM candidates
 QUALIFY row_number() OVER (PARTITION BY userId ORDER BY fetched_at DESC, from_page DESC,
                            request_id DESC NULLS LAST, record_index DESC NULLS LAST) = 1"""
 
+PROFILE_HISTORY = _USER_VERSIONS + """, versions AS (
+  SELECT userId, firstName, lastName, city, state, fetched_at FROM candidates
+  QUALIFY row_number() OVER (PARTITION BY userId, fetched_at ORDER BY from_page DESC, request_id DESC NULLS LAST,
+                             record_index DESC NULLS LAST) = 1
+), compared AS (
+  SELECT *, row_number() OVER w = 1 OR lag(firstName) OVER w IS DISTINCT FROM firstName
+            OR lag(lastName) OVER w IS DISTINCT FROM lastName OR lag(city) OVER w IS DISTINCT FROM city
+            OR lag(state) OVER w IS DISTINCT FROM state AS changed
+  FROM versions WINDOW w AS (PARTITION BY userId ORDER BY fetched_at)
+)
+SELECT userId, firstName, lastName, city, state, fetched_at AS valid_from,
+       lead(fetched_at) OVER (PARTITION BY userId ORDER BY fetched_at) AS valid_to
+FROM compared WHERE changed"""
+
+FULL_RUN = f"""
+SELECT u.userId, u.firstName, u.lastName, u.city, u.state, p.postId, p.views, p.likes, p.dislikes
+FROM ({USERS_UPSERT}) u LEFT JOIN ({POSTS_UPSERT}) p ON p.userId = u.userId"""
+
+COHORT_FETCH_FLOW = _BASE + """, cohort AS (
+  SELECT DISTINCT source, id AS userId FROM typed WHERE resource = 'users/filter' AND id IS NOT NULL
+), lookups AS (
+  SELECT source, split_part(path, '?', 1) AS address, request_id, fetched_at,
+         coalesce(status = 200 AND json_valid(body), false) AS answered,
+         CASE WHEN status = 200 AND json_valid(body) THEN TRY_CAST(json_extract(body, '$.total') AS BIGINT) END AS total
+  FROM dedup WHERE resource = 'users/{id}/posts'
+), asked AS (
+  SELECT source, address, bool_or(answered) AS answered,
+         arg_max(total, (fetched_at, request_id)) FILTER (WHERE answered) AS advertised
+  FROM lookups GROUP BY ALL
+), found AS (
+  SELECT source, split_part(path, '?', 1) AS address, count(DISTINCT id) AS posts
+  FROM typed WHERE resource = 'users/{id}/posts' GROUP BY ALL
+)
+SELECT c.source, c.userId, a.advertised, coalesce(f.posts, 0)::BIGINT AS posts,
+       CASE WHEN a.address IS NULL THEN 'not_requested' WHEN NOT a.answered THEN 'failed'
+            WHEN coalesce(f.posts, 0) >= a.advertised THEN 'complete' ELSE 'partial' END AS outcome
+FROM cohort c
+LEFT JOIN asked a ON a.source = c.source AND a.address = '/users/' || c.userId || '/posts'
+LEFT JOIN found f ON f.source = a.source AND f.address = a.address"""
+
 COHORT_POSTS_FETCH = _BASE + """, cohort AS (
   SELECT DISTINCT id FROM typed WHERE resource = 'users/filter' AND id IS NOT NULL
 )

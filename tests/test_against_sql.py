@@ -76,6 +76,9 @@ CASES = {
     "posts_upsert_plan": landing_sql.POSTS_UPSERT,
     "users_upsert_plan": landing_sql.USERS_UPSERT,
     "cohort_posts_fetch": landing_sql.COHORT_POSTS_FETCH,
+    "cohort_fetch_flow": landing_sql.COHORT_FETCH_FLOW,
+    "profile_history": landing_sql.PROFILE_HISTORY,
+    "full_run": landing_sql.FULL_RUN,
     "csv_sink_roundtrip": report_sql.CSV_SINK_ROUNDTRIP,
     "city_name_variants": report_sql.CITY_NAME_VARIANTS,
     "retry_backoff_audit": landing_sql.RETRY_BACKOFF_AUDIT,
