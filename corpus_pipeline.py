@@ -31,7 +31,7 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -
     """The first document of each group of near duplicates."""
     groups = near_duplicates.group_near_duplicates(docs, words=5, similarity=0.8)
     others = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(others.hint("merge"), "doc_id", "left_anti").select(docs.columns)
 
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -20,11 +20,11 @@ def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
     labels = saved(both.groupBy("node").agg(F.least("node", F.min("near")).alias("component")), "labels")
     while True:
         near = labels.select(F.col("node").alias("near"), F.col("component").alias("near component"))
-        best = both.join(near, "near").groupBy("node").agg(F.min("near component").alias("best"))
-        merged = labels.join(best, "node").select("node", F.col("component").alias("before"),
+        best = both.join(near.hint("merge"), "near").groupBy("node").agg(F.min("near component").alias("best"))
+        merged = labels.join(best.hint("merge"), "node").select("node", F.col("component").alias("before"),
                                                   F.least("component", "best").alias("step"))
         ahead = labels.select(F.col("node").alias("step"), F.col("component").alias("ahead"))
-        moved = merged.join(ahead, "step").select("node", "before", F.least("step", "ahead").alias("component"))
+        moved = merged.join(ahead.hint("merge"), "step").select("node", "before", F.least("step", "ahead").alias("component"))
         labels = saved(moved, "labels")
         if labels.where("component != before").isEmpty():
             return labels.select("node", "component")

@@ -129,7 +129,7 @@ def _confirmed(candidates: DataFrame, words: int, similarity: float) -> DataFram
     """Links (``one``, ``other``) within candidate groups; columns key, text, component, n_shingles."""
     sizes = candidates.groupBy("component").agg(F.sum("n_shingles").alias("total"), F.count("*").alias("members"))
     blocks = F.ceil(F.greatest(F.col("total") / BLOCK_SHINGLES, F.col("members") / BLOCK_DOCUMENTS)).cast("int")
-    placed = (candidates.join(sizes.select(F.col("component"), blocks.alias("blocks")), "component")
+    placed = (candidates.join(sizes.select(F.col("component"), blocks.alias("blocks")).hint("merge"), "component")
               .withColumn("block", F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int")))
     # Every two blocks of a group meet in one task.
     pairs = placed.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
@@ -176,13 +176,13 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0
             .where("hub != last").select("band", "hub"))
     # The hubs of a document belong together: it is linked with the smallest alone, and that one with the
     # others, which is the same link for all documents that have these hubs.
-    met = banded.join(hubs, "band").groupBy("key").agg(F.collect_set("hub").alias("hubs"))
+    met = banded.join(hubs.hint("merge"), "band").groupBy("key").agg(F.collect_set("hub").alias("hubs"))
     links = met.select(F.array_min("hubs").alias("hub"), F.explode(F.array_append("hubs", F.col("key"))).alias("other"))
     near = connected_components(links, "hub", "other")
     candidates = (members.where("bands is not null").select("key", "n_shingles")
-                  .join(near, F.col("key") == F.col("node")).drop("node").join(docs, "key"))
+                  .join(near.hint("merge"), F.col("key") == F.col("node")).drop("node").join(docs.hint("merge"), "key"))
     links = _confirmed(candidates, words, similarity)
     joined = connected_components(links, "one", "other")
-    result = members.join(joined, F.col("first") == F.col("node"), "left")
+    result = members.join(joined.hint("merge"), F.col("first") == F.col("node"), "left")
     return result.select(F.col("key").alias(key), "n_shingles",
                          F.coalesce("component", "first", "key").alias("component_id"))
