@@ -49,7 +49,9 @@ def with_fingerprint(df: DataFrame, text: str, fingerprint: str) -> DataFrame:
     paragraph sums and the counters.
     """
     content = F.coalesce(named(text), F.lit(""))
-    hashed = F.transform(F.split(content, _PHRASE_ENDS, -1), lambda p: F.xxhash64(p))
+    # Separators at the ends of a text or paragraph leave empty phrases, which would not add up.
+    phrases = F.filter(F.split(content, _PHRASE_ENDS, -1), lambda p: p != "")
+    hashed = F.transform(phrases, lambda p: F.xxhash64(p))
     parts = df.withColumns({
         "paragraph hashes": F.transform(F.split(content, "\n", -1), lambda p: F.xxhash64(p)),
         "phrase hashes 0": hashed,
@@ -88,12 +90,13 @@ def likeness(df: DataFrame, one: str, others: dict[str, str]) -> DataFrame:
     """
     names = dict.fromkeys([one, *others.values()])
     wide = df.withColumns({f"{n} centred": _centred(named(n)) for n in names})
-    square = lambda values: F.aggregate(values, F.lit(0.0), lambda total, x: total + x * x)
+    total = lambda values: F.aggregate(values, F.lit(0.0), lambda before, x: before + x)
+    square = lambda values: F.aggregate(values, F.lit(0.0), lambda before, x: before + x * x)
 
     def compare(a: str, b: str) -> Column:
         first, second = named(f"{a} centred"), named(f"{b} centred")
-        apart = square(F.zip_with(first, second, lambda x, y: x - y))
-        near = 1 - apart / F.greatest(square(first) + square(second), F.lit(1.0))
+        # One minus the squared distance over the sum of squares; 0 if neither text has a phrase.
+        near = 2 * total(F.zip_with(first, second, lambda x, y: x * y)) / F.greatest(square(first) + square(second), F.lit(1.0))
         return F.when(named(a) == named(b), 1.0).otherwise(F.least(F.lit(1.0), F.greatest(F.lit(0.0), near)))
 
     return wide.withColumns({new: compare(one, other) for new, other in others.items()}).drop(
