@@ -71,8 +71,10 @@ def _numbers(code: np.ndarray, held: np.ndarray, numbers: np.ndarray) -> tuple[n
 def train(docs: DataFrame, text: str = "text", sample_tokens: int = 1_000_000) -> Model:
     """Count all words, and fit the network to a sample of texts with about ``sample_tokens`` words.
 
-    The sample follows from the texts' hashes. All counts, and the
-    probabilities of rare words with them, are those of the whole corpus.
+    The sample follows from the texts' hashes. It has each text once and no
+    null ones, so copies neither fill the driver nor crowd out other texts. All
+    counts, and the probabilities of rare words with them, are those of the
+    whole corpus.
     """
     counts = saved(count_words(docs, text), "word-counts")
     sizes = counts.groupBy(F.floor(F.log2("n")).alias("size")).agg(F.count("*").alias("words"), F.sum("n").alias("n")).collect()
@@ -93,10 +95,15 @@ def train(docs: DataFrame, text: str = "text", sample_tokens: int = 1_000_000) -
     numbers[top] = np.arange(len(top)) + 2
     ends = counts.where(F.col("code") == _END_CODE).agg(F.sum("n")).first()[0] or 0
     rare = tokens - ends - int(held_counts[top].sum())
-    share = int(1e6 * min(1.0, sample_tokens / max(tokens, 1)))
-    sample = docs.select(named(text).alias("text")).where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) <= share).toArrow()
+    texts = docs.select(named(text).alias("text")).where(F.col("text").isNotNull())
+    # Copies count in ``tokens``, but not in the sample.
+    lengths = (texts.groupBy(F.xxhash64("text").alias("hash")).agg(F.count("*").alias("n"), F.max(F.length("text") + 1).alias("length"))
+               .agg(F.sum("length"), F.sum(F.col("length") * F.col("n"))).first())
+    distinct_tokens = tokens * (lengths[0] or 0) / (lengths[1] or 1)
+    share = int(1e6 * min(1.0, sample_tokens / max(distinct_tokens, 1)))
+    sample = texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) <= share).distinct().toArrow()
     stream = []
-    for part in slices(pa.array(sorted(t or "" for t in sample["text"].to_pylist()), pa.string())):
+    for part in slices(pa.array(sorted(sample["text"].to_pylist()), pa.string())):
         found = split_words(part)
         ends_at = np.searchsorted(found.row, np.arange(1, len(part.offsets)))
         stream.append(np.insert(_numbers(found.code, held, numbers)[1], ends_at, recurrent.END))

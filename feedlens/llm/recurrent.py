@@ -154,6 +154,9 @@ def train(words: np.ndarray, counts: np.ndarray, streams: int = 32, window: int
     Few words are gone through more often, until there are ``least_steps`` updates.
     """
     net = new_network(counts)
+    if 0 < len(words) < streams * window:
+        # Too few for one update: let them follow each other several times.
+        words = np.tile(words, -(-streams * window // len(words)))
     columns = len(words) // streams
     table = words[:columns * streams].reshape(streams, columns).T
     mean, square = [np.zeros_like(w) for w in net], [np.zeros_like(w) for w in net]
