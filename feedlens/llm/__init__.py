@@ -13,4 +13,7 @@ them to a folder of tables. Nothing else in the library imports this package.
 * ``mixing``          sources mixed to target weights by hash thresholds
 * ``fingerprints``    additive fingerprints of documents
 * ``contamination``   benchmark passages in documents
+* ``manifest``        Merkle tree over a table, with a proof for every row
+* ``language_id``     mixture of languages of each document
+* ``ranked_search``   the best documents for each of many queries
 """

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.llm import contamination, fingerprints, language_model, line_chunks, mixing, near_duplicates, repeats, secrets, toxicity, url_rules
+from feedlens.llm import (contamination, fingerprints, language_id, language_model, line_chunks, manifest, mixing,
+                          near_duplicates, ranked_search, repeats, secrets, toxicity, url_rules)
 
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 TOXIC_FROM = 0.7
@@ -109,3 +110,25 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     return language_model.score_documents(docs, model).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
         "base_score", "score")
+
+
+def manifest_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Proof of every document against one root digest; a seventh is checked with a wrong ``n_chars``, which shows."""
+    tampered = F.when(_fold("doc_id", 7) == 0, F.col("n_chars") + 1).otherwise(F.col("n_chars"))
+    found = manifest.prove_rows(_table(spark, folder, "documents"), ["doc_id", "source", "lang", "n_chars", "text"],
+                                {"n_chars": tampered})
+    return found.select("doc_id", "leaf", "subroot", "root", F.sha2(F.col("proof").cast("binary"), 256).alias("proof_sha256"),
+                        "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Languages of every document, by the spelling of the documents outside fold 2 of 4."""
+    docs = _table(spark, folder, "documents")
+    held_out = _fold("doc_id", 4) == 2
+    found = language_id.identify_languages(docs, language_id.train(docs.where(~held_out)), keep=["doc_id"])
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "languages", "shares")
+
+
+def documents_for_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that fit each benchmark item best."""
+    return ranked_search.rank_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
