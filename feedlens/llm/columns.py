@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -18,6 +18,11 @@ def named(name: str):
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def drawn(hashed: Column, share: Column | float) -> Column:
+    """Whether a 64-bit hash belongs to a random share of all hashes, however small it is."""
+    return hashed.bitwiseAND(F.lit(2**63 - 1)).cast("double") <= share * F.lit(2.0**63)
+
+
 def append_columns(df: DataFrame, inputs: list[str], added: T.StructType,
                    compute: Callable[..., list[pa.Array]], keep: list[str] | None = None) -> DataFrame:
     """Return the ``keep`` columns of ``df`` (default all) followed by the ``added`` ones.

@@ -14,8 +14,6 @@ likeness of two documents follows from their fingerprints alone.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +24,7 @@ WHOLE = 4
 COUNTER_BITS = 20
 PER_COMPONENT = 3
 HASHES = 2
+RANGE_ROWS = 20_000
 
 _MODULUS = (1 << 60) - 1
 _FIRST_BITS = sum(1 << (COUNTER_BITS * k) for k in range(PER_COMPONENT))
@@ -86,7 +85,8 @@ def _centred(fingerprint: Column) -> Column:
 def likeness(df: DataFrame, one: str, others: dict[str, str]) -> DataFrame:
     """Add, per new column, the likeness (0 to 1) of fingerprint ``one`` to another one.
 
-    1 for equal fingerprints; about 0 for texts without a common phrase.
+    1 for equal fingerprints; about 0 for texts without a common phrase. Counters hold texts of up to 2**20 - 1
+    phrases; the likeness of longer ones means nothing, but equal ones still have 1.
     """
     names = dict.fromkeys([one, *others.values()])
     wide = df.withColumns({f"{n} centred": _centred(named(n)) for n in names})
@@ -103,30 +103,40 @@ def likeness(df: DataFrame, one: str, others: dict[str, str]) -> DataFrame:
         *[f"{n} centred" for n in names])
 
 
+def _with_range(df: DataFrame, key: str) -> DataFrame:
+    """Add the ``range`` of each row: ranges ascend as keys descend, null keys are in the last one.
+
+    Quantiles cut the keys in up to a thousand pieces, and even steps cut these into ranges of about
+    ``RANGE_ROWS`` rows.
+    """
+    pieces = min(1000, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    cuts = df.where(named(key).isNotNull()).approxQuantile(key, [k / pieces for k in range(pieces + 1)], 0.2 / pieces)
+    cuts = sorted(set(cuts), reverse=True) or [0.0]
+    steps = df.count() // (RANGE_ROWS * pieces) + 1
+    value = named(key).cast("double")
+    piece = F.least(F.size(F.filter(F.lit(cuts), lambda c: c > value)), F.lit(max(len(cuts) - 1, 1)))
+    high, low = F.get(F.lit(cuts), F.greatest(piece - 1, F.lit(0))), F.get(F.lit(cuts), piece)
+    step = F.floor((high - value) / F.greatest(high - low, F.lit(1.0)) * steps)
+    inner = F.greatest(F.lit(0), F.least(F.coalesce(step, F.lit(0)), F.lit(steps - 1)))
+    return df.withColumn("range", F.when(value.isNull(), (len(cuts) + 1) * steps).otherwise(piece * steps + inner).cast("long"))
+
+
 def with_next(df: DataFrame, key: str, carried: list[str], prefix: str = "next ") -> DataFrame:
     """Add the ``carried`` columns of the row with the next lower ``key``; after the last comes the first.
 
     Rows are dealt out by ranges of the numeric key. Each range also gets the
-    first row of the one after it, so neighbours across a border meet too; the
-    driver sees one key per range. Null keys come last, and rows with equal
-    keys follow each other by their carried columns.
+    first row of the one after it, so neighbours across a border meet too. Null
+    keys come last, and rows with equal keys follow each other by their carried
+    columns.
     """
-    pieces = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cuts = df.where(named(key).isNotNull()).approxQuantile(key, [k / pieces for k in range(1, pieces)], 0.2 / pieces)
-    cuts = F.array(*[F.lit(c) for c in sorted(set(cuts))]).cast("array<double>")
-    above = F.size(F.filter(cuts, lambda c: c > named(key).cast("double")))
-    ranged = df.withColumn("range", F.when(named(key).isNull(), F.size(cuts)).otherwise(above))
-    firsts = [r for r in ranged.groupBy("range").agg(F.max(named(key)).alias("first")).orderBy("range").collect()]
-    if not firsts:
-        return ranged.withColumns({prefix + c: named(c) for c in carried}).drop("range")
-    # The first row of each range ends the range before it, and the very first one ends the last.
-    ends = ranged.withColumn("range", reduce(
-        lambda rest, n: F.when(named(key).eqNullSafe(F.lit(firsts[n]["first"])), firsts[n - 1]["range"]).otherwise(rest),
-        range(len(firsts)), F.lit(None).cast("int")))
-    known = [r["first"] for r in firsts if r["first"] is not None]
-    is_first = named(key).isin(known) | (named(key).isNull() if len(known) < len(firsts) else F.lit(False))
+    ranged = _with_range(df, key)
+    # One row per range: its first key, and the range that this key's row ends. The very first one ends the last.
+    every = Window.orderBy("range")
+    borders = ranged.groupBy("range").agg(F.max(named(key)).alias("first")).select(
+        F.coalesce(F.lag("range").over(every), F.last("range").over(every.rowsBetween(0, Window.unboundedFollowing))).alias("range"),
+        "first")
     row = F.struct(named(key).alias("key"), *[named(c).alias(f"carried {i}") for i, c in enumerate(carried)])
-    ends = (ends.where(is_first).groupBy("range").agg(F.max(row).alias("row"))
+    ends = (df.join(F.broadcast(borders), named(key).eqNullSafe(F.col("first"))).groupBy("range").agg(F.max(row).alias("row"))
             .select("range", F.col("row.key").alias(key),
                     *[F.col("row").getField(f"carried {i}").alias(c) for i, c in enumerate(carried)],
                     F.lit(True).alias("border")))

@@ -23,9 +23,8 @@ def _fold(key: str, folds: int) -> Column:
 
 def toxicity_model(spark: SparkSession, folder: str) -> toxicity.Model:
     """Fitted to the labelled documents outside fold 1 of 3."""
-    labels = _table(spark, folder, "labels").select("doc_id", "toxic")
-    known = _table(spark, folder, "documents").where(_fold("doc_id", 3) != 1).select("doc_id", "text")
-    return toxicity.train(known.join(labels, "doc_id"))
+    known = _table(spark, folder, "documents").where(_fold("doc_id", 3) != 1)
+    return toxicity.train(known, _table(spark, folder, "labels"))
 
 
 def score_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedlens.llm import recurrent
-from feedlens.llm.columns import append_columns, named
+from feedlens.llm.columns import append_columns, drawn, named
 from feedlens.llm.storage import saved
 from feedlens.llm.words import slices, split_words
 from feedlens.session import ship_package
@@ -100,8 +100,8 @@ def train(docs: DataFrame, text: str = "text", sample_tokens: int = 1_000_000) -
     lengths = (texts.groupBy(F.xxhash64("text").alias("hash")).agg(F.count("*").alias("n"), F.max(F.length("text") + 1).alias("length"))
                .agg(F.sum("length"), F.sum(F.col("length") * F.col("n"))).first())
     distinct_tokens = tokens * (lengths[0] or 0) / (lengths[1] or 1)
-    share = int(1e6 * min(1.0, sample_tokens / max(distinct_tokens, 1)))
-    sample = texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) <= share).distinct().toArrow()
+    share = min(1.0, sample_tokens / max(distinct_tokens, 1))
+    sample = texts.where(drawn(F.xxhash64("text"), share)).distinct().toArrow()
     stream = []
     for part in slices(pa.array(sorted(sample["text"].to_pylist()), pa.string())):
         found = split_words(part)
@@ -127,8 +127,8 @@ def score_documents(docs: DataFrame, model: Model, key: str = "doc_id", text: st
     Tokens are the words and the end of the text, so a null or empty text has
     one. ``n_known`` counts those that the training documents have.
     ``base_score`` is the log10 probability by word counts alone with one added
-    to each, ``score`` that of the network. Rows with equal keys must have
-    equal texts.
+    to each, ``score`` that of the network. Every row is scored by itself, also
+    where rows or keys repeat or are null.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model._replace(counts=None))
     base_total = model.tokens + model.distinct + 1
@@ -160,18 +160,20 @@ def score_documents(docs: DataFrame, model: Model, key: str = "doc_id", text: st
         return [pa.array(np.diff(bounds) + 1), pa.array(np.concatenate(n_known)), pa.array(np.concatenate(base)),
                 pa.array(likelihood + np.concatenate(rare_score)), pa.array(others, pa.list_(pa.int64()))]
 
-    scored = saved(append_columns(docs, [text], _PARTS, compute, [key]), "scores")
-    other = scored.select(named(key).alias("key"), F.explode("other_words").alias("code"))
+    # Rare words find back to their row by its number, which stays the same once it is written.
+    rows = docs.select(named(key), named(text), F.monotonically_increasing_id().alias("row number"))
+    scored = saved(append_columns(rows, [text], _PARTS, compute, [key, "row number"]), "scores")
+    other = scored.select("row number", F.explode("other_words").alias("code"))
     rest = model.counts.where((F.col("n") < model.least) & (F.col("code") != _END_CODE))
     log = lambda total: F.sum(F.col("times") * F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(float(total))))
-    looked_up = (other.groupBy("key", "code").agg(F.count("*").alias("times")).join(rest, "code", "left")
-                 .groupBy(F.col("key").alias("its key"))
+    looked_up = (other.groupBy("row number", "code").agg(F.count("*").alias("times")).join(rest, "code", "left")
+                 .groupBy("row number")
                  .agg(F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("more_known"),
                       log(base_total).alias("more_base"), log(rare_total).alias("more_score")))
     ends = model.counts.where(F.col("code") == _END_CODE).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     end_score = float(np.log10((ends + 1) / base_total))
     known = F.col("n_known") + F.coalesce("more_known", F.lit(0)) + F.lit(int(ends > 0))
-    return scored.join(looked_up, named(key).eqNullSafe(F.col("its key")), "left").select(
+    return scored.join(looked_up, "row number", "left").select(
         named(key), "n_tokens", known.cast("long").alias("n_known"),
         (F.col("base_score") + F.coalesce("more_base", F.lit(0.0)) + F.lit(end_score)).alias("base_score"),
         (F.col("score") + F.coalesce("more_score", F.lit(0.0))).alias("score"))

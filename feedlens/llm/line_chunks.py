@@ -71,6 +71,17 @@ def with_passages(df: DataFrame, text: str, passage_words: int) -> DataFrame:
     return df.withColumn("cut", _let(_let(lines, contents), cut))
 
 
+def _repeated(passages: Column, marks: Column) -> Column:
+    """Passages whose mark is among ``marks`` or belongs to an earlier one of the same text.
+
+    After sorting, such a passage follows an entry with its mark, so long texts need no search per passage.
+    """
+    known = F.transform(marks, lambda m: F.struct(m.alias("mark"), F.lit(0).alias("first"), F.lit(0).alias("lines")))
+    own = F.transform(passages, lambda p: F.struct(p["mark"].alias("mark"), p["first"].alias("first"), p["lines"].alias("lines")))
+    return _let(F.array_sort(F.concat(known, own)),
+                lambda x: F.filter(x, lambda p, k: (p["lines"] > 0) & (F.get(x, k - 1)["mark"] == p["mark"])))
+
+
 def drop_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", passage_words: int = 20,
                            removed: str = "removed_passages") -> DataFrame:
     """Remove passages that a document with a lower key, or an earlier place in the text, has too.
@@ -99,7 +110,7 @@ def drop_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "te
     # Compare the suspected passages themselves: group them by their text.
     its_text = lambda s, p: F.array_join(F.slice(s["cut"]["contents"], p["first"], p["lines"]), "\n")
     suspected = lambda s: F.transform(
-        F.filter(s["cut"]["passages"], lambda p: F.array_contains(s["suspects"], p["mark"])),
+        _repeated(s["cut"]["passages"], s["suspects"]),
         lambda p: F.struct(its_text(s, p).alias("text"), p["mark"].alias("mark")))
     same = (held.where(F.col("suspects").isNotNull())
             .select("key", F.explode(_let(F.struct("cut", "suspects"), suspected)).alias("passage"))
@@ -110,9 +121,7 @@ def drop_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "te
     foreign = F.array_except(F.coalesce("suspects", none), F.coalesce("own", none))
 
     def repeated_lines(s: Column) -> Column:
-        again = F.filter(s["passages"], lambda p, k: F.array_contains(s["foreign"], p["mark"])
-                         | (F.array_position(s["marks"], p["mark"]) <= k))
-        lines = F.flatten(F.transform(again, lambda p: F.sequence(p["first"], p["first"] + p["lines"] - 1)))
+        lines = F.flatten(F.transform(_repeated(s["passages"], s["foreign"]), lambda p: F.sequence(p["first"], p["first"] + p["lines"] - 1)))
         any_again = (F.size(s["foreign"]) > 0) | (F.size(F.array_distinct(s["marks"])) < F.size(s["marks"]))
         return F.when(any_again, F.array_distinct(lines)).otherwise(F.array().cast("array<int>"))
 

@@ -77,11 +77,15 @@ def stretches(offsets: np.ndarray, data: np.ndarray, length: int) -> tuple[np.nd
 
 
 def _first_of(group: np.ndarray, key: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Order by group, key and start, and whether each in that order is the first of its group."""
+    """Order by group, key and start, and whether each in that order is the first of its group.
+
+    A repeated row has the same places again. They are no earlier strings, so each place is there once.
+    """
     order = np.lexsort((start, key, group))
     first = np.ones(len(order), bool)
     first[1:] = group[order][1:] != group[order][:-1]
-    return order, first
+    fresh = first | np.append(True, (np.diff(key[order]) != 0) | (np.diff(start[order]) != 0))[:len(order)]
+    return order[fresh], first[fresh]
 
 
 def _whole_groups(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.Table]:
@@ -166,7 +170,9 @@ def repeated_starts(texts: list[bytes], length: int) -> list[np.ndarray]:
 def _compare_bytes(length: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_groups(batches, "filed"):
-            table = table.sort_by([("key", "ascending"), ("start", "ascending")])
+            table = table.sort_by([("key", "ascending"), ("start", "ascending"), ("text", "ascending")])
+            place = np.stack([table["key"].to_numpy(), table["start"].to_numpy()])
+            table = table.filter(pa.array(np.append(True, np.diff(place, axis=1).any(0))))
             found = repeated_starts(table["text"].to_pylist(), length)
             counts = [len(f) for f in found]
             starts = np.concatenate(found) + np.repeat(table["start"].to_numpy(), counts)
@@ -186,7 +192,8 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 100, key: str = "doc_id
 
     Texts count as UTF-8; a null text is empty. ``key`` is a whole number and
     orders the documents; rows without one are returned whole and nothing is
-    compared with them. Rows with equal keys lose the same places. Columns of
+    compared with them. Rows with equal keys are one document: a repeated row
+    loses what the single row would. Columns of
     ``docs`` that have the name of an added one are replaced.
     """
     ship_package(docs.sparkSession)

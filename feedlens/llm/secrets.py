@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedlens.llm.columns import append_columns, named
+from feedlens.llm.columns import append_columns, drawn, named
 from feedlens.llm.words import Slice, Words, row_bounds, slices, split_words
 
 KINDS = ("assign", "access", "hex", "model")
@@ -206,8 +206,8 @@ def train(docs: DataFrame, text: str = "text", sample_rows: int = 6_000, length:
     """
     texts = docs.select(named(text).alias("text")).where(F.col("text") != "")
     total = texts.count()
-    share = int(1e6 * min(1.0, sample_rows / max(total, 1)))
-    sample = pa.array(sorted(texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share).distinct()
+    share = min(1.0, sample_rows / max(total, 1))
+    sample = pa.array(sorted(texts.where(drawn(F.xxhash64("text"), share)).distinct()
                              .toArrow()["text"].to_pylist()), pa.string())
     shapes, kinds, tags = [], [], []
     for part in slices(sample):

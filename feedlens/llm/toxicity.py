@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedlens.llm.columns import append_columns, named
+from feedlens.llm.columns import append_columns, drawn, named
+from feedlens.llm.storage import saved
 from feedlens.llm.words import row_bounds, shingles, slices, split_words
 
 # Words per window, and the most bytes of one; a longer window is cut in pieces.
@@ -158,23 +159,36 @@ def calibrate(ordinary: bytes, toxic: bytes, features: np.ndarray, label: np.nda
     return model
 
 
-def train(labelled: DataFrame, text: str = "text", label: str = "toxic", sample_rows: int = 8_000) -> Model:
-    """Fit the model to a sample of labelled texts, at most about ``sample_rows`` of either label.
+def _labelled_sample(docs: DataFrame, labels: DataFrame, key: str, text: str, label: str, sample_rows: int,
+                     sample_chars: int) -> tuple[DataFrame, dict[int, int], dict[int, float]]:
+    """A sample of distinct labelled texts, how many of each label there are, and the shares drawn.
 
-    Rows without a text or a label of 0 or 1 are left out. Equal texts have
-    one hash and are sampled together, so the sample does not depend on the
-    order of rows. Two thirds of it train the dictionaries, the rest the
-    calibration. Without texts of both labels, every score is the share of
-    toxic ones.
+    Texts are drawn by their hashes, so only those of the sample are moved.
     """
-    hashed = F.xxhash64(named(text))
-    rows = (labelled.select(named(text).alias("text"), named(label).cast("int").alias("label"))
-            .where(F.col("text").isNotNull() & F.col("label").isin(0, 1)).distinct())
-    counts = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
-    share = {k: min(1.0, sample_rows / n) for k, n in counts.items()}
-    drawn = F.pmod(hashed, F.lit(1_000_000)) < F.when(
-        F.col("label") == 1, int(1e6 * share.get(1, 1))).otherwise(int(1e6 * share.get(0, 1)))
-    table = rows.where(drawn).withColumn("part", F.pmod(F.shiftright(hashed, 32), F.lit(3))).toArrow()
+    hashed = docs.select(named(key).alias("key"), F.xxhash64(named(text)).alias("hash"), F.length(named(text)).alias("size"))
+    marked = labels.select(named(key).alias("key"), named(label).cast("int").alias("label")).where("label in (0, 1)")
+    known = saved(hashed.where("size is not null").join(marked, "key").groupBy("hash", "label")
+                  .agg(F.min("key").alias("key"), F.max("size").alias("size")), "labelled-texts")
+    sizes = {r["label"]: r for r in known.groupBy("label").agg(F.count("*").alias("n"), F.sum("size").alias("size")).collect()}
+    share = {k: min(1.0, sample_rows / r["n"], sample_chars / max(r["size"], 1)) for k, r in sizes.items()}
+    chosen = known.where(drawn(F.col("hash"), F.when(F.col("label") == 1, share.get(1, 1.0)).otherwise(share.get(0, 1.0))))
+    texts = docs.select(named(key).alias("key"), named(text).alias("text")).join(F.broadcast(chosen.drop("size")), "key")
+    part = F.pmod(F.xxhash64("hash"), F.lit(3)).alias("part")
+    texts = texts.where(F.xxhash64("text") == F.col("hash")).select("text", "label", part).distinct()
+    return texts, {k: r["n"] for k, r in sizes.items()}, share
+
+
+def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic",
+          sample_rows: int = 8_000, sample_chars: int = 30_000_000) -> Model:
+    """Fit the model to a sample of the texts that ``labels`` marks by their ``key``.
+
+    The sample has about ``sample_rows`` texts and ``sample_chars`` characters of either label at most. Rows
+    without a text, or with a label other than 0 and 1, are left out. Equal texts count once, so neither repeated
+    rows nor their order matter. Two thirds of the sample train the dictionaries, the rest the calibration. Without
+    texts of both labels, every score is the share of toxic ones.
+    """
+    sample, counts, share = _labelled_sample(docs, labels, key, text, label, sample_rows, sample_chars)
+    table = sample.toArrow()
     # Texts stay in Arrow's memory, which is smaller than Python strings and is given back.
     table = table.sort_by("text").combine_chunks()
     texts, y, part = table["text"].combine_chunks(), table["label"].to_numpy(), table["part"].to_numpy()
@@ -197,8 +211,8 @@ def score_toxicity(docs: DataFrame, model: Model, text: str = "text", score: str
     """Add the probability, from 0 to 1, that a text is toxic.
 
     Whole texts are scored, whatever their length. A null or empty text has no
-    window and gets the score of a text without any sign of toxicity. A column
-    that has the name of the score is replaced.
+    window and gets the score of a text without any sign of toxicity. Repeated
+    rows get equal scores. A column that has the name of the score is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
