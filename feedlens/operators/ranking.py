@@ -66,3 +66,26 @@ def dense_rank_all(df: DataFrame, by: str, name: str, buckets: int = 64, accurac
     distinct = counts.agg(F.coalesce(F.sum("_c"), F.lit(0)).alias("_d"))
     out = df.join(ranks, df[by] == ranks["_v"], "left").drop("_v").crossJoin(F.broadcast(distinct))
     return out.withColumn(name, F.coalesce(F.col(name), (F.col("_d") + 1).cast("int"))).drop("_d")
+
+
+def competition_ranks(df: DataFrame, ranks: dict[str, str], buckets: int = 256, accuracy: int = 4096) -> DataFrame:
+    """Add, for every column and new name in ``ranks``, 1 + the number of rows with a greater value.
+
+    Equal values share a rank; NULL has none. All columns are ranked at once: rows are counted per distinct
+    value, running counts over buckets of values say how many come before each bucket, and values are ordered
+    inside their own bucket only.
+    """
+    from feedlens.operators.quantiles import sketch_edges, with_bucket
+    each = F.explode(F.array(*[F.struct(F.lit(i).alias("_s"), F.col(c).alias("_v")) for i, c in enumerate(ranks)]))
+    counts = (df.select(each.alias("_x")).select("_x.*").where(F.col("_v").isNotNull())
+              .groupBy("_s", "_v").agg(F.count(F.lit(1)).alias("_c")))
+    bucketed = with_bucket(counts, sketch_edges(counts, ["_s"], buckets, accuracy), ["_s"], buckets, ["_c"])
+    greater = lambda w, n: F.coalesce(F.sum(n).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    sizes = bucketed.groupBy("_s", "_b").agg(F.sum("_c").alias("_n"))
+    sizes = sizes.select("_s", "_b", greater(Window.partitionBy("_s").orderBy(F.desc("_b")), "_n").alias("_before"))
+    inside = greater(Window.partitionBy("_s", "_b").orderBy(F.desc("_v")), "_c")
+    found = bucketed.withColumn("_inside", inside).join(sizes, ["_s", "_b"])
+    for i, (column, name) in enumerate(ranks.items()):
+        own = found.where(F.col("_s") == i).select(F.col("_v").alias("_of"), (F.col("_before") + F.col("_inside") + 1).alias(name))
+        df = df.join(own, F.col(column) == F.col("_of"), "left").drop("_of")
+    return df

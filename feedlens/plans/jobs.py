@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from feedlens.operators import activity
 from feedlens.operators.quantiles import approx_quantiles, exact_quantiles, mean_stddev
 from feedlens.operators.versions import latest
-from feedlens.plans import export, insights, landing, reports
+from feedlens.plans import changes, export, insights, landing, reports
 from feedlens.session import scratch_dir
 from feedlens.sinks import read_delimited, write_delimited, write_table
 from feedlens.sources import live
@@ -427,6 +427,42 @@ def profile_history(spark: SparkSession, folder: str) -> DataFrame:
                      "profile-history")
 
 
+def _valid_posts(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.checked_post_records(_pages(spark, folder)).where(F.col("reason").isNull())
+
+
+def _valid_users(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.checked_user_records(_pages(spark, folder)).where(F.col("reason").isNull())
+
+
+def like_rank_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """How the landed posts move every user in the ranking by likes."""
+    users = landing.merge_user_versions(read_profiles(spark, folder), _valid_users(spark, folder))
+    return changes.like_rank_changes(users, landing.post_versions(read_posts(spark, folder), _valid_posts(spark, folder)))
+
+
+def posts_with_city_then(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of a post with the city its author lived in at that time."""
+    history = landing.profile_history(read_profiles(spark, folder), _pages(spark, folder))
+    return changes.posts_with_city_then(landing.post_versions(read_posts(spark, folder), _valid_posts(spark, folder)), history)
+
+
+def city_totals_update(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the totals per city, then apply what the landed users and posts change; compare both states."""
+    stored, updated = scratch_dir(spark, "city-totals"), scratch_dir(spark, "city-totals-updated")
+    users, posts = current_users(spark, folder, ["fetched_at"]), current_posts(spark, folder, ["fetched_at"])
+    changes.store_city_totals(users, posts, stored)
+    changes.update_city_totals(stored, users, posts, _valid_users(spark, folder), _valid_posts(spark, folder), updated)
+    cities = [spark.read.parquet(os.path.join(at, "cities")) for at in (stored, updated)]
+    return changes.compare_city_totals(*cities)
+
+
+def like_baselines_by_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Like statistics of every period of days, from daily summaries that are written first."""
+    posts = current_posts(spark, folder, ["fetched_at"])
+    return changes.like_baselines(_as_table(spark, changes.daily_like_summaries(posts), "daily-likes"))
+
+
 # --- the live API, replayed from landed responses -------------------------------------------
 
 def _recorded(folder: str) -> dict[str, str]:

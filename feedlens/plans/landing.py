@@ -297,7 +297,7 @@ def post_counter_changes(posts_current: DataFrame, api_pages: DataFrame) -> Data
                                           "likes_after", "dislikes_before", "dislikes_after")
 
 
-def _upsert_order() -> list[Column]:
+def newest_version_first() -> list[Column]:
     # Newest stamp wins; on equal stamps a landed record beats a stored row,
     # then the greater request_id, then the later array position.
     return [F.col("fetched_at").desc(), F.col("_from_page").desc(),
@@ -309,9 +309,9 @@ def posts_upsert(posts_table: DataFrame, api_pages: DataFrame) -> DataFrame:
     return merge_post_versions(posts_table, valid_post_records(api_pages))
 
 
-def merge_post_versions(posts_table: DataFrame, records: DataFrame) -> DataFrame:
-    """Stored posts merged with valid landed post records (``request_id,
-    fetched_at, record_index, postId, userId, views, likes, dislikes``)."""
+def post_versions(posts_table: DataFrame, records: DataFrame) -> DataFrame:
+    """Stored posts and valid landed post records (``request_id, fetched_at,
+    record_index, postId, userId, views, likes, dislikes``) in one shape."""
     stored = posts_table.select(
         F.col("id").alias("postId"), "userId", "views", F.col("reactions.likes").alias("likes"),
         F.col("reactions.dislikes").alias("dislikes"), "fetched_at",
@@ -319,8 +319,12 @@ def merge_post_versions(posts_table: DataFrame, records: DataFrame) -> DataFrame
         F.lit(None).cast("int").alias("record_index"))
     new = records.select(
         *POST_OUT, "fetched_at", F.lit(True).alias("_from_page"), "request_id", "record_index")
-    both = stored.unionByName(new)
-    return (latest(both, ["postId"], _upsert_order())
+    return stored.unionByName(new)
+
+
+def merge_post_versions(posts_table: DataFrame, records: DataFrame) -> DataFrame:
+    """Stored posts merged with valid landed post records: newest version of every post."""
+    return (latest(post_versions(posts_table, records), ["postId"], newest_version_first())
             .select(*POST_OUT, "fetched_at",
                     F.when(F.col("_from_page"), "page").otherwise("stored").alias("origin")))
 
@@ -331,7 +335,7 @@ def users_upsert(profiles_table: DataFrame, api_pages: DataFrame) -> DataFrame:
     return merge_user_versions(profiles_table, new)
 
 
-def _user_versions(profiles_table: DataFrame, records: DataFrame) -> DataFrame:
+def user_versions(profiles_table: DataFrame, records: DataFrame) -> DataFrame:
     """Stored profiles and valid landed user records (``request_id, fetched_at,
     record_index, userId, firstName, lastName, gender, city, state``) in one shape."""
     stored = profiles_table.select(
@@ -346,7 +350,7 @@ def _user_versions(profiles_table: DataFrame, records: DataFrame) -> DataFrame:
 
 def merge_user_versions(profiles_table: DataFrame, records: DataFrame) -> DataFrame:
     """Stored profiles merged with valid landed user records: newest version of every user."""
-    return (latest(_user_versions(profiles_table, records), ["userId"], _upsert_order())
+    return (latest(user_versions(profiles_table, records), ["userId"], newest_version_first())
             .select("userId", "firstName", "lastName", "gender", "city", "state", "fetched_at",
                     F.when(F.col("_from_page"), "page").otherwise("stored").alias("origin")))
 
@@ -358,7 +362,7 @@ def profile_history(profiles_table: DataFrame, api_pages: DataFrame) -> DataFram
     (``valid_to`` is NULL). Neither repeated nor late rows change a period.
     """
     records = checked_user_records(api_pages).where(F.col("reason").isNull())
-    versions = latest(_user_versions(profiles_table, records), ["userId", "fetched_at"], _upsert_order())
+    versions = latest(user_versions(profiles_table, records), ["userId", "fetched_at"], newest_version_first())
     by_time = Window.partitionBy("userId").orderBy("fetched_at")
     values = ["firstName", "lastName", "city", "state"]
     state = F.struct(*values)
