@@ -1,7 +1,7 @@
 """Delimited-text export and read-back.
 
 Reports are written as delimited text with a header line, NULL as an empty
-field, and every value kept exactly: no trimming of surrounding spaces, and
+field, an empty text as a quoted one, and every value kept exactly: no trimming of surrounding spaces, and
 values holding the separator, quotes or line breaks are quoted with quotes
 doubled (RFC 4180 style), so the reader with ``multiLine`` restores them.
 Writing is parallel, one file per partition; ``single_file`` asks for one
@@ -22,6 +22,9 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
 }
+# An empty field is NULL and a quoted empty one is an empty text. The reader can tell them apart only if
+# what it calls NULL is not the empty text itself.
+READ_OPTIONS = CSV_OPTIONS | {"nullValue": "\0"}
 
 
 def _check_flat(df: DataFrame) -> None:
@@ -41,7 +44,7 @@ def write_delimited(df: DataFrame, path: str, sep: str = "|", single_file: bool
 
 def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: str = "|") -> DataFrame:
     """Read text written by ``write_delimited`` back with its column types."""
-    return (spark.read.schema(schema).options(sep=sep, multiLine="true", mode="FAILFAST", **CSV_OPTIONS)
+    return (spark.read.schema(schema).options(sep=sep, multiLine="true", mode="FAILFAST", **READ_OPTIONS)
             .csv(path))
 
 

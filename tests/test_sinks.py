@@ -33,3 +33,10 @@ def test_nested_columns_must_be_flattened_first(spark):
     df = spark.createDataFrame([(1, ("Rome", "Lazio"))], "id bigint, address struct<city:string,state:string>")
     with pytest.raises(ValueError, match="flatten"):
         write_delimited(df, scratch_dir(spark, "sink-nested"))
+
+
+def test_empty_text_is_not_null(spark, tmp_path):
+    rows = [(1, "", None), (2, None, ""), (3, " ", '""'), (4, "NULL", "|")]
+    df = spark.createDataFrame(rows, "id int, a string, b string")
+    write_delimited(df, str(tmp_path / "t"))
+    assert sorted(map(tuple, read_delimited(spark, str(tmp_path / "t"), df.schema).collect())) == rows
