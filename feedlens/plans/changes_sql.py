@@ -4,6 +4,7 @@ Each statement counts everything again from the tables, over the views of ``land
 """
 
 from feedlens.plans.landing_sql import POSTS_UPSERT, PROFILE_HISTORY, USERS_UPSERT
+from feedlens.plans.report_sql import REPORTS_EXPORT
 
 _STATES = f"""
 WITH users_after AS ({USERS_UPSERT}), posts_after AS ({POSTS_UPSERT}), users_before AS (
@@ -68,3 +69,14 @@ WITH current AS (
 SELECT a.day AS first_day, b.day AS last_day, count(*)::BIGINT AS posts, count(p.likes)::BIGINT AS n,
        avg(p.likes) AS mean, stddev_samp(p.likes) AS stddev
 FROM days a JOIN days b ON a.day <= b.day JOIN current p ON p.day BETWEEN a.day AND b.day GROUP BY ALL"""
+
+_UPDATED_REPORTS = REPORTS_EXPORT.replace("FROM profiles)", "FROM new_profiles)").replace("FROM posts)", "FROM new_posts)")
+
+REPORTS_PUBLISH = f"""
+WITH new_profiles AS (
+  SELECT userId AS id, firstName, lastName, gender, {{'city': city, 'state': state}} AS address, fetched_at FROM ({USERS_UPSERT})
+), new_posts AS (
+  SELECT postId AS id, userId, views, {{'likes': likes, 'dislikes': dislikes}} AS reactions, fetched_at FROM ({POSTS_UPSERT})
+)
+SELECT 1 AS release, report, rows, false AS current FROM ({REPORTS_EXPORT})
+UNION ALL SELECT 2, report, rows, true FROM ({_UPDATED_REPORTS})"""

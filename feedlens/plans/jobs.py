@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from feedlens.operators import activity
 from feedlens.operators.quantiles import approx_quantiles, exact_quantiles, mean_stddev
 from feedlens.operators.versions import latest
-from feedlens.plans import changes, export, insights, landing, reports
+from feedlens.plans import changes, export, insights, landing, releases, reports
 from feedlens.session import scratch_dir
 from feedlens.sinks import read_delimited, write_delimited, write_table
 from feedlens.sources import live
@@ -414,6 +414,15 @@ def full_run(spark: SparkSession, folder: str) -> DataFrame:
                           reports.users_posts_merged(users, posts).schema, "|")
 
 
+def reports_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the reports on the stored tables, then those on the tables brought up to date."""
+    root, pages = scratch_dir(spark, "releases"), _pages(spark, folder)
+    releases.publish(spark, *_both(spark, folder), root)
+    users, posts = landing.users_upsert(read_profiles(spark, folder), pages), landing.posts_upsert(read_posts(spark, folder), pages)
+    releases.publish(spark, users.select(*activity.USER_COLUMNS), posts.select(*activity.POST_COLUMNS), root)
+    return releases.published_reports(spark, root)
+
+
 def cohort_fetch_flow(spark: SparkSession, folder: str) -> DataFrame:
     """Write the posts found for the users that the cohort filter returned; account for every user's lookup."""
     pages = _pages(spark, folder)
