@@ -14,6 +14,8 @@ likeness of two documents follows from their fingerprints alone.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -113,21 +115,25 @@ def _with_range(df: DataFrame, key: str) -> DataFrame:
     cuts = df.where(named(key).isNotNull()).approxQuantile(key, [k / pieces for k in range(pieces + 1)], 0.2 / pieces)
     cuts = sorted(set(cuts), reverse=True) or [0.0]
     steps = df.count() // (RANGE_ROWS * pieces) + 1
-    value = named(key).cast("double")
-    piece = F.least(F.size(F.filter(F.lit(cuts), lambda c: c > value)), F.lit(max(len(cuts) - 1, 1)))
+    value, piece = named(key).cast("double"), F.col("piece")
+    above = F.least(F.size(F.filter(F.lit(cuts), lambda c: c > value)), F.lit(max(len(cuts) - 1, 1)))
     high, low = F.get(F.lit(cuts), F.greatest(piece - 1, F.lit(0))), F.get(F.lit(cuts), piece)
     step = F.floor((high - value) / F.greatest(high - low, F.lit(1.0)) * steps)
-    inner = F.greatest(F.lit(0), F.least(F.coalesce(step, F.lit(0)), F.lit(steps - 1)))
-    return df.withColumn("range", F.when(value.isNull(), (len(cuts) + 1) * steps).otherwise(piece * steps + inner).cast("long"))
+    inner = F.greatest(F.lit(0), F.least(F.coalesce(step, F.lit(0)), F.lit(steps - 1))) if steps > 1 else F.lit(0)
+    last = F.lit((len(cuts) + 1) * steps)
+    return df.withColumn("piece", above).withColumn(
+        "range", F.when(value.isNull(), last).otherwise(piece * steps + inner).cast("long")).drop("piece")
 
 
-def with_next(df: DataFrame, key: str, carried: list[str], prefix: str = "next ") -> DataFrame:
+def with_next(df: DataFrame, key: str, carried: list[str], prefix: str = "next ",
+              derive: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
     """Add the ``carried`` columns of the row with the next lower ``key``; after the last comes the first.
 
     Rows are dealt out by ranges of the numeric key. Each range also gets the
     first row of the one after it, so neighbours across a border meet too. Null
     keys come last, and rows with equal keys follow each other by their carried
-    columns.
+    columns. ``derive`` adds columns that cost much: once to every row, and to
+    the first rows of the ranges.
     """
     ranged = _with_range(df, key)
     # One row per range: its first key, and the range that this key's row ends. The very first one ends the last.
@@ -136,12 +142,13 @@ def with_next(df: DataFrame, key: str, carried: list[str], prefix: str = "next "
         F.coalesce(F.lag("range").over(every), F.last("range").over(every.rowsBetween(0, Window.unboundedFollowing))).alias("range"),
         "first")
     row = F.struct(named(key).alias("key"), *[named(c).alias(f"carried {i}") for i, c in enumerate(carried)])
-    ends = (df.join(F.broadcast(borders), named(key).eqNullSafe(F.col("first"))).groupBy("range").agg(F.max(row).alias("row"))
+    firsts = derive(df.join(F.broadcast(borders), named(key).eqNullSafe(F.col("first"))))
+    ends = (firsts.groupBy("range").agg(F.max(row).alias("row"))
             .select("range", F.col("row.key").alias(key),
                     *[F.col("row").getField(f"carried {i}").alias(c) for i, c in enumerate(carried)],
                     F.lit(True).alias("border")))
     order = Window.partitionBy("range").orderBy("border", named(key).desc_nulls_last(), *[named(c).desc() for c in carried])
-    both = ranged.withColumn("border", F.lit(False)).unionByName(ends, allowMissingColumns=True)
+    both = derive(ranged).withColumn("border", F.lit(False)).unionByName(ends, allowMissingColumns=True)
     return (both.withColumns({prefix + c: F.lead(named(c)).over(order) for c in carried})
             .where(~F.col("border")).drop("border", "range"))
 
@@ -156,7 +163,7 @@ def compare_with_edited(docs: DataFrame, key: str = "doc_id", text: str = "text"
     empty; a single document is its own next.
     """
     rows = docs.select(named(key).alias("key"), F.coalesce(named(text), F.lit("")).alias("text"))
-    paired = with_next(with_fingerprint(rows, "text", "fingerprint"), "key", ["text", "fingerprint"])
+    paired = with_next(rows, "key", ["text", "fingerprint"], derive=lambda some: with_fingerprint(some, "text", "fingerprint"))
     half = F.floor(F.length("text") / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), F.length("text") - half),
                       F.substring("next text", F.lit(1), half))
