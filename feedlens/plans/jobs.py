@@ -23,11 +23,11 @@ from pyspark.sql import types as T
 from feedlens.operators import activity
 from feedlens.operators.quantiles import approx_quantiles, exact_quantiles, mean_stddev
 from feedlens.operators.versions import latest
-from feedlens.plans import changes, export, insights, landing, releases, reports
+from feedlens.plans import changes, export, fields, insights, landing, lookups, releases, reports
 from feedlens.session import scratch_dir
 from feedlens.sinks import read_delimited, write_delimited, write_table
 from feedlens.sources import live
-from feedlens.sources.tables import read_api_pages, read_posts, read_profiles
+from feedlens.sources.tables import read_api_pages, read_lookup_pages, read_posts, read_profiles, read_table
 
 def current_users(spark: SparkSession, folder: str, extra=()) -> DataFrame:
     """The flat users table: newest profile per id."""
@@ -472,6 +472,23 @@ def like_baselines_by_period(spark: SparkSession, folder: str) -> DataFrame:
     return changes.like_baselines(_as_table(spark, changes.daily_like_summaries(posts), "daily-likes"))
 
 
+def field_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Which fields every source sent per day, to notice undeclared, missing or changed ones."""
+    return fields.field_drift(_pages(spark, folder).unionByName(read_lookup_pages(spark, folder)))
+
+
+def posts_reconcile(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the posts table in line with the users' lookups; return what became of every post."""
+    states = lookups.write_reconciled_posts(read_posts(spark, folder), read_lookup_pages(spark, folder), scratch_dir(spark, "posts-reconcile"))
+    return spark.read.parquet(states).select(*activity.POST_COLUMNS, "state")
+
+
+def erase_closed_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all tables without the users whose accounts are closed; return what was erased of each."""
+    tables = {name: read_table(spark, folder, name) for name in ("profiles", "posts", "api_pages", "lookup_pages")}
+    return spark.read.parquet(lookups.erase_accounts(tables, scratch_dir(spark, "erase-accounts")))
+
+
 # --- the live API, replayed from landed responses -------------------------------------------
 
 def _recorded(folder: str) -> dict[str, str]:

@@ -54,7 +54,7 @@ API_PAGES_SCHEMA = T.StructType([
     T.StructField("body", T.StringType()),
 ])
 
-SCHEMAS = {"profiles": PROFILES_SCHEMA, "posts": POSTS_SCHEMA, "api_pages": API_PAGES_SCHEMA}
+SCHEMAS = {"profiles": PROFILES_SCHEMA, "posts": POSTS_SCHEMA, "api_pages": API_PAGES_SCHEMA, "lookup_pages": API_PAGES_SCHEMA}
 
 
 def table_path(folder: str, name: str) -> str:
@@ -79,3 +79,7 @@ def read_posts(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_api_pages(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "api_pages")
+
+
+def read_lookup_pages(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "lookup_pages")

@@ -28,7 +28,7 @@ def rows_of(df):
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for t in ("profiles", "posts", "api_pages"):
+    for t in ("profiles", "posts", "api_pages", "lookup_pages"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con
 
