@@ -278,3 +278,22 @@ WITH dedup AS (
 SELECT source, path, count(*)::BIGINT AS attempts, min(gap) AS min_gap_seconds, max(gap) AS max_gap_seconds,
        bool_or(gap < wait) AS too_early
 FROM gaps GROUP BY source, path HAVING count(*) > 1"""
+
+STREAMING_OVERDUE_PAGES = """
+WITH answers AS (
+  SELECT * FROM (
+    SELECT DISTINCT source, split_part(path, '?', 1) AS listing, skip, request_id, landed_at,
+      CASE WHEN status = 200 AND json_valid(body) AND json_type(CASE WHEN json_valid(body) THEN body END, '$.total') IN ('BIGINT', 'UBIGINT')
+           THEN json_extract_string(CASE WHEN json_valid(body) THEN body END, '$.total')::BIGINT END AS total FROM lookup_pages)
+  WHERE total IS NOT NULL
+), first_answers AS (
+  SELECT source, listing, total, landed_at + INTERVAL 1 HOUR AS due_at FROM answers
+  QUALIFY row_number() OVER (PARTITION BY source, listing ORDER BY landed_at, request_id) = 1
+), advertised AS (
+  SELECT source, listing, due_at, unnest(range(0, total, 30))::INTEGER AS skip FROM first_answers
+  WHERE due_at <= (SELECT max(landed_at) FROM lookup_pages)
+)
+SELECT p.source, p.listing, p.skip, p.due_at, min(a.landed_at) AS landed_at
+FROM advertised p LEFT JOIN answers a USING (source, listing, skip)
+GROUP BY p.source, p.listing, p.skip, p.due_at
+HAVING min(a.landed_at) IS NULL OR min(a.landed_at) > p.due_at"""
