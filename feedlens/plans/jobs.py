@@ -7,9 +7,7 @@ report as a lazy DataFrame.
 Jobs whose purpose is to write (the flat and current tables, ``posts_ingest``, ``users_ingest``,
 ``posts_upsert``, ``users_upsert``, ``cohort_posts_fetch``,
 ``csv_sink_roundtrip``, ``reports_export``) write into a fresh folder below
-``spark.checkpoint.dir`` and return what they wrote. The ``live_*`` and
-``token_filtered_fetch`` jobs read through the live API source, replaying
-the folder's landed responses as the API.
+``spark.checkpoint.dir`` and return what they wrote.
 """
 
 from __future__ import annotations
@@ -26,7 +24,6 @@ from feedlens.operators.versions import latest
 from feedlens.plans import changes, export, fields, insights, landing, lookups, releases, reports
 from feedlens.session import scratch_dir
 from feedlens.sinks import read_delimited, write_delimited, write_table
-from feedlens.sources import live
 from feedlens.sources.tables import read_api_pages, read_lookup_pages, read_posts, read_profiles, read_table
 
 def current_users(spark: SparkSession, folder: str, extra=()) -> DataFrame:
@@ -489,32 +486,6 @@ def erase_closed_accounts(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(lookups.erase_accounts(tables, scratch_dir(spark, "erase-accounts")))
 
 
-# --- the live API, replayed from landed responses -------------------------------------------
-
-def _recorded(folder: str) -> dict[str, str]:
-    # The landed responses of the folder stand in for the API: each request
-    # replays its recorded attempts, so retries follow the recorded statuses.
-    return {"recorded": os.path.join(folder, "api_pages.parquet"), "backoff_base": "0",
-            "failed_pages": "skip"}
-
-
-def live_paged_fetch(spark: SparkSession, folder: str) -> DataFrame:
-    """Every page of ``posts`` fetched on executors into one typed table."""
-    return live.read_pages(spark, "posts", **_recorded(folder))
-
-
-def token_filtered_fetch(spark: SparkSession, folder: str) -> DataFrame:
-    """Users with gender = 'female' from the filter endpoint, with a bearer token."""
-    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("gender", T.StringType())])
-    users = live.read_pages(spark, "users", schema, token="feedlens-example-token", **_recorded(folder))
-    return users.where(F.col("gender") == "female")
-
-
-def live_child_lookup(spark: SparkSession, folder: str) -> DataFrame:
-    """The posts of every current cohort user, one lookup per user on executors."""
-    return live.lookup_children(filtered_scan(spark, folder), "id", **_recorded(folder))
-
-
 # --- added reports -------------------------------------------------------------------------
 
 def city_name_variants(spark: SparkSession, folder: str) -> DataFrame:

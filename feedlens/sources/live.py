@@ -16,19 +16,25 @@ API's filter endpoint.
 Requests go through a transport chosen by options:
 
 * ``base_url``: HTTP (``urllib``), with a timeout on every request;
-* ``recorded``: the path of a landed ``api_pages`` Parquet file; each task
-  reads the recorded attempts of the paths it requests and replays them in
-  attempt order. It exercises the same retry policy without a server.
+* ``transport``: ``module:Class`` of another way to send requests, for example
+  through a company's gateway. The class takes the options and has a method
+  ``get(path, headers)`` that returns status and body.
+
+``fetch_pages`` requests exactly the pages of a list, and returns responses as
+they are landed, so that every plan over landed pages applies to them.
 
 Retry policy: up to ``max_attempts`` (5) tries, only after HTTP 429 or 5xx,
 with exponential backoff between ``backoff_base`` (1 s) and ``backoff_max``
 (10 s); a 404 or any other status fails at once, and connection errors are
 not retried. With ``failed_pages=fail`` (the default) a page that never
-succeeds fails the read; ``skip`` leaves its records out.
+succeeds fails the read; ``skip`` leaves its records out. If the schema has the
+column that ``failed_column`` names, such a page gives one row with its path there.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import importlib
 import json
 import time
 import urllib.error
@@ -37,11 +43,13 @@ import urllib.request
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.datasource import DataSource, DataSourceReader, EqualTo, InputPartition
 
 from feedlens.session import ship_package
 from feedlens.sources.pages import ARRAY_OF, PAGE_SIZE
+from feedlens.sources.tables import API_PAGES_SCHEMA
 
 USERS_SCHEMA = T.StructType([
     T.StructField("id", T.LongType()),
@@ -84,53 +92,14 @@ class HttpTransport:
             return err.code, err.read().decode("utf-8", "replace")
 
 
-class RecordedTransport:
-    """Replays the attempts landed in an ``api_pages`` Parquet file.
-
-    The n-th request of a path returns its n-th recorded attempt (the last
-    one again once they run out); a path that was never recorded is a 404.
-    """
-
-    def __init__(self, pages_path: str, source: str | None = None):
-        self.pages_path = pages_path
-        self.source = source
-        self._attempts: dict[str, list[tuple[int, str | None]]] = {}
-        self._calls: dict[str, int] = {}
-
-    def _load(self, path: str) -> list[tuple[int, str | None]]:
-        if path not in self._attempts:
-            import pyarrow.compute as pc
-            import pyarrow.parquet as pq
-            filters = [("path", "=", path)]
-            if self.source:
-                filters.append(("source", "=", self.source))
-            table = pq.read_table(self.pages_path, filters=filters,
-                                  columns=["request_id", "attempt", "fetched_at", "status", "body"])
-            order = pc.sort_indices(table, sort_keys=[("attempt", "ascending"), ("fetched_at", "ascending"),
-                                                      ("request_id", "ascending")])
-            seen, rows = set(), []
-            for r in table.take(order).to_pylist():
-                if r["request_id"] not in seen:
-                    seen.add(r["request_id"])
-                    rows.append((r["status"], r["body"]))
-            self._attempts[path] = rows
-        return self._attempts[path]
-
-    def get(self, path: str, headers: dict[str, str]) -> tuple[int, str | None]:
-        attempts = self._load(path)
-        if not attempts:
-            return 404, None
-        n = self._calls.get(path, 0)
-        self._calls[path] = n + 1
-        return attempts[min(n, len(attempts) - 1)]
-
-
-def transport_from(options: dict[str, str]):
-    if options.get("recorded"):
-        return RecordedTransport(options["recorded"], options.get("source"))
+def transport_from(options: dict[str, str], source: str = ""):
+    """How requests are sent; ``{source}`` in ``base_url`` stands for the host to ask."""
+    if options.get("transport"):
+        module, name = options["transport"].split(":")
+        return getattr(importlib.import_module(module), name)(options | ({"source": source} if source else {}))
     if options.get("base_url"):
-        return HttpTransport(options["base_url"], float(options.get("timeout", "30")))
-    raise ValueError("set option base_url (HTTP) or recorded (landed api_pages file)")
+        return HttpTransport(options["base_url"].replace("{source}", source), float(options.get("timeout", "30")))
+    raise ValueError("set option base_url (HTTP) or transport (module:Class)")
 
 
 # --- requests ---------------------------------------------------------------------------
@@ -149,6 +118,13 @@ def fetch(transport, path: str, headers: dict[str, str], max_attempts: int = 5,
     raise FetchError(path, -1, None)
 
 
+def request_headers(options: dict[str, str]) -> dict[str, str]:
+    headers = {"Accept": "application/json"}
+    if options.get("token"):
+        headers["Authorization"] = f"Bearer {options['token']}"
+    return headers
+
+
 def page_path(resource: str, skip: int, limit: int, fields: list[str],
               filter_pair: tuple[str, str] | None = None) -> str:
     """Request path of one page; a filter goes to the resource's filter endpoint."""
@@ -228,17 +204,11 @@ class PagedApiReader(DataSourceReader):
             yield f
 
     def _fields(self) -> list[str]:
-        skip = {self.filter_pair[0]} if self.filter_pair else set()
+        skip = {self.options.get("failed_column"), self.filter_pair[0] if self.filter_pair else None}
         return [n for n in self.schema.fieldNames() if n not in skip]
 
-    def _headers(self) -> dict[str, str]:
-        headers = {"Accept": "application/json"}
-        if self.options.get("token"):
-            headers["Authorization"] = f"Bearer {self.options['token']}"
-        return headers
-
     def _fetch(self, transport, path: str) -> str | None:
-        return fetch(transport, path, self._headers(), int(self.options.get("max_attempts", 5)),
+        return fetch(transport, path, request_headers(self.options), int(self.options.get("max_attempts", 5)),
                      float(self.options.get("backoff_base", 1.0)), float(self.options.get("backoff_max", 10.0)))
 
     def partitions(self):
@@ -262,16 +232,19 @@ class PagedApiReader(DataSourceReader):
         if self.filter_pair and self.filter_pair[0] in self.schema.fieldNames():
             value = self.filter_pair[1] if self.filter_value is None else self.filter_value
             fixed[self.filter_pair[0]] = _convert(value, self.schema[self.filter_pair[0]].dataType)
-        skip_failed = self.options.get("failed_pages", "fail") == "skip"
+        skip_failed, failed_column = self.options.get("failed_pages", "fail") == "skip", self.options.get("failed_column")
         for skip in partition.skips():
             path = page_path(self.resource, skip, self.page_size, self._fields(), self.filter_pair)
             try:
                 _, rows = decode_records(self._fetch(transport, path), ARRAY_OF[self.resource],
                                          self.schema, fixed)
             except (FetchError, ValueError):
-                if skip_failed:
+                if failed_column in self.schema.fieldNames():
+                    rows = [tuple(path if name == failed_column else None for name in self.schema.fieldNames())]
+                elif skip_failed:
                     continue
-                raise
+                else:
+                    raise
             yield from rows
 
 
@@ -329,9 +302,7 @@ def lookup_children(keys: DataFrame, key: str, schema: T.StructType = POSTS_SCHE
         from pyspark.sql.pandas.types import to_arrow_schema
         transport = transport_from(opts)
         arrow_schema = to_arrow_schema(out_schema)
-        headers = {"Accept": "application/json"}
-        if opts.get("token"):
-            headers["Authorization"] = f"Bearer {opts['token']}"
+        headers = request_headers(opts)
         skip_failed = opts.get("failed_pages", "fail") == "skip"
         for batch in batches:
             out = []
@@ -369,39 +340,60 @@ def lookup_children(keys: DataFrame, key: str, schema: T.StructType = POSTS_SCHE
 
 # --- fetching listed pages (resuming a stopped run) -----------------------------------------
 
-def fetch_pages(pages: DataFrame, resource: str, schema: T.StructType | None = None,
-                **options: str) -> DataFrame:
-    """Fetch exactly the pages listed in ``pages`` (columns ``skip`` and
-    optionally ``source``), on executors: ``skip, record_index`` plus the
-    record schema. Used to resume a run from ``restart_missing_pages``."""
+class _Counted:
+    """A transport that keeps its last answer and how often it was asked."""
+
+    def __init__(self, transport):
+        self.transport, self.attempt, self.status, self.body = transport, 0, None, None
+
+    def get(self, path: str, headers: dict[str, str]) -> tuple[int, str | None]:
+        self.attempt, self.status, self.body = self.attempt + 1, None, None
+        self.status, self.body = self.transport.get(path, headers)
+        return self.status, self.body
+
+
+def fetch_pages(pages: DataFrame, **options: str) -> DataFrame:
+    """Request exactly the pages listed in ``pages`` (``source``, ``resource``, ``skip``), on executors.
+
+    Returns the last response of every page in the shape of landed responses. A
+    page that failed is a row too: with its last status, or none if the host
+    could not be reached. Pages of ``users/filter`` take ``filter_key``,
+    ``filter_value`` and ``filter_fields`` (``id``) from the options.
+    """
     import pyarrow as pa
 
     ship_package(pages.sparkSession)
-    schema = schema or DEFAULT_SCHEMAS[resource]
     opts = {k: str(v) for k, v in options.items()}
     page_size = int(opts.get("page_size", PAGE_SIZE))
-    array = ARRAY_OF[resource]
-    out_schema = T.StructType([T.StructField("skip", T.IntegerType()),
-                               T.StructField("record_index", T.IntegerType())] + list(schema.fields))
+    retries = int(opts.get("max_attempts", 5)), float(opts.get("backoff_base", 1.0)), float(opts.get("backoff_max", 10.0))
+
+    def path_of(resource: str, skip: int) -> str:
+        if resource == "users/filter":
+            pair = opts["filter_key"], opts["filter_value"]
+            return page_path("users", skip, page_size, opts.get("filter_fields", "id").split(","), pair)
+        return page_path(resource, skip, page_size, DEFAULT_SCHEMAS[resource].fieldNames())
 
     def fetch_batches(batches):
         from pyspark.sql.pandas.types import to_arrow_schema
-        transport = transport_from(opts)
-        arrow_schema = to_arrow_schema(out_schema)
-        headers = {"Accept": "application/json"}
-        if opts.get("token"):
-            headers["Authorization"] = f"Bearer {opts['token']}"
-        names = out_schema.fieldNames()
+        arrow_schema, transports = to_arrow_schema(API_PAGES_SCHEMA), {}
         for batch in batches:
-            out = []
-            for skip in batch.column(0).to_pylist():
-                path = page_path(resource, skip, page_size, schema.fieldNames())
-                body = fetch(transport, path, headers, int(opts.get("max_attempts", 5)),
-                             float(opts.get("backoff_base", 1.0)), float(opts.get("backoff_max", 10.0)))
-                _, rows = decode_records(body, array, schema)
-                out.extend((skip, i) + r for i, r in enumerate(rows))
-            if out:
-                yield pa.RecordBatch.from_pylist([dict(zip(names, r)) for r in out], schema=arrow_schema)
+            for page in batch.to_pylist():
+                source, resource, skip = page["source"], page["resource"], page["skip"]
+                if source not in transports:
+                    transports[source] = transport_from(opts, source)
+                asked, path = _Counted(transports[source]), path_of(resource, skip)
+                sent = dt.datetime.now(dt.timezone.utc)
+                try:
+                    fetch(asked, path, request_headers(opts), *retries)
+                except (FetchError, OSError):
+                    # The row says what the last attempt got.
+                    pass
+                row = (None, source, resource, path, skip, page_size, asked.attempt, asked.status, sent,
+                       dt.datetime.now(dt.timezone.utc), asked.body)
+                yield pa.RecordBatch.from_pylist([dict(zip(arrow_schema.names, row))], schema=arrow_schema)
 
-    wanted = pages.select(pages["skip"].cast("int").alias("skip")).distinct()
-    return wanted.mapInArrow(fetch_batches, out_schema)
+    # Requests take time, not memory: an explicit number of partitions keeps them from being merged.
+    spread = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    wanted = pages.select("source", "resource", F.col("skip").cast("int").alias("skip")).distinct().repartition(spread, "source", "resource", "skip")
+    return (wanted.mapInArrow(fetch_batches, API_PAGES_SCHEMA)
+            .withColumn("request_id", F.xxhash64("source", "path", "fetched_at")))

@@ -15,6 +15,8 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+import replay
+from feedlens.plans import landing
 from feedlens.sources import live
 from feedlens.sources.tables import API_PAGES_SCHEMA
 
@@ -53,6 +55,11 @@ def _rows():
     return rows
 
 
+@pytest.fixture(scope="module", autouse=True)
+def shipped(spark):
+    spark.sparkContext.addPyFile(replay.__file__)
+
+
 @pytest.fixture(scope="module")
 def recorded(tmp_path_factory):
     path = tmp_path_factory.mktemp("recorded") / "api_pages.parquet"
@@ -65,7 +72,7 @@ def recorded(tmp_path_factory):
 
 
 def test_paged_read_retries_and_combines_pages(spark, recorded):
-    df = live.read_pages(spark, "posts", recorded=recorded, backoff_base="0", pages_per_partition="1")
+    df = live.read_pages(spark, "posts", transport="replay:Replay", recorded=recorded, backoff_base="0", pages_per_partition="1")
     assert df.count() == 35
     assert df.rdd.getNumPartitions() == 2
     assert df.where(F.col("reactions.likes") == 34).count() == 1
@@ -79,7 +86,7 @@ def test_empty_resource_gives_declared_schema(spark, tmp_path):
            _page([], 0, 0)]
     pq.write_table(pa.Table.from_arrays([pa.array([v], type=f.type) for v, f in zip(row, schema)],
                                         schema=schema), str(path))
-    df = live.read_pages(spark, "posts", recorded=str(path), backoff_base="0")
+    df = live.read_pages(spark, "posts", transport="replay:Replay", recorded=str(path), backoff_base="0")
     assert df.count() == 0 and df.schema == live.POSTS_SCHEMA
 
 
@@ -113,12 +120,12 @@ def test_filter_goes_to_filter_endpoint():
 
 def test_lookup_children(spark, recorded):
     keys = spark.createDataFrame([(1,), (2,), (1,), (4,), (3,)], "id bigint")
-    ok = live.lookup_children(keys.where("id <= 2"), "id", recorded=recorded, backoff_base="0")
+    ok = live.lookup_children(keys.where("id <= 2"), "id", transport="replay:Replay", recorded=recorded, backoff_base="0")
     assert [(r.lookup_user, r.id) for r in ok.collect()] == [(1, 1)]
-    skipped = live.lookup_children(keys, "id", recorded=recorded, backoff_base="0", failed_pages="skip")
+    skipped = live.lookup_children(keys, "id", transport="replay:Replay", recorded=recorded, backoff_base="0", failed_pages="skip")
     assert skipped.count() == 1
     with pytest.raises(Exception):
-        live.lookup_children(keys, "id", recorded=recorded, backoff_base="0").collect()
+        live.lookup_children(keys, "id", transport="replay:Replay", recorded=recorded, backoff_base="0").collect()
 
 
 def test_decode_records_types():
@@ -139,8 +146,6 @@ def _write_recorded(path, rows):
 
 
 def test_resume_fetches_only_missing_pages(spark, tmp_path):
-    from feedlens.plans import landing
-
     def row(rid, skip, status, body, attempt=1):
         t = T0 + dt.timedelta(seconds=rid)
         return (rid, "api.test", "posts", f"/posts?limit=30&skip={skip}&select={FIELDS}", skip, 30, attempt,
@@ -157,12 +162,34 @@ def test_resume_fetches_only_missing_pages(spark, tmp_path):
     landed = spark.read.parquet(str(first))
     missing = landing.restart_missing_pages(landed)
     assert sorted(r.skip for r in missing.collect()) == [30, 60]
-    refetched = live.fetch_pages(missing, "posts", recorded=str(second), backoff_base="0")
-    scanned = landing.paged_scan(landed).select("skip", "record_index", "id", "userId", "views", "reactions")
-    combined = scanned.unionByName(refetched)
+    refetched = live.fetch_pages(missing, transport="replay:Replay", recorded=str(second), backoff_base="0")
+    assert sorted((r.skip, r.status, r.attempt) for r in refetched.collect()) == [(30, 200, 2), (60, 200, 1)]
+    combined = landing.paged_scan(landed.unionByName(refetched))
     assert sorted(r.id for r in combined.collect()) == list(range(70))
 
 
+def test_failed_pages_are_rows(spark, tmp_path):
+    """Made-up responses of two hosts: pages that fail at once, five times, are cut off, or succeed."""
+    def row(rid, source, skip, status, attempt=1, body=None):
+        t = T0 + dt.timedelta(seconds=rid)
+        return (rid, source, "posts", f"/posts?limit=30&skip={skip}&select={FIELDS}", skip, 30, attempt, status, t, t, body)
+
+    path = tmp_path / "pages.parquet"
+    _write_recorded(path, [row(1, "a", 0, 200, body=_page([_post(1, 1)], 90, 0)), row(2, "b", 0, 403), row(3, "a", 60, 200, body="{")]
+                    + [row(3 + a, "a", 30, 503, a, "busy") for a in range(1, 6)])
+    listed = spark.createDataFrame([("a", "posts", 0), ("b", "posts", 0), ("a", "posts", 30), ("b", "posts", 30), ("a", "posts", 30)],
+                                   "source string, resource string, skip int")
+    fetched = live.fetch_pages(listed, transport="replay:Replay", recorded=str(path), backoff_base="0")
+    assert fetched.schema.simpleString() == API_PAGES_SCHEMA.simpleString()
+    assert sorted((r.source, r.skip, r.status, r.attempt) for r in fetched.collect()) == [
+        ("a", 0, 200, 1), ("a", 30, 503, 5), ("b", 0, 403, 1), ("b", 30, 404, 1)]
+    schema = T.StructType([*live.POSTS_SCHEMA.fields, T.StructField("failed", T.StringType())])
+    read = live.read_pages(spark, "posts", schema, failed_column="failed", transport="replay:Replay", recorded=str(path),
+                           source="a", backoff_base="0").collect()
+    assert sorted((r.id or 0, r.failed or "") for r in read) == [
+        (0, f"/posts?limit=30&skip=30&select={FIELDS}"), (0, f"/posts?limit=30&skip=60&select={FIELDS}"), (1, "")]
+
+
 def test_page_grid_across_chunks(spark):
     from feedlens.plans.landing import page_grid
     totals = spark.createDataFrame([("a", "posts", 0), ("a", "users", 1), ("b", "posts", 61), ("c", "posts", 150)],
@@ -184,76 +211,8 @@ def test_equality_filter_is_pushed_to_the_api(spark, tmp_path):
     path = tmp_path / "api_pages.parquet"
     _write_recorded(path, [row(1, 0, first), row(2, 30, second)])
     schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("gender", T.StringType())])
-    df = live.read_pages(spark, "users", schema, recorded=str(path), backoff_base="0",
+    df = live.read_pages(spark, "users", schema, transport="replay:Replay", recorded=str(path), backoff_base="0",
                          token="made-up-token").where(F.col("gender") == "female")
     rows = df.collect()
     assert sorted(r.id for r in rows) == list(range(32))
     assert {r.gender for r in rows} == {"female"}
-
-
-def _replay(table, path, max_attempts=5):
-    """Plain-Python statement of the fetch policy over recorded attempts."""
-    rows = [r for r in table if r["path"] == path]
-    seen, attempts = set(), []
-    for r in sorted(rows, key=lambda r: (r["attempt"], r["fetched_at"], r["request_id"])):
-        if r["request_id"] not in seen:
-            seen.add(r["request_id"])
-            attempts.append(r)
-    for i in range(max_attempts):
-        if not attempts:
-            return None
-        r = attempts[min(i, len(attempts) - 1)]
-        if r["status"] == 200:
-            return r["body"]
-        if not (r["status"] == 429 or 500 <= r["status"] <= 599):
-            return None
-    return None
-
-
-def _records(body, array):
-    try:
-        doc = json.loads(body)
-    except (TypeError, ValueError):
-        return None
-    if not isinstance(doc, dict) or not isinstance(doc.get(array), list):
-        return None
-    return doc
-
-
-def _post_tuple(rec):
-    def i(v):
-        return v if isinstance(v, int) and not isinstance(v, bool) else None
-    rec = rec if isinstance(rec, dict) else {}
-    re = rec.get("reactions") if isinstance(rec.get("reactions"), dict) else None
-    return (i(rec.get("id")), i(rec.get("userId")), i(rec.get("views")),
-            None if re is None else (i(re.get("likes")), i(re.get("dislikes"))))
-
-
-def test_registered_live_fetches_follow_the_recorded_run(spark, root):
-    import os
-    from collections import Counter
-    from feedlens.plans import jobs
-    where = os.path.join(root, "sf0.01")
-    table = pq.read_table(os.path.join(where, "api_pages.parquet")).to_pylist()
-
-    fields = "id,userId,views,reactions"
-    first = _records(_replay(table, f"/posts?limit=30&skip=0&select={fields}"), "posts")
-    want = Counter()
-    for skip in range(0, first["total"], 30):
-        doc = _records(_replay(table, f"/posts?limit=30&skip={skip}&select={fields}"), "posts")
-        if doc is not None:
-            want.update(_post_tuple(r) for r in doc["posts"])
-    got = Counter((r.id, r.userId, r.views, None if r.reactions is None else tuple(r.reactions))
-                  for r in jobs.live_paged_fetch(spark, where).collect())
-    assert got == want
-
-    lookups = jobs.live_child_lookup(spark, where).collect()
-    users = {r.id for r in jobs.filtered_scan(spark, where).collect()}
-    want = Counter()
-    for user in users:
-        doc = _records(_replay(table, f"/users/{user}/posts"), "posts")
-        if doc is not None:
-            want.update((user,) + _post_tuple(r) for r in doc["posts"])
-    got = Counter((r.lookup_user, r.id, r.userId, r.views, None if r.reactions is None else tuple(r.reactions))
-                  for r in lookups)
-    assert got == want
