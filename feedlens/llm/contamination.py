@@ -9,6 +9,8 @@ all of its words must agree there.
 
 The benchmark is a set of queries that every task holds. It is taken in blocks
 of a fixed number of words, with one pass over the documents for each block.
+What a pass finds is written before the next one starts, so that neither the
+driver nor a task holds more than one block's windows.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedlens.llm.columns import append_columns, named
+from feedlens.llm.storage import saved
 from feedlens.llm.words import ALPHANUMERIC, Words, row_bounds, shingles, slices, split_words
 from feedlens.session import ship_package
 
@@ -148,6 +151,7 @@ def rarest_keys(docs: DataFrame, text: str, windows: Windows) -> list[Keys]:
         distinct[size] = np.unique(np.concatenate(inside))
     shared = spark.sparkContext.broadcast({s: (k, _present(k)) for s, k in distinct.items()})
     counts = _document_counts(docs, text, shared)
+    shared.destroy()
     found = []
     for size, these in sizes.items():
         uses = np.zeros(len(distinct[size]), np.int64)
@@ -212,9 +216,10 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", ite
                           T.StructField("items", T.ArrayType(T.StringType()))])
     keep = [c for c in (docs.columns if keep is None else keep) if c not in added.names]
     result = docs
-    blocks = [b for b in _blocks(benchmark, item, item_text)] or [([], [])]
-    for number, (names, texts) in enumerate(blocks):
-        windows = item_windows(names, texts, window)
+    blocks = _blocks(benchmark, item, item_text)
+    block, number = next(blocks, ([], [])), 0
+    while block:
+        windows, following = item_windows(*block, window), next(blocks, None)
         shared = docs.sparkSession.sparkContext.broadcast((rarest_keys(docs, text, windows), windows))
 
         def compute(column: pa.Array, *earlier: pa.Array, shared: Broadcast = shared) -> list[pa.Array]:
@@ -248,7 +253,10 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", ite
             return [pa.array(n_words, pa.int64()), pa.array(n_hit, pa.int64()),
                     pa.array(hits, pa.list_(pa.int64())), pa.array(items, pa.list_(pa.string()))]
 
-        last = number == len(blocks) - 1
         result = append_columns(result, [text] + (["hits", "items"] if number else []), added, compute,
-                                keep if last else list(dict.fromkeys([*keep, text])))
+                                list(dict.fromkeys([*keep, text])) if following else keep)
+        if following:
+            result = saved(result, "passages")
+            shared.destroy()
+        block, number = following, number + 1
     return result
