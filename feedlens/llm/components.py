@@ -15,7 +15,8 @@ def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
     label of that label, so the number of rounds grows with the logarithm of
     the longest path. Rounds are written to the shared folder.
     """
-    pairs = links.select(F.col(one).alias("node"), F.col(other).alias("near")).where("node != near")
+    # Written first: links that are computed twice may come out differently, and every link is needed both ways.
+    pairs = saved(links.select(F.col(one).alias("node"), F.col(other).alias("near")).where("node != near"), "pairs")
     both = saved(pairs.union(pairs.select(F.col("near").alias("node"), F.col("node").alias("near"))).distinct(), "links")
     labels = saved(both.groupBy("node").agg(F.least("node", F.min("near")).alias("component")), "labels")
     while True:
