@@ -154,6 +154,16 @@ def _convert(value, data_type: T.DataType):
     return None
 
 
+def _spread(requests: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Deal requests over tasks, which take time, not memory, so that few rows do not end up in one task.
+
+    Spark drops a repartitioning by the very columns that ``distinct`` has
+    shuffled by, and then merges the small partitions; a hash of them is kept.
+    """
+    count = partitions or int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return requests.repartition(count, F.xxhash64(*requests.columns))
+
+
 def decode_records(body: str | None, array: str, schema: T.StructType,
                    fixed: dict[str, object] | None = None) -> tuple[int | None, list[tuple]]:
     """``(total, rows)`` of an envelope; unparseable bodies raise ValueError."""
@@ -392,8 +402,6 @@ def fetch_pages(pages: DataFrame, **options: str) -> DataFrame:
                        dt.datetime.now(dt.timezone.utc), asked.body)
                 yield pa.RecordBatch.from_pylist([dict(zip(arrow_schema.names, row))], schema=arrow_schema)
 
-    # Requests take time, not memory: an explicit number of partitions keeps them from being merged.
-    spread = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    wanted = pages.select("source", "resource", F.col("skip").cast("int").alias("skip")).distinct().repartition(spread, "source", "resource", "skip")
-    return (wanted.mapInArrow(fetch_batches, API_PAGES_SCHEMA)
+    wanted = pages.select("source", "resource", F.col("skip").cast("int").alias("skip")).distinct()
+    return (_spread(wanted).mapInArrow(fetch_batches, API_PAGES_SCHEMA)
             .withColumn("request_id", F.xxhash64("source", "path", "fetched_at")))

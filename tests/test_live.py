@@ -216,3 +216,9 @@ def test_equality_filter_is_pushed_to_the_api(spark, tmp_path):
     rows = df.collect()
     assert sorted(r.id for r in rows) == list(range(32))
     assert {r.gender for r in rows} == {"female"}
+
+
+def test_listed_pages_are_requested_by_many_tasks(spark, recorded):
+    listed = spark.createDataFrame([("api.test", "posts", i * 30) for i in range(500)], "source string, resource string, skip int")
+    fetched = live.fetch_pages(listed, transport="replay:Replay", recorded=recorded, backoff_base="0")
+    assert fetched.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions")) > 1
