@@ -342,10 +342,8 @@ def lookup_children(keys: DataFrame, key: str, schema: T.StructType = POSTS_SCHE
                 names = out_schema.fieldNames()
                 yield pa.RecordBatch.from_pylist([dict(zip(names, r)) for r in out], schema=arrow_schema)
 
-    # Requests take time, not memory: an explicit number of partitions keeps them from being merged.
-    spread = partitions or int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ids = keys.select(keys[key].cast("bigint").alias("lookup_user")).distinct().repartition(spread, "lookup_user")
-    return ids.mapInArrow(fetch_batches, out_schema)
+    ids = keys.select(keys[key].cast("bigint").alias("lookup_user")).distinct()
+    return _spread(ids, partitions).mapInArrow(fetch_batches, out_schema)
 
 
 # --- fetching listed pages (resuming a stopped run) -----------------------------------------

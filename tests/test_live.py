@@ -222,3 +222,9 @@ def test_listed_pages_are_requested_by_many_tasks(spark, recorded):
     listed = spark.createDataFrame([("api.test", "posts", i * 30) for i in range(500)], "source string, resource string, skip int")
     fetched = live.fetch_pages(listed, transport="replay:Replay", recorded=recorded, backoff_base="0")
     assert fetched.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions")) > 1
+
+
+def test_lookups_are_requested_by_many_tasks(spark, recorded):
+    users = spark.createDataFrame([(i,) for i in range(500)], "id long")
+    found = live.lookup_children(users, "id", transport="replay:Replay", recorded=recorded, backoff_base="0", failed_pages="skip")
+    assert found.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions")) > 1
