@@ -29,6 +29,8 @@ from feedlens.session import ship_package
 # Words whose counts every task holds, at most.
 HELD_WORDS = 500_000
 _END_CODE = 0
+# The network's weights are averaged in this many pieces.
+_PIECES = 64
 
 
 class Model(NamedTuple):
@@ -68,10 +70,48 @@ def _numbers(code: np.ndarray, held: np.ndarray, numbers: np.ndarray) -> tuple[n
     return place, np.where(place < 0, recurrent.RARE, numbers[place])
 
 
+def _stream(texts: pa.Array, held: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    """Word numbers of all texts one after the other, each with its end."""
+    stream = [np.zeros(0, np.int64)]
+    for part in slices(texts):
+        found = split_words(part)
+        ends_at = np.searchsorted(found.row, np.arange(1, len(part.offsets)))
+        stream.append(np.insert(_numbers(found.code, held, numbers)[1], ends_at, recurrent.END))
+    return np.concatenate(stream)
+
+
+def _train_on_all(docs: DataFrame, text: str, start: recurrent.Network, held: np.ndarray,
+                  numbers: np.ndarray) -> recurrent.Network:
+    """Train with every text: each task goes on from ``start`` with its own, and the weights are averaged by words."""
+    shared = docs.sparkSession.sparkContext.broadcast((start, held, numbers))
+
+    def fit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        start, held, numbers = shared.value
+        network, tokens = recurrent.train_on(start, (_stream(batch.column(0), held, numbers) for batch in batches))
+        if tokens:
+            weights = np.concatenate([w.ravel() for w in network])
+            pieces = np.array_split(weights.astype(np.float64) * tokens, _PIECES)
+            yield pa.RecordBatch.from_pydict({"piece": np.arange(_PIECES), "tokens": np.full(_PIECES, tokens),
+                                              "weights": pa.array(list(pieces), pa.list_(pa.float64()))})
+
+    def add(group: pa.Table) -> pa.Table:
+        total = np.sum([w.values.to_numpy() for w in group["weights"]], axis=0) / group["tokens"].to_numpy().sum()
+        return pa.table({"piece": group["piece"][:1], "weights": pa.array([total], pa.list_(pa.float64()))})
+
+    fitted = docs.select(named(text)).mapInArrow(fit, "piece long, tokens long, weights array<double>")
+    pieces = fitted.groupBy("piece").applyInArrow(add, "piece long, weights array<double>").toArrow().sort_by("piece")
+    if not len(pieces):
+        return start
+    weights = np.concatenate([w.values.to_numpy() for w in pieces["weights"]]).astype(np.float32)
+    cuts = np.cumsum([w.size for w in start])[:-1]
+    return recurrent.Network(*(part.reshape(w.shape) for part, w in zip(np.split(weights, cuts), start)))
+
+
 def train(docs: DataFrame, text: str = "text", sample_tokens: int = 1_000_000) -> Model:
-    """Count all words, and fit the network to a sample of texts with about ``sample_tokens`` words.
+    """Count all words, and train the network with all texts.
 
-    The sample follows from the texts' hashes. It has each text once and no
+    Training starts on a sample of texts with about ``sample_tokens`` words and
+    goes on with every text, on the tasks that read them. The sample follows from the texts' hashes. It has each text once and no
     null ones, so copies neither fill the driver nor crowd out other texts. All
     counts, and the probabilities of rare words with them, are those of the
     whole corpus.
@@ -102,16 +142,12 @@ def train(docs: DataFrame, text: str = "text", sample_tokens: int = 1_000_000) -
     distinct_tokens = tokens * (lengths[0] or 0) / (lengths[1] or 1)
     share = min(1.0, sample_tokens / max(distinct_tokens, 1))
     sample = texts.where(drawn(F.xxhash64("text"), share)).distinct().toArrow()
-    stream = []
-    for part in slices(pa.array(sorted(sample["text"].to_pylist()), pa.string())):
-        found = split_words(part)
-        ends_at = np.searchsorted(found.row, np.arange(1, len(part.offsets)))
-        stream.append(np.insert(_numbers(found.code, held, numbers)[1], ends_at, recurrent.END))
+    pieces = _stream(pa.array(sorted(sample["text"].to_pylist()), pa.string()), held, numbers)
     # Texts sorted by content would put copies next to each other.
-    pieces = np.concatenate(stream) if stream else np.zeros(0, np.int64)
     texts = np.split(pieces, np.flatnonzero(pieces == recurrent.END)[:-1] + 1)
     mixed = np.concatenate([texts[i] for i in np.random.default_rng(5).permutation(len(texts))])
-    network = recurrent.train(mixed, np.concatenate(([ends, rare], held_counts[top])))
+    start = recurrent.train(mixed, np.concatenate(([ends, rare], held_counts[top])))
+    network = _train_on_all(docs, text, start, held, numbers)
     return Model(counts, tokens, distinct, held, held_counts, least, numbers, rare,
                  max(0, distinct - len(top) - 1), network)
 

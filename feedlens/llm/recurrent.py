@@ -7,6 +7,7 @@ its class. Word numbers run from 0 to ``CLASSES * MEMBERS - 1``; number
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +18,7 @@ HIDDEN = 16
 END, RARE = 0, 1
 
 # Tokens whose output probabilities are computed at once.
-_OUTPUTS = 65_536
+_OUTPUTS = 8_192
 
 
 class Network(NamedTuple):
@@ -58,16 +59,21 @@ def _log_softmax(x: np.ndarray) -> np.ndarray:
     return x - np.log(np.exp(x).sum(-1, keepdims=True))
 
 
+def _by_class(group: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Every class that occurs, with the positions of its words."""
+    order = np.argsort(group, kind="stable")
+    cuts = np.searchsorted(group[order], np.arange(CLASSES + 1))
+    for c in np.flatnonzero(np.diff(cuts)):
+        yield c, order[cuts[c]:cuts[c + 1]]
+
+
 def log_probabilities(net: Network, state: np.ndarray, word: np.ndarray) -> np.ndarray:
     """Natural logarithm of the probability of each word after its state."""
     found = np.empty(len(word), np.float32)
     for at in range(0, len(word), _OUTPUTS):
         s, group, member = state[at:at + _OUTPUTS], *np.divmod(word[at:at + _OUTPUTS], MEMBERS)
         own = _log_softmax(s @ net.classes[:-1] + net.classes[-1])[np.arange(len(s)), group]
-        order = np.argsort(group, kind="stable")
-        cuts = np.searchsorted(group[order], np.arange(CLASSES + 1))
-        for c in np.flatnonzero(np.diff(cuts)):
-            these = order[cuts[c]:cuts[c + 1]]
+        for c, these in _by_class(group):
             inside = _log_softmax(s[these] @ net.members[c, :-1] + net.members[c, -1])
             own[these] += inside[np.arange(len(these)), member[these]]
         found[at:at + _OUTPUTS] = own
@@ -107,7 +113,8 @@ def score_texts(net: Network, words: np.ndarray, bounds: np.ndarray, window: int
 def slopes(net: Network, words: np.ndarray, before: np.ndarray, state: np.ndarray) -> tuple[list, np.ndarray, float]:
     """Gradient of the log probability of one window (steps, streams), its last state and mean loss.
 
-    The gradient is cut at the start of the window; the state is not.
+    The gradient is cut at the start of the window; the state is not. Negative
+    words fill up the ends of streams and count for nothing.
     """
     steps, streams = words.shape
     past, parts, given = [state], [], np.vstack([before, words[:-1]])
@@ -118,35 +125,54 @@ def slopes(net: Network, words: np.ndarray, before: np.ndarray, state: np.ndarra
         past.append(new)
         parts.append(rest)
     states, target = np.concatenate(past[1:]), words.ravel()
-    group, member = np.divmod(target, MEMBERS)
-    row = np.arange(len(target))
-    by_class = _log_softmax(states @ net.classes[:-1] + net.classes[-1])
-    weights = net.members[group]
-    by_member = _log_softmax(np.einsum("nh,nhm->nm", states, weights[:, :-1]) + weights[:, -1])
-    loss = -float((by_class[row, group] + by_member[row, member]).mean())
-    wrong_class, wrong_member = -np.exp(by_class), -np.exp(by_member)
-    wrong_class[row, group] += 1
-    wrong_member[row, member] += 1
-    whole = np.column_stack([states, np.ones(len(states), np.float32)])
+    real = np.flatnonzero(target >= 0)
+    group, member = np.divmod(target[real], MEMBERS)
+    row = np.arange(len(real))
+    whole = np.column_stack([states[real], np.ones(len(real), np.float32)])
+    by_class = _log_softmax(whole @ net.classes)
+    chosen = by_class[row, group]
+    wrong = -np.exp(by_class)
+    wrong[row, group] += 1
     found = [np.zeros_like(w) for w in net]
-    found[2] = whole.T @ wrong_class
-    np.add.at(found[3], group, whole[:, :, None] * wrong_member[:, None])
-    pull = wrong_class @ net.classes[:-1].T + np.einsum("nm,nhm->nh", wrong_member, weights[:, :-1])
+    found[2] = whole.T @ wrong
+    pull = np.zeros((len(target), HIDDEN), np.float32)
+    pull[real] = wrong @ net.classes[:-1].T
+    for c, these in _by_class(group):
+        by_member = _log_softmax(whole[these] @ net.members[c])
+        own = np.arange(len(these)), member[these]
+        chosen[these] += by_member[own]
+        wrong = -np.exp(by_member)
+        wrong[own] += 1
+        found[3][c] = whole[these].T @ wrong
+        pull[real[these]] += wrong @ net.members[c, :-1].T
+    loss = -float(chosen.mean())
     pull = pull.reshape(steps, streams, HIDDEN)
-    ahead = np.zeros((streams, HIDDEN), np.float32)
+    ahead, into_words = np.zeros((streams, HIDDEN), np.float32), np.empty((steps, streams, 3 * HIDDEN), np.float32)
     for t in reversed(range(steps)):
         keep, reset, fresh, recurrent = parts[t]
         up = pull[t] + ahead
         into = up * (1 - keep) * (1 - fresh**2)
         gate = up * (past[t] - fresh) * keep * (1 - keep)
         opened = into * recurrent * reset * (1 - reset)
-        np.add.at(found[0], given[t], np.hstack([gate, opened, into]))
+        into_words[t] = np.hstack([gate, opened, into])
         inner = np.hstack([gate, opened, into * reset])
         found[1] += past[t].T @ inner
         ahead = np.where((given[t] == END)[:, None], 0, up * keep + inner @ net.recurrent.T)
+    order = np.argsort(given, axis=None, kind="stable")
+    word, first = np.unique(given.ravel()[order], return_index=True)
+    found[0][word] = np.add.reduceat(into_words.reshape(-1, 3 * HIDDEN)[order], first)
     return found, past[-1], loss
 
 
+def _climb(net: Network, found: list, mean: list, square: list, done: int, rate: float) -> None:
+    """Move the weights along their gradient, each by its own scale; ``done`` counts the updates from 1."""
+    pace = rate * np.sqrt(1 - 0.99**done) / (1 - 0.9**done)
+    for w, g, m, s in zip(net, found, mean, square):
+        m += 0.1 * (g - m)
+        s += 0.01 * (g * g - s)
+        w += (pace * m / (np.sqrt(s) + 1e-6)).astype(np.float32)
+
+
 def train(words: np.ndarray, counts: np.ndarray, streams: int = 32, window: int = 20, passes: int = 2,
           least_steps: int = 500, rate: float = 0.01) -> Network:
     """Truncated backpropagation through time over texts that follow each other, each with its ``END``.
@@ -169,10 +195,28 @@ def train(words: np.ndarray, counts: np.ndarray, streams: int = 32, window: int
             found, state, _ = slopes(net, part, before, state)
             before = part[-1]
             done += 1
-            pace = rate * (1 - done / (total + 1)) * np.sqrt(1 - 0.99**done) / (1 - 0.9**done)
-            for w, g, m, s in zip(net, found, mean, square):
-                g /= part.size
-                m += 0.1 * (g - m)
-                s += 0.01 * (g * g - s)
-                w += (pace * m / (np.sqrt(s) + 1e-6)).astype(np.float32)
+            _climb(net, [g / part.size for g in found], mean, square, done, rate * (1 - done / (total + 1)))
     return net
+
+
+def train_on(net: Network, batches: Iterable[np.ndarray], streams: int = 512, window: int = 20,
+             rate: float = 0.001) -> tuple[Network, int]:
+    """Go on training a copy of ``net`` with every word of the batches once; also return how many there were."""
+    net = Network(*(w.copy() for w in net))
+    mean, square = [np.zeros_like(w) for w in net], [np.zeros_like(w) for w in net]
+    done = tokens = 0
+    for words in batches:
+        tokens += len(words)
+        used = min(streams, -(-len(words) // window))
+        columns = -(-len(words) // max(used * window, 1)) * window
+        table = np.full(used * columns, -1)
+        table[:len(words)] = words
+        table = table.reshape(used, columns).T if used else table.reshape(0, 0)
+        state, before = np.zeros((used, HIDDEN), np.float32), np.full(used, END)
+        for at in range(0, len(table), window):
+            part = table[at:at + window]
+            found, state, _ = slopes(net, part, before, state)
+            before = part[-1]
+            done += 1
+            _climb(net, [g / np.count_nonzero(part >= 0) for g in found], mean, square, done, rate)
+    return net, tokens
